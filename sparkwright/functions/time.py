@@ -55,4 +55,4 @@ def hours_text(seconds: Column | str) -> Column:
     round to even (``.12``).
     """
     exact = _col(seconds).cast("decimal(20,0)") / F.lit(3600)
-    return F.format_number(F.bround(exact, 2), "#.00")
+    return F.call_function("format_number", F.bround(exact, 2), F.lit("#.00"))
