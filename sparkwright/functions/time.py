@@ -23,7 +23,7 @@ def parse_wall_clock(text: Column | str, fmt: str) -> Column:
 
 def parse_date(text: Column | str, fmt: str = "yyyy-M-d") -> Column:
     """Parse a calendar date; impossible dates such as ``2015-2-30`` give null."""
-    return F.try_to_date(_col(text), F.lit(fmt))
+    return F.try_to_date(_col(text), fmt)
 
 
 def epoch_seconds_utc(ts_ntz: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -53,8 +54,10 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return round(v, 6)
+    if isinstance(v, (dt.date, dt.datetime)) and not isinstance(v, pd.Timestamp):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
