@@ -58,6 +58,8 @@ def _norm(v):
         v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -88,3 +90,20 @@ def assert_same_rows(spark_df, duck_pdf: pd.DataFrame, ordered: bool = False):
     assert len(a) == len(b), f"{len(a)} rows vs {len(b)} expected"
     for x, y in zip(a, b):
         assert x == y, f"{x} != {y}"
+
+
+def assert_same_rows_in_duckdb(spark_df, con, sql: str, scratch: str):
+    """Multiset equality for large results, checked inside DuckDB.
+
+    The Spark result is written as Parquet and compared with ``EXCEPT ALL`` in
+    both directions, so no rows pass through Python.
+    """
+    spark_df.write.mode("overwrite").parquet(scratch)
+    con.execute(f"CREATE OR REPLACE VIEW got AS SELECT * FROM read_parquet('{scratch}/*.parquet')")
+    con.execute(f"CREATE OR REPLACE VIEW want AS {sql}")
+    got_cols = [r[0] for r in con.execute("DESCRIBE got").fetchall()]
+    want_cols = [r[0] for r in con.execute("DESCRIBE want").fetchall()]
+    assert got_cols == want_cols, (got_cols, want_cols)
+    missing = con.execute("SELECT count(*) FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got)").fetchall()[0][0]
+    extra = con.execute("SELECT count(*) FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want)").fetchall()[0][0]
+    assert (missing, extra) == (0, 0), f"{missing} rows missing, {extra} unexpected"
