@@ -1,0 +1,73 @@
+"""Row-level operators: filters, text search, rendering and time conversions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sparkwright.functions.time import hours_text, parse_wall_clock
+
+
+def filter_rows(df: DataFrame, cond: Column | str) -> DataFrame:
+    """Rows meeting a predicate (equality, ranges, ``isin``); pushed into the scan."""
+    return df.where(cond)
+
+
+def search_text(df: DataFrame, col: str, pattern: str, like: bool = False) -> DataFrame:
+    """Rows whose text contains ``pattern`` (or matches it as a SQL ``LIKE`` pattern)."""
+    c = F.col(col)
+    return df.where(c.like(pattern) if like else c.contains(pattern))
+
+
+def format_rows(df: DataFrame, template: str, cols: Sequence[str], out: str = "label",
+                as_map: str | None = None) -> DataFrame:
+    """Render each row with a ``printf`` template, optionally also as a name-to-text map."""
+    result = df.withColumn(out, F.format_string(template, *[F.col(c) for c in cols]))
+    if as_map:
+        pairs = []
+        for c in cols:
+            pairs += [F.lit(c), F.col(c).cast("string")]
+        result = result.withColumn(as_map, F.create_map(*pairs))
+    return result
+
+
+def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Total order (a range-partitioned sort)."""
+    return df.orderBy(*order)
+
+
+def first_rows(df: DataFrame, n: int) -> DataFrame:
+    """Any ``n`` rows."""
+    return df.limit(n)
+
+
+def with_timestamp(df: DataFrame, col: str, fmt: str, out: str | None = None,
+                   out_fmt: str | None = None) -> DataFrame:
+    """Parse wall-clock text with ``fmt``; optionally re-format it, and add epoch seconds.
+
+    Invalid text gives nulls; epoch seconds read the wall clock as UTC.
+    """
+    out = out or f"{col}_ts"
+    ts = parse_wall_clock(F.col(col), fmt)
+    df = df.withColumn(out, ts).withColumn(f"{out}_epoch", F.unix_timestamp(ts))
+    if out_fmt:
+        df = df.withColumn(f"{out}_text", F.date_format(ts, out_fmt))
+    return df
+
+
+def with_epoch_parts(df: DataFrame, col: str, prefix: str | None = None) -> DataFrame:
+    """Epoch seconds to ``yyyy-MM-dd`` and ``HH:mm:ss`` text in the session zone."""
+    prefix = prefix or col
+    return (df.withColumn(f"{prefix}_date", F.from_unixtime(F.col(col), "yyyy-MM-dd"))
+              .withColumn(f"{prefix}_time", F.from_unixtime(F.col(col), "HH:mm:ss")))
+
+
+def with_hours_worked(df: DataFrame, start: str, end: str, out: str = "hours") -> DataFrame:
+    """Hours between two ``HH:mm:ss`` clock times as ``#.00`` text; negative across midnight."""
+    def secs(c):
+        parts = F.split(F.col(c), ":")
+        return (F.get(parts, 0).try_cast("long") * 3600 + F.get(parts, 1).try_cast("long") * 60
+                + F.get(parts, 2).try_cast("long"))
+    return df.withColumn(out, hours_text(secs(end) - secs(start)))
