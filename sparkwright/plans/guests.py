@@ -348,6 +348,13 @@ def guest_record_routing(spark: SparkSession, data_dir: str, out: str | None = N
     return spark.read.parquet(out).select("line", "file", "status")
 
 
+def guest_routing_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rows per routing status, counted from the written per-status folders."""
+    out = out or fresh_path(spark, "guest-routing")
+    return write_routed(route_records(_lines(spark, data_dir)), out).select(
+        "status", F.col("count").cast("long").alias("n"))
+
+
 def guest_short_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return short_records(_lines(spark, data_dir))
 
@@ -559,6 +566,10 @@ GUEST_RECORD_ROUTING_SQL = _ROUTED_SQL + """
 SELECT line, file, status FROM routed
 """
 
+GUEST_ROUTING_COUNTS_SQL = _ROUTED_SQL + """
+SELECT status, count(*) AS n FROM routed GROUP BY status
+"""
+
 GUEST_TABLE_LOAD_SQL = _ROUTED_SQL + """
 SELECT f[1] AS name, f[5] AS id, f[6] AS gender, f[7] AS birthday, f[8] AS address,
        f[32] AS checkin

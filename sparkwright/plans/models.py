@@ -59,7 +59,9 @@ def rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ml.split_sizes(rating_split(spark, data_dir))
+    """Rows per split of ``rating_split``."""
+    return ml.split_sizes(rating_split(spark, data_dir)).select(
+        "split", F.col("count").cast("long").alias("n"))
 
 
 def rating_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +105,9 @@ SELECT user_id, movie_id, rating, ts,
        CASE WHEN ts % 10 <= 5 THEN 'train' WHEN ts % 10 <= 7 THEN 'validation' ELSE 'test' END AS split
 FROM ratings
 """
+
+RATING_SPLIT_SIZES_SQL = """
+SELECT CASE WHEN ts % 10 <= 5 THEN 'train' WHEN ts % 10 <= 7 THEN 'validation' ELSE 'test' END AS split,
+       count(*) AS n
+FROM ratings GROUP BY 1
+"""

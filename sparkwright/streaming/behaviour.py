@@ -168,6 +168,16 @@ def behaviour_parse(spark: SparkSession, data_dir: str, out: str | None = None,
     return spark.read.schema(PARSED_SCHEMA).parquet(out + "/valid")
 
 
+def behaviour_quarantine(spark: SparkSession, data_dir: str, out: str | None = None,
+                         trigger: str | None = None) -> DataFrame:
+    """The malformed messages set aside by ``behaviour_parse`` (one per msg_id)."""
+    out = out or fresh_path(spark, "behaviour")
+    msgs = _stream(spark, data_dir)
+    runner.run_to_end(runner.run_files(quarantined(msgs), out + "/quarantine", out + "/ck-quarantine",
+                                       trigger))
+    return spark.read.schema("msg_id long, value string, ts timestamp").parquet(out + "/quarantine")
+
+
 SCORE_SCHEMA = T.StructType([T.StructField("page", T.StringType()),
                              T.StructField("score", T.DoubleType())])
 INITIAL_SCORES = {"page1": 0.0}
@@ -240,6 +250,10 @@ v AS (SELECT msg_id, ts, 'page' || CAST(page_no AS VARCHAR) AS page, clicks, sta
         AND isfinite(stay) AND "like" IS NOT NULL)
 """
 
+BEHAVIOUR_QUARANTINE_SQL = _VALID_SQL + """
+SELECT msg_id, value, ts FROM d WHERE msg_id NOT IN (SELECT msg_id FROM v)
+"""
+
 BEHAVIOUR_PARSE_SQL = _VALID_SQL + """
 SELECT msg_id, ts, page, clicks, stay, "like" FROM v
 """

@@ -25,6 +25,7 @@ CASES = [
     (gp.guest_format_validation, gp.GUEST_FORMAT_VALIDATION_SQL, False),
     (gp.guest_id_usability, gp.GUEST_ID_USABILITY_SQL, False),
     (gp.guest_record_routing, gp.GUEST_RECORD_ROUTING_SQL, False),
+    (gp.guest_routing_counts, gp.GUEST_ROUTING_COUNTS_SQL, False),
     (gp.guest_short_records, gp.GUEST_SHORT_RECORDS_SQL, False),
     (gp.guest_fields, gp.GUEST_FIELDS_SQL, False),
     (gp.guest_enrichment, gp.GUEST_ENRICHMENT_SQL, False),

@@ -84,6 +84,11 @@ def test_rating_split_matches_sql(spark):
     assert_same_rows(md.rating_split(spark, path), duck(path).execute(md.RATING_SPLIT_SQL).df())
 
 
+def test_rating_split_sizes_match_sql(spark):
+    path = data_dir("sf0.01")
+    assert_same_rows(md.rating_split_sizes(spark, path), duck(path).execute(md.RATING_SPLIT_SIZES_SQL).df())
+
+
 def test_rating_candidates_properties(spark):
     path = data_dir("sf0.01")
     got = md.rating_candidates(spark, path).collect()

@@ -14,6 +14,7 @@ from tests.conftest import assert_same_rows, assert_same_rows_in_duckdb, data_di
 
 CASES = [
     (bh.behaviour_parse, bh.BEHAVIOUR_PARSE_SQL, False),
+    (bh.behaviour_quarantine, bh.BEHAVIOUR_QUARANTINE_SQL, False),
     (bh.page_popularity, bh.PAGE_POPULARITY_SQL, False),
     (bh.hot_pages, bh.HOT_PAGES_SQL, False),
     (bh.tumbling_page_counts, bh.TUMBLING_PAGE_COUNTS_SQL, False),
