@@ -72,6 +72,7 @@ def guest_records(lines: DataFrame, min_fields: int = FULL_RECORD) -> DataFrame:
 # Grouping expressions for the distribution reports, by report name.
 DISTRIBUTIONS = {
     "province": lambda r: [F.col("province")],
+    "district": lambda r: [F.col("district")],
     "zodiac": lambda r: [g.zodiac_sign(F.col("birthday")).alias("zodiac")],
     "surname": lambda r: [F.substring("name", 1, 1).alias("surname")],
     "gender": lambda r: [F.col("gender")],

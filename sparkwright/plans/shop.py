@@ -3,7 +3,7 @@
 ``purchases`` is the largest table and one member account places a large
 share of all orders, so member filters are pushed into the scan, per-member
 figures are pre-aggregated before meeting ``members``, and membership checks
-are semi joins that never multiply orders when a member row is repeated.
+join a distinct member list, so a repeated member row never multiplies orders.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.time import parse_date, with_calendar
-from sparkwright.operators.relational import count_by, one_row, semi_join, top_k
+from sparkwright.operators.relational import count_by, lookup, top_k
 from sparkwright.session import fresh_name, fresh_path
 from sparkwright.sources.tables import load
 
@@ -28,11 +28,13 @@ def orders_in_year(purchases: DataFrame, members: DataFrame, year: int = 2015) -
     """
     in_year = purchases.where(F.substring_index("order_date", "-", 1) == str(year))
     per_buyer = count_by(in_year.select("user_id"), "user_id")
-    known = semi_join(per_buyer, members.select("user_id").distinct(), "user_id")
-    totals = per_buyer.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_orders"))
-    matched = known.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_matched"),
-                        F.count(F.lit(1)).cast("long").alias("n_buyers"))
-    return one_row(totals, matched)
+    known = members.select("user_id").distinct().withColumn("known", F.lit(True))
+    flagged = lookup(per_buyer, known, "user_id", "left")
+    is_known = F.coalesce(F.col("known"), F.lit(False))
+    return flagged.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_orders"),
+        F.coalesce(F.sum(F.when(is_known, F.col("n"))), F.lit(0)).cast("long").alias("n_matched"),
+        F.count_if(is_known).cast("long").alias("n_buyers"))
 
 
 def member_orders(purchases: DataFrame, members: DataFrame, user_id: str) -> DataFrame:
