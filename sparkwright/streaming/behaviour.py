@@ -102,21 +102,37 @@ def pane_counts(valid: DataFrame, pane_seconds: int = 2) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n"))
 
 
-def windows_from_panes(panes: DataFrame, size_seconds: int = 600, slide_seconds: int = 2) -> DataFrame:
+def windows_from_panes(panes: DataFrame, size_seconds: int = 600, slide_seconds: int = 2,
+                       group_seconds: int = 86400) -> DataFrame:
     """Sliding-window counts from pane counts (panes must be ``slide_seconds`` long).
 
-    Each pane feeds the ``size/slide`` windows that contain it, so the work is
-    proportional to the number of output windows, not to the messages.
+    Each pane feeds the ``size/slide`` windows that contain it. Panes are first
+    sent to the (page, day) groups whose windows they feed (at most two per
+    pane, since a window is shorter than a day), so only pane rows are
+    shuffled; windows are then expanded and summed inside each group without a
+    second shuffle. A busy page is still spread over its days.
     """
     steps = size_seconds // slide_seconds
-    start = F.col("batch_start")
-    expanded = panes.select(
-        F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("k"), "batch_start", "page", "n")
-    window_start = F.timestamp_micros(F.unix_micros(start) - F.col("k") * F.lit(slide_seconds * 1_000_000))
-    return expanded.groupBy(window_start.alias("window_start"), "page").agg(F.sum("n").alias("n")) \
-        .select("window_start",
-                F.timestamp_micros(F.unix_micros("window_start") + F.lit(size_seconds * 1_000_000))
-                 .alias("window_end"), "page", F.col("n").cast("long").alias("n"))
+    slide_us, group_us = slide_seconds * 1_000_000, group_seconds * 1_000_000
+    start_us = F.unix_micros(F.col("batch_start"))
+    first_window = start_us - F.lit((steps - 1) * slide_us)
+    routed = panes.select(
+        "page", "n", start_us.alias("pane_us"),
+        F.explode(F.array_distinct(F.array(F.floor(first_window / F.lit(group_us)),
+                                           F.floor(start_us / F.lit(group_us))))).alias("grp"))
+    # An explicit count keeps adaptive execution from merging the (small) pane
+    # shuffle into a few partitions, which would expand all windows in one task.
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = routed.repartition(parts, "page", "grp")
+    window_us = F.col("pane_us") - F.col("k") * F.lit(slide_us)
+    expanded = (grouped.select("page", "n", "grp", "pane_us",
+                               F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("k"))
+                .select("page", "n", "grp", window_us.alias("w_us"))
+                .where(F.floor(F.col("w_us") / F.lit(group_us)) == F.col("grp")))
+    counts = expanded.groupBy("page", "grp", "w_us").agg(F.sum("n").alias("n"))
+    return counts.select(F.timestamp_micros("w_us").alias("window_start"),
+                         F.timestamp_micros(F.col("w_us") + F.lit(size_seconds * 1_000_000)).alias("window_end"),
+                         "page", F.col("n").cast("long").alias("n"))
 
 
 def encode_behaviour(rows: DataFrame) -> DataFrame:
