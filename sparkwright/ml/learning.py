@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwright.operators.relational import one_row
+from sparkwright.session import shared_dir
 
 
 # ----------------------------------------------------------------------------
@@ -87,6 +87,7 @@ def rmse(predictions: DataFrame, label: str = "label", prediction: str = "predic
 
 def _materialise(df: DataFrame) -> DataFrame:
     """Cut lineage into the shared checkpoint folder before repeated fits."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,14 +40,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must write (routed records, catalog tables, stream checkpoints)
-    place their output below it, so every executor sees the same files.
+    place their output below it, so every executor sees the same files. A
+    ``local`` session without one gets a fresh temporary folder; any other
+    master must name a shared folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # A single-JVM session shares its local disk with every task.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
