@@ -18,13 +18,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_trailing(line: Column | str, sep: str = ",") -> Column:
+    """``line`` without trailing separators (a plain trim for one-character separators)."""
+    line = _col(line)
+    if len(sep) == 1:
+        return F.call_function("rtrim", F.lit(sep), line)
+    return F.regexp_replace(line, f"({re.escape(sep)})+\\z", "")
+
+
 def split_fields(line: Column | str, sep: str = ",") -> Column:
     """Array of the fields of ``line`` after dropping trailing separators."""
-    line = _col(line)
-    quoted = re.escape(sep)
-    stripped = F.regexp_replace(line, f"({quoted})+\\z", "")
+    stripped = strip_trailing(line, sep)
     return (F.when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, quoted, -1)))
+            .otherwise(F.split(stripped, re.escape(sep), -1)))
+
+
+def field_count(line: Column | str, sep: str = ",") -> Column:
+    """Number of fields of ``line``, counted without splitting it.
+
+    Cheap enough to use in filters, which Spark evaluates before (and
+    separately from) the projection that splits the surviving lines.
+    """
+    stripped = strip_trailing(line, sep)
+    seps = (F.length(stripped) - F.length(F.replace(stripped, F.lit(sep), F.lit("")))) / len(sep)
+    return F.when(stripped == "", F.lit(0)).otherwise(seps.cast("int") + 1)
+
+
+def has_field(line: Column | str, value: str, sep: str = ",") -> Column:
+    """Whether some field of ``line`` equals ``value``, tested without splitting."""
+    s = strip_trailing(line, sep)
+    return ((s == value) | s.startswith(value + sep) | s.endswith(sep + value)
+            | s.contains(sep + value + sep))
 
 
 def field(fields: Column | str, index: int) -> Column:

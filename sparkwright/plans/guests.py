@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions import guest as g
-from sparkwright.functions.text import field, split_fields
+from sparkwright.functions.text import field, field_count, has_field, split_fields
 from sparkwright.operators.relational import (count_by, lookup, one_row, top_k)
 from sparkwright.session import fresh_name, fresh_path
 from sparkwright.sources import jdbc as jdbc_io
@@ -47,8 +47,8 @@ def guest_rows(lines: DataFrame, min_fields: int = FULL_RECORD) -> DataFrame:
 
     Repeated lines are kept: every check-in counts.
     """
-    fields = with_fields(lines)
-    return fields.where((F.size("f") >= min_fields) & ~F.array_contains("f", "Name"))
+    keep = (field_count("line") >= min_fields) & ~has_field("line", "Name")
+    return with_fields(lines.where(keep))
 
 
 def guest_records(lines: DataFrame, min_fields: int = FULL_RECORD) -> DataFrame:
@@ -94,9 +94,8 @@ def route_records(lines: DataFrame) -> DataFrame:
 
 def short_records(lines: DataFrame, min_fields: int = 17) -> DataFrame:
     """Lines with fewer than ``min_fields`` fields, with their field count."""
-    return (with_fields(lines)
-            .where(F.size("f") < min_fields)
-            .select("line", "file", F.size("f").cast("int").alias("n_fields")))
+    n = field_count("line")
+    return lines.where(n < min_fields).select("line", "file", n.cast("int").alias("n_fields"))
 
 
 def apply_field_names(lines: DataFrame, names: dict[str, int], sep: str = ",",

@@ -89,3 +89,20 @@ def test_archive_appends_and_prunes(spark, tmp_path):
     assert second == 2 * first
     one = gp.read_archive(spark, table, "11").count()
     assert one == 2 * gp.guest_records(lines).where(F.col("province") == "11").count()
+
+
+def test_cheap_field_predicates_agree_with_split(spark):
+    import random
+    from sparkwright.functions.text import field_count, has_field, split_fields
+    rng = random.Random(5)
+    pieces = ["Name", "Names", "aName", "x", "", ",", ",,", " Name", "名"]
+    lines = ["".join(rng.choice(pieces) + rng.choice([",", ""]) for _ in range(rng.randint(0, 8)))
+             for _ in range(400)] + ["", ",", "Name", "Name,,", ",Name", "a,Name,b"]
+    df = spark.createDataFrame([(l,) for l in lines], "l string")
+    f = split_fields("l")
+    rows = df.select(field_count("l").alias("a"), F.size(f).alias("b"),
+                     has_field("l", "Name").alias("c"), F.array_contains(f, "Name").alias("d")).collect()
+    assert all(r.a == r.b and r.c == r.d for r in rows)
+    multi = spark.createDataFrame([("a::b::",), ("a:::b",), ("",), ("::",)], "l string")
+    got = multi.select(field_count("l", "::"), F.size(split_fields("l", "::"))).collect()
+    assert all(r[0] == r[1] for r in got)
