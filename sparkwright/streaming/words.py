@@ -59,6 +59,17 @@ def running_word_count(spark: SparkSession, data_dir: str, out: str | None = Non
     return runner.latest_state(spark, out + "/changes", COUNT_SCHEMA, ["word"])
 
 
+def batch_word_counts(spark: SparkSession, data_dir: str, out: str | None = None,
+                      trigger: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Word counts of each micro-batch alone (no carry-over), with ``batch_id``."""
+    out = out or fresh_path(spark, "batch-words")
+    stream = runner.read_table_stream(spark, table_path(data_dir, "documents"), max_files)
+    runner.run_to_end(runner.run_per_batch(stream, out + "/batches", out + "/ck",
+                                           lambda b: batch_word_count(b, "text"), trigger,
+                                           output_mode="append"))
+    return runner.read_batches(spark, out + "/batches", COUNT_SCHEMA)
+
+
 WATCHLIST = ["error", "free", "password"]
 
 

@@ -104,3 +104,15 @@ def test_windows_from_panes_match_direct_windows(spark):
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "page", F.col("count").alias("n"))
     assert sorted(map(tuple, via_panes.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_batch_word_counts_do_not_carry_over(spark, tmp_path):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
+    table = tmp_path / "data" / "documents.parquet"
+    docs.where("doc_id % 2 = 0").coalesce(1).write.parquet(str(table))
+    docs.where("doc_id % 2 = 1").coalesce(1).write.mode("append").parquet(str(table))
+    got = wd.batch_word_counts(spark, str(tmp_path / "data"), out=str(tmp_path / "out"), max_files=1)
+    assert got.select("batch_id").distinct().count() == 2
+    totals = got.groupBy("word").agg(F.sum("n").alias("n"))
+    assert_same_rows(totals.select("word", F.col("n").cast("long").alias("n")),
+                     duck(data_dir("sf0.01")).execute(wd.RUNNING_WORD_COUNT_SQL).df())
