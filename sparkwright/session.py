@@ -65,3 +65,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A new catalog or database table name."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Used when a job both writes a result and returns it, so the result is
+    computed once; it also cuts the lineage, so a lost executor recomputes
+    nothing upstream of the written files.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
