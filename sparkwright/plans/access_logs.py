@@ -58,12 +58,16 @@ def access_stats(parsed: DataFrame) -> DataFrame:
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "access_log")
+
+
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_access_log(load(spark, data_dir, "access_log"))
+    return parse_access_log(_lines(spark, data_dir))
 
 
 def access_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return access_stats(parse_access_log(load(spark, data_dir, "access_log")))
+    return access_stats(parse_access_log(_lines(spark, data_dir)))
 
 
 _PARSE_SQL = r"""

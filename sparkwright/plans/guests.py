@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions import guest as g
 from sparkwright.functions.text import field, field_count, has_field, split_fields
-from sparkwright.operators.relational import (count_by, lookup, one_row, top_k)
+from sparkwright.operators.relational import count_by, lookup, one_row, top_k
 from sparkwright.session import fresh_name, fresh_path
 from sparkwright.sources import jdbc as jdbc_io
 from sparkwright.sources.tables import load

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.text import split_words
-from sparkwright.operators.relational import count_by
+from sparkwright.operators.relational import count_by, spread
 from sparkwright.session import fresh_path, materialize
 from sparkwright.sources.tables import load
 
@@ -69,7 +69,7 @@ def extract_matches(df: DataFrame, col: str, pattern: str, mode: str = "all") ->
 
 def word_count_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Word counts of all documents, also written as ``(word,n)`` lines."""
-    counts = materialize(word_count(load(spark, data_dir, "documents")), "word-count-table")
+    counts = materialize(word_count(spread(load(spark, data_dir, "documents"))), "word-count-table")
     write_pairs(counts, "word", "n", out or fresh_path(spark, "word-count"))
     return counts
 
