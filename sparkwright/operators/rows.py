@@ -10,6 +10,25 @@ from pyspark.sql import functions as F
 from sparkwright.functions.time import hours_text, parse_wall_clock
 
 
+def cast_columns(df: DataFrame, types: dict[str, str], default: dict[str, object] | None = None,
+                 trim: bool = False) -> DataFrame:
+    """Convert text columns to int, long, double or boolean.
+
+    Values that do not convert become null, or the column's ``default`` (for
+    example 9999 for unknown integers). With ``trim``, surrounding spaces are
+    removed first.
+    """
+    default = default or {}
+    out = df
+    for name, kind in types.items():
+        c = F.trim(F.col(name)) if trim else F.col(name)
+        value = c.try_cast(kind)
+        if name in default:
+            value = F.coalesce(value, F.lit(default[name]).cast(kind))
+        out = out.withColumn(name, value)
+    return out
+
+
 def filter_rows(df: DataFrame, cond: Column | str) -> DataFrame:
     """Rows meeting a predicate (equality, ranges, ``isin``); pushed into the scan."""
     return df.where(cond)

@@ -121,3 +121,28 @@ def test_row_operators(spark):
     parts = ro.with_epoch_parts(spark.createDataFrame([(1451635200,)], "e long"), "e").first()
     assert (parts.e_date, parts.e_time) == ("2016-01-01", "08:00:00")
     assert ro.search_text(df, "name", "B%", like=True).count() == 1
+
+
+def test_cast_columns_with_defaults(spark):
+    df = spark.createDataFrame([(" 12", "true", "1.5"), ("x", "no", None)], "a string, b string, c string")
+    got = ro.cast_columns(df, {"a": "int", "b": "boolean", "c": "double"}, default={"a": 9999},
+                          trim=True).collect()
+    assert [tuple(r) for r in got] == [(12, True, 1.5), (9999, False, None)]
+
+
+def test_extract_matches_modes(spark):
+    from sparkwright.plans.text import extract_matches
+    df = spark.createDataFrame([("tel 12-34 and 56-78",), ("none",)], "s string")
+    every = extract_matches(df, "s", r"(\d+)-(\d+)", "all").collect()
+    assert [(r.ordinal, r.match) for r in every] == [(1, "12-34"), (2, "56-78")]
+    first = [r.match for r in extract_matches(df, "s", r"(\d+)-(\d+)", "first").collect()]
+    assert first == ["12-34", None]
+    groups = extract_matches(df, "s", r"(\d+)-(\d+)", "groups").collect()
+    assert [(r.group_1, r.group_2) for r in groups] == [("12", "34"), (None, None)]
+
+
+def test_delimited_to_parquet(spark, tmp_path):
+    # Made-up catalog-page rows, pipe-delimited.
+    src = _write(tmp_path / "cp.dat", "1|AAAA|x\n2|BBBB|\n")
+    out = fs.delimited_to_parquet(spark, src, "id int, code string, note string", str(tmp_path / "pq"))
+    assert [tuple(r) for r in out.orderBy("id").collect()] == [(1, "AAAA", "x"), (2, "BBBB", None)]
