@@ -40,7 +40,7 @@ def running_count(df: DataFrame, keys: Sequence[str], pos: str, flag: Column,
 
 
 def next_in_order(df: DataFrame, keys: Sequence[str], ts: str, out: str = "next_ts",
-                  bucket_seconds: int = 3600) -> DataFrame:
+                  bucket_seconds: int = 300) -> DataFrame:
     """Add ``out``: the key's next ``ts`` in time order (null for its last row).
 
     Rows with equal ``ts`` follow each other with a zero gap. Rows are ranked
