@@ -162,10 +162,13 @@ def least_squares(vecs: DataFrame, id_col: str = "vec_id", label: str = "label",
                   weights: Sequence[float] = (0.8, 0.2), seed: int = 42):
     """Fit ordinary least squares without intercept on a hash split; score every row.
 
-    Returns (predictions, summary) where summary has the split sizes and test RMSE.
+    Training uses the labelled train rows; every vector, labelled or not, gets
+    a prediction. Returns (predictions, summary) where summary has the split
+    sizes and the RMSE over labelled test rows.
     """
     data = random_split(vecs.withColumn("label", F.col(label).cast("double")), weights, seed, id_col)
-    train = data.where(F.col("split") == "train")
+    # Rows without a label are scored but cannot take part in the fit.
+    train = data.where((F.col("split") == "train") & F.col("label").isNotNull() & ~F.isnan("label"))
     model = LinearRegression(featuresCol="features", labelCol="label", fitIntercept=False,
                              regParam=0.0, solver="normal").fit(train)
     scored = model.transform(data).select(id_col, "split", "label", "prediction")

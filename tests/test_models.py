@@ -136,3 +136,14 @@ def test_recommendations_exclude_rated_movies(spark):
     assert len(recs) <= min(50, candidates) and not ({r.movie_id for r in recs} & rated)
     scores = [r.score for r in recs]
     assert scores == sorted(scores, reverse=True) and [r.rank for r in recs] == list(range(1, len(recs) + 1))
+
+
+def test_least_squares_scores_unlabelled_rows(spark):
+    # Planted weights (1, -2); one row has no label.
+    rows = [(i, [float(i % 7), float(i % 5)], float(i % 7) - 2 * float(i % 5)) for i in range(60)]
+    rows.append((60, [1.0, 1.0], None))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label double")
+    scored, summary = ml.least_squares(ml.vectors(df, "embedding"), "vec_id", "label", (0.8, 0.2), 42)
+    got = {r.vec_id: r for r in scored.collect()}
+    assert len(got) == 61 and got[60].label is None and abs(got[60].prediction - (-1.0)) < 1e-6
+    assert summary.first().test_rmse < 1e-6
