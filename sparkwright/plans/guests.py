@@ -311,6 +311,11 @@ def guests_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return guest_distribution(guest_records(_lines(spark, data_dir)), "province")
 
 
+def guests_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guest counts per 6-digit district code at the start of the ID number."""
+    return guest_distribution(guest_records(_lines(spark, data_dir)), "district")
+
+
 def guests_by_zodiac(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per zodiac sign, grouping through the registered SQL function."""
     fn = g.register_sql_functions(spark)
@@ -452,6 +457,10 @@ GUESTS_BY_PROVINCE_SQL = _GUEST_ROWS_SQL + """
 SELECT substr(id, 1, 2) AS province, count(*) AS n FROM signs GROUP BY 1
 """
 
+GUESTS_BY_DISTRICT_SQL = _GUEST_ROWS_SQL + """
+SELECT substr(id, 1, 6) AS district, count(*) AS n FROM signs GROUP BY 1
+"""
+
 GUESTS_BY_ZODIAC_SQL = _GUEST_ROWS_SQL + """
 SELECT zodiac, count(*) AS n FROM signs GROUP BY 1
 """

@@ -14,6 +14,7 @@ CASES = [
     (gp.guest_top_districts, gp.GUEST_TOP_DISTRICTS_SQL, True),
     (gp.guest_unknown_regions, gp.GUEST_UNKNOWN_REGIONS_SQL, False),
     (gp.guests_by_province, gp.GUESTS_BY_PROVINCE_SQL, False),
+    (gp.guests_by_district, gp.GUESTS_BY_DISTRICT_SQL, False),
     (gp.guests_by_zodiac, gp.GUESTS_BY_ZODIAC_SQL, False),
     (gp.guests_by_surname, gp.GUESTS_BY_SURNAME_SQL, False),
     (gp.guests_by_gender, gp.GUESTS_BY_GENDER_SQL, False),

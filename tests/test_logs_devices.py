@@ -15,6 +15,7 @@ CASES = [
     (dv.device_session_summary, dv.DEVICE_SESSION_SUMMARY_SQL),
     (dv.device_session_detail, dv.DEVICE_SESSION_DETAIL_SQL),
     (dv.device_event_times, dv.DEVICE_EVENT_TIMES_SQL),
+    (dv.device_daily_hours, dv.DEVICE_DAILY_HOURS_SQL),
     (ac.access_log_parse, ac.ACCESS_LOG_PARSE_SQL),
     (ac.access_stats_job, ac.ACCESS_STATS_SQL),
 ]
@@ -73,3 +74,9 @@ def test_access_parse_cases(spark):
     assert got[3].format is None and got[3].ip is None
     stats = {(r.ip, r.request): (r.n, r.bytes) for r in ac.access_stats(ac.parse_access_log(df)).collect()}
     assert stats[(None, None)] == (1, 0)
+
+
+def test_daily_hours_exact_tie_rounds_to_even(spark):
+    # 14,634 s is exactly 4.065 h, a tie that rounds to the even 4.06.
+    ev = _events(spark, [0, 14634])
+    assert [r.hours for r in dv.daily_hours(ev).collect()] == ["4.06"]
