@@ -20,16 +20,29 @@ DEFAULT_CONF = {
 }
 
 
+# State store for streams whose state (distinct message ids, word totals)
+# outgrows executor memory: RocksDB keeps it on local disk, checkpointed.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "sparkwright",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  extra: dict[str, str] | None = None,
+                  large_state: bool = True) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``large_state`` (the default) selects the RocksDB state store for
+    streaming queries, which keeps state on local disk instead of the JVM
+    heap; a stream must keep the provider it was first started with.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if large_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
