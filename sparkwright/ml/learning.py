@@ -17,6 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkwright.operators.ordered import dense_index
 from sparkwright.operators.relational import one_row
 from sparkwright.session import shared_dir
 
@@ -214,14 +215,36 @@ def _als(rank: int, reg: float, iters: int, seed: int = 0) -> ALS:
                ratingCol="rating", coldStartStrategy="drop", seed=seed, nonnegative=False)
 
 
+INT_MAX = 2**31 - 1
+
+
 def als_input(ratings: DataFrame) -> DataFrame:
-    """Integer user and item ids as ALS requires, with the rating as double."""
+    """Integer user and item ids as ALS requires, with the rating as double.
+
+    Ids already in the 32-bit range are used as they are; use ``rekey`` for
+    wider ids. Casting an id out of range fails rather than wrapping.
+    """
     return ratings.select(F.col("user_id").cast("int").alias("user"),
                           F.col("movie_id").cast("int").alias("item"),
                           F.col("rating").cast("double").alias("rating"), "user_id", "movie_id",
                           *[c for c in ratings.columns if c == "split"])
 
 
+def rekey(ratings: DataFrame, movies: DataFrame | None = None):
+    """Replace 64-bit user and movie ids by dense 0..n-1 ids for ALS.
+
+    Returns (re-keyed ratings, user map, movie map); the maps turn model ids
+    back into the original ones with a join.
+    """
+    users = dense_index(ratings, "user_id", "new_user")
+    items_from = ratings if movies is None else ratings.select("movie_id").unionByName(movies.select("movie_id"))
+    items = dense_index(items_from, "movie_id", "new_movie")
+    keyed = (ratings.join(users, "user_id", "inner").join(items, "movie_id", "inner")
+             .withColumn("user_id", F.col("new_user")).withColumn("movie_id", F.col("new_movie"))
+             .drop("new_user", "new_movie"))
+    return keyed, users, items
+
+
 def als_search(train: DataFrame, validation: DataFrame, ranks=GRID_RANKS, regs=GRID_REGS,
                iters=GRID_ITERS, seed: int = 0):
     """Fit every grid point on ``train``; return (grid table, best model, best params)."""

@@ -58,3 +58,19 @@ def next_in_order(df: DataFrame, keys: Sequence[str], ts: str, out: str = "next_
     return (local.join(following, [*keys, "_bucket"], "inner")
                  .withColumn(out, F.coalesce("_next", "_next_bucket"))
                  .drop("_bucket", "_next", "_next_bucket"))
+
+
+def dense_index(keys: DataFrame, col: str, out: str = "index", buckets: int = 1024) -> DataFrame:
+    """Distinct values of ``col`` numbered 0..n-1, without ordering them in one task.
+
+    Values are hashed into ``buckets`` groups, numbered within each group and
+    offset by the sizes of the groups before it (a table of ``buckets`` rows).
+    """
+    distinct = keys.select(col).where(F.col(col).isNotNull()).distinct()
+    grouped = distinct.withColumn("_bucket", F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)))
+    sizes = grouped.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    local = grouped.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(col)))
+    return (local.join(F.broadcast(offsets), "_bucket", "inner")
+                 .select(col, (F.col("_offset") + F.col("_rn") - 1).alias(out)))

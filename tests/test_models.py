@@ -147,3 +147,18 @@ def test_least_squares_scores_unlabelled_rows(spark):
     got = {r.vec_id: r for r in scored.collect()}
     assert len(got) == 61 and got[60].label is None and abs(got[60].prediction - (-1.0)) < 1e-6
     assert summary.first().test_rmse < 1e-6
+
+
+def test_dense_index_and_rekey(spark):
+    from sparkwright.operators.ordered import dense_index
+    ids = [(5_000_000_000 + 7 * i,) for i in range(500)] + [(None,), (5_000_000_000,)]
+    df = spark.createDataFrame(ids, "user_id long")
+    got = dense_index(df, "user_id", "ix", buckets=16).collect()
+    assert sorted(r.ix for r in got) == list(range(500))
+    assert len({r.user_id for r in got}) == 500
+    ratings = spark.createDataFrame([(5_000_000_000, 9_000_000_000, 4, 1), (5_000_000_007, 9_000_000_000, 3, 2)],
+                                    "user_id long, movie_id long, rating int, ts long")
+    keyed, users, items = ml.rekey(ratings)
+    rows = keyed.collect()
+    assert sorted(r.user_id for r in rows) == [0, 1] and {r.movie_id for r in rows} == {0}
+    assert ml.als_input(keyed).count() == 2
