@@ -107,3 +107,10 @@ def test_cheap_field_predicates_agree_with_split(spark):
     multi = spark.createDataFrame([("a::b::",), ("a:::b",), ("",), ("::",)], "l string")
     got = multi.select(field_count("l", "::"), F.size(split_fields("l", "::"))).collect()
     assert all(r[0] == r[1] for r in got)
+
+
+def test_routing_counts_sum_to_input(spark):
+    path = data_dir("odd")
+    counts = {r.status: r.n for r in gp.guest_routing_counts(spark, path).collect()}
+    total = spark.read.parquet(path + "/guest_lines.parquet").count()
+    assert sum(counts.values()) == total and set(counts) <= {"qualified", "bad_format", "bad_province", "malformed"}

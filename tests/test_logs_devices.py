@@ -80,3 +80,12 @@ def test_daily_hours_exact_tie_rounds_to_even(spark):
     # 14,634 s is exactly 4.065 h, a tie that rounds to the even 4.06.
     ev = _events(spark, [0, 14634])
     assert [r.hours for r in dv.daily_hours(ev).collect()] == ["4.06"]
+
+
+def test_session_detail_sums_to_summary_on_odd_rows(spark):
+    path = data_dir("odd")
+    summary = {r.imei: r.online_s for r in dv.device_session_summary(spark, path).collect()}
+    detail = {}
+    for r in dv.device_session_detail(spark, path).collect():
+        detail[r.imei] = detail.get(r.imei, 0) + r.online_s
+    assert summary == detail
