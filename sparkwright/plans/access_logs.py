@@ -21,8 +21,10 @@ ACCESS_COLUMNS = ["line", "format", "ip", "identd", "user", "date_time", "reques
 def parse_access_log(lines: DataFrame) -> DataFrame:
     """One typed row per line in combined or common format; others have ``format`` null."""
     line = F.col("line")
-    is_comb = line.rlike(L.COMBINED_PATTERN)
-    is_comm = ~is_comb & line.rlike(L.COMMON_PATTERN)
+    # Group 1 (the client address) is never empty on a match, so a non-empty
+    # group 1 marks the layout without a separate pattern test.
+    is_comb = F.regexp_extract(line, L.COMBINED_PATTERN, 1) != ""
+    is_comm = ~is_comb & (F.regexp_extract(line, L.COMMON_PATTERN, 1) != "")
     fmt = F.when(is_comb, "combined").when(is_comm, "common")
 
     def grp(comb_idx, comm_idx=None):
