@@ -46,3 +46,24 @@ def test_scans_are_pruned_and_filtered(spark):
 def test_lookup_is_broadcast_and_facts_not_shuffled_for_join(spark):
     plan = _plan(movies.rated_movie_titles(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_bounded_broadcast_falls_back_to_shuffle_join(spark):
+    from sparkwright.operators.relational import lookup
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    dim = spark.range(50).withColumnRenamed("id", "k")
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        small = _plan(lookup(facts, dim, "k", "inner", max_rows=100))
+        large = _plan(lookup(facts, dim, "k", "inner", max_rows=10))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
