@@ -146,3 +146,16 @@ def test_delimited_to_parquet(spark, tmp_path):
     src = _write(tmp_path / "cp.dat", "1|AAAA|x\n2|BBBB|\n")
     out = fs.delimited_to_parquet(spark, src, "id int, code string, note string", str(tmp_path / "pq"))
     assert [tuple(r) for r in out.orderBy("id").collect()] == [(1, "AAAA", "x"), (2, "BBBB", None)]
+
+
+def test_small_relational_operators(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y")], "k int, v string")
+    b = spark.createDataFrame([(3, "z")], "k int, v string")
+    assert rel.count_rows(a).first().n == 3
+    assert rel.count_rows(a, F.col("k") == 2).first().n == 2
+    assert rel.union_all(a, b).count() == 4
+    assert sorted(tuple(r) for r in rel.distinct_values(a).collect()) == [(1, "x"), (2, "y")]
+    combined = rel.one_row(a.agg(F.count(F.lit(1)).alias("n_a")), b.agg(F.max("v").alias("top_b"))).first()
+    assert (combined.n_a, combined.top_b) == (3, "z")
+    assert [r.k for r in ro.sort_rows(rel.union_all(a, b), F.desc("k")).collect()] == [3, 2, 2, 1]
+    assert ro.first_rows(a, 2).count() == 2
