@@ -33,10 +33,12 @@ class CachedTokenizer:
     """Token ids of texts as little-endian 32-bit integers, remembering frequent words.
 
     White space separates tokens for this vocabulary, so a text's ids are those
-    of its parts between spaces, and a part seen before needs no second look.
+    of its parts between spaces, and a part seen before needs no second look. It
+    also ignores case, so parts are remembered in lower case. ``max_words`` bounds
+    the memory used, some 200 bytes a word.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -44,7 +46,8 @@ class CachedTokenizer:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes, step: int = 1 << 16) -> bytes:
-        parts = text.split()
+        # Only the names of special tokens, such as <|endoftext|>, depend on case.
+        parts = (text if b"<|" in text else text.lower()).split()
         return b"".join(self._encode(parts[i:i + step]) for i in range(0, len(parts), step))
 
     def _encode(self, parts: list[bytes]) -> bytes:
