@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.quality import held_out
@@ -85,18 +85,13 @@ def fit(docs: DataFrame, n: int = 4, sample_rows: int = 4000, min_share: float =
         slots: int = 1 << 20) -> LanguageFilters:
     """Learn the n-grams of every language in ``docs(doc_id, text, lang)``.
 
-    Rows that are held out or lack a language or letters teach nothing. At most
-    ``sample_rows`` documents of each language are read, those with the smallest
-    hashes of their ids; an n-gram belongs to a language if it makes up at least
+    Rows that are held out or lack an id, a text or a language teach nothing.
+    About ``sample_rows`` documents of each language are read, drawn by a hash of
+    their ids; an n-gram belongs to a language if it makes up at least
     ``min_share`` of the n-grams there. Up to 64 languages can be told apart.
     """
-    usable = docs.where(~held_out()).where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    ids = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("h"))
-    # Ranked within buckets first, so that a language with most rows isn't sorted in one task.
-    first = ids.withColumn("r", F.row_number().over(Window.partitionBy("lang", F.pmod("h", F.lit(64))).orderBy("h", "doc_id")))
-    ranked = first.where(F.col("r") <= sample_rows).withColumn(
-        "r", F.row_number().over(Window.partitionBy("lang").orderBy("h", "doc_id")))
-    limits = {lang: h for lang, h in ranked.where(F.col("r") <= sample_rows).groupBy("lang").agg(F.max("h")).collect()}
+    usable = docs.where(~held_out()).where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
+    limits = {r.lang: sample_rows / r.n for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(limits)
     if not languages or len(languages) > 64:
         raise ValueError(f"between 1 and 64 languages can be learned, not {len(languages)}")
@@ -110,7 +105,8 @@ def fit(docs: DataFrame, n: int = 4, sample_rows: int = 4000, min_share: float =
                     ["lang", "gram", "n"])
 
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
-    counts = (usable.where(F.xxhash64("doc_id") <= limit[F.col("lang")]).select("lang", "text")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    counts = (usable.where(draw < limit[F.col("lang")]).select("lang", "text")
                     .mapInArrow(count, "lang string, gram long, n long")
                     .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}

@@ -10,7 +10,6 @@ form a bucket, from which batches are drawn.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -18,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkwright.llm.text import utf8
 from sparkwright.session import materialize
@@ -38,7 +36,7 @@ class CachedTokenizer:
     the memory used, some 200 bytes a word.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -97,7 +95,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, context: int = 4096) ->
                     rows.append((doc_id, start, length, n, ids[4 * start:4 * (start + length)]))
                     start += length
                 size += len(ids)
-                if size > 1 << 24:
+                if size > 1 << 22:
                     yield _batch(rows)
                     rows, size = [], 0
             yield _batch(rows)
@@ -129,11 +127,6 @@ def number_sequences(pieces: DataFrame, blocks: int = 4096) -> DataFrame:
                    .drop("_block", "_before", "_local"))
 
 
-@F.arrow_udf(T.LongType())
-def _crc32(ids: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(x) for x in ids.to_pylist()], pa.int64())
-
-
 def packed_pieces(docs: DataFrame, tokenizer_path: str, context: int = 4096) -> DataFrame:
     """Where each piece of each document lies: the plan of a packed corpus, without the ids.
 
@@ -141,7 +134,7 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, context: int = 4096) ->
     and ``offset`` its place there, always 0, since a sequence is one piece.
     """
     pieces = cut_documents(docs, tokenizer_path, context).select(
-        "doc_id", "start", F.col("length").cast("long").alias("length"), _crc32("ids").alias("ids_crc32"),
+        "doc_id", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", F.monotonically_increasing_id().alias("_row"))
     return (number_sequences(materialize(pieces, "pieces"))
             .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
