@@ -137,7 +137,8 @@ def extend_matches(docs: DataFrame, shared: DataFrame, min_words: int, reach: in
     runs = shared.withColumn("run", F.sum(hole.cast("int")).over(along))
     begin = F.min("pos").over(Window.partitionBy("doc", "run"))
     ends = runs.where(F.col("found")).withColumn("begin", begin).where(F.col("pos") - F.col("begin") < reach)
-    open_heads = shared.where(~F.col("found")).select("head").unionByName(ends.select("head")).distinct()
+    # Stored, so that a suffix with very many documents can be split over tasks in the join.
+    open_heads = materialize(shared.where(~F.col("found")).select("head").unionByName(ends.select("head")).distinct(), "open-heads")
     places = (shared.join(open_heads, "head", "left_semi").groupBy("doc").agg(F.collect_list("pos").alias("places")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +153,8 @@ def extend_matches(docs: DataFrame, shared: DataFrame, min_words: int, reach: in
 
     texts = docs.select(*_document()).join(places, "doc").select("doc", "text", "places")
     windows = materialize(texts.mapInArrow(run, "doc struct<doc_id: long, hash: long>, pos int, whole long"), "windows")
-    equal = windows.groupBy("whole").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a.hash <> b.hash")
+    equal = materialize(windows.groupBy("whole").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
+                               .where("a.hash <> b.hash").select("whole"), "equal-windows")
     return windows.join(equal, "whole", "left_semi").select("doc", "pos")
 
 
