@@ -206,7 +206,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     rooted = (first.join(roots, first["print"] == roots["node"], "left")
                    .select("print", "doc_id", F.coalesce("root", "print").alias("root")))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    by_print = rooted.join(smallest, "root").select("print", "component_id")
+    # Stored, so that a fingerprint with very many documents can be split over tasks in the join.
+    by_print = materialize(rooted.join(smallest, "root").select("print", "component_id"), "groups")
     return (prints.join(by_print, "print")
                   .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                           "component_id"))
