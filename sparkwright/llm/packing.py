@@ -36,7 +36,7 @@ class CachedTokenizer:
     the memory used, some 200 bytes a word.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 1_200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
