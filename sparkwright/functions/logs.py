@@ -11,8 +11,9 @@ from __future__ import annotations
 HEADER_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
 
 # Application-log record layouts, tried in this order against the whole record.
-# method: "yyyy-MM-dd HH:mm:ss [pkg.Class.fn(12)]-[LEVEL] msg"
-METHOD_PATTERN = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) \[(.*)\]-\[(\w{4,6})\] (.*)$"
+# method: "yyyy-MM-dd HH:mm:ss [pkg.Class.fn(12)]-[LEVEL] msg"; the level is the
+# first one of the first line, whatever the message holds.
+METHOD_PATTERN = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) \[([^\n]*?)\]-\[(\w{4,6})\] (.*)$"
 # thread: "yyyy-MM-dd HH:mm:ss.SSS [thread] LEVEL logger - msg"
 THREAD_PATTERN = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) (\[.*?\]) (\S+) (\S+) - (.*)$"
 # plain: "yyyy-MM-dd HH:mm:ss msg"

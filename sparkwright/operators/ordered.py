@@ -20,6 +20,8 @@ def running_count(df: DataFrame, keys: Sequence[str], pos: str, flag: Column,
                   out: str = "record_no", block_size: int = 1 << 16) -> DataFrame:
     """Add ``out``: how many rows with ``flag`` true lie at or before ``pos`` in the key.
 
+    ``flag`` may also be a number, which is then summed.
+
     Rows are grouped into blocks of ``block_size`` consecutive ``pos`` values;
     each block is counted locally and offset by the flagged rows of all earlier
     blocks of the same key.

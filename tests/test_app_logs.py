@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from sparkwright.operators.ordered import running_count
 from sparkwright.plans import app_logs as al
-from tests.conftest import assert_same_rows, data_dir, duck
+from tests.conftest import assert_same_rows, data_dir, duck, embedded_database
+
+
+def minute_counts(spark, path):
+    return al.log_minute_counts(spark, path, embedded_database())
+
 
 CASES = [
     (al.log_record_stitching, al.LOG_RECORD_STITCHING_SQL, False),
     (al.app_log_load, al.APP_LOG_LOAD_SQL, False),
     (al.log_level_counts, al.LOG_LEVEL_COUNTS_SQL, False),
     (al.logs_between_job, al.LOGS_BETWEEN_SQL, True),
-    (al.log_minute_counts, al.LOG_MINUTE_COUNTS_SQL, True),
+    (minute_counts, al.LOG_MINUTE_COUNTS_SQL, True),
     (al.log_hourly_counts, al.LOG_HOURLY_COUNTS_SQL, False),
     (al.log_busiest_hours, al.LOG_BUSIEST_HOURS_SQL, True),
     (al.log_layout_coverage, al.LOG_LAYOUT_COVERAGE_SQL, False),
@@ -72,3 +77,31 @@ def test_layouts(spark):
     assert str(got["t"].time) == "2016-05-17 09:37:29.123000"
     assert (got["p"].layout, got["p"].msg, got["p"].level) == ("plain", "just text", None)
     assert got["x"].parsed is False and got["x"].msg is None
+
+
+def test_level_comes_from_the_first_line(spark):
+    # Made-up records whose messages quote other log lines.
+    rows = [("a", 1, "2016-01-01 00:00:00 [p.A.f(1)]-[INFO] start"), ("a", 2, "seen [x]-[WARN] later"),
+            ("a", 3, "2016-01-01 00:00:01 [p.A.g(2)]-[INFO] got [y]-[ERROR] here")]
+    got = {r.record_no: (r.level, r.source, r.msg) for r in al.load_records(_lines(spark, rows)).collect()}
+    assert got == {1: ("INFO", "p.A.f(1)", "start\nseen [x]-[WARN] later"),
+                   2: ("INFO", "p.A.g(2)", "got [y]-[ERROR] here")}
+
+
+def test_files_without_headers_are_one_unmatched_record(spark):
+    rows = [("a", i, f"java.io.IOException and a.b.C{i}Error") for i in range(1, 6)]
+    rows += [("b", 1, "2016-01-01 00:00:00 x.Y1Error"), ("b", 2, "x.Y2Error x.Y3Error"), ("b", 3, "none"), ("b", 4, "x.Y4Error")]
+    lines = _lines(spark, rows)
+    assert {r.file: (r.matched, r.unmatched) for r in al.layout_coverage(lines).collect()} == {"a": (0, 1), "b": (1, 0)}
+    found = sorted((r.file, r.record_no, r.ordinal, r.match) for r in al.exception_matches(lines).collect())
+    assert [f[2] for f in found] == [*range(1, 11), 1, 2, 3, 4]
+    assert [f[3] for f in found if f[0] == "b"] == ["x.Y1Error", "x.Y2Error", "x.Y3Error", "x.Y4Error"]
+
+
+def test_a_replaced_table_leaves_no_old_files(spark):
+    import glob
+    for _ in range(2):
+        al.app_log_load(spark, data_dir("sf0.001"), "app_log_twice")
+    place = spark.sql("DESCRIBE FORMATTED app_log_twice").where("col_name = 'Location'").first().data_type
+    files = glob.glob(place.removeprefix("file:") + "/*.parquet")
+    assert sum(spark.read.parquet(f).count() for f in files) == spark.table("app_log_twice").count()
