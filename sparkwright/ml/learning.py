@@ -100,6 +100,14 @@ def kmeans_fit(vecs: DataFrame, k: int, max_iter: int, seed: int, init: str = "r
     return KMeans(k=k, maxIter=max_iter, seed=seed, initMode=init, featuresCol="features").fit(vecs)
 
 
+def within_cluster_cost(vecs: DataFrame, centres: list) -> float:
+    """Sum of squared distances to the nearest of ``centres``.
+
+    Spark's own training cost belongs to the centres before the last step.
+    """
+    return float(nearest_centre(vecs.select("features"), centres).agg(F.sum(F.col("distance") * F.col("distance"))).first()[0] or 0.0)
+
+
 def kmeans_clusters(vecs: DataFrame, k: int = 2, max_iter: int = 10, seed: int = 1,
                     init: str = "random") -> DataFrame:
     """One row per cluster: centre, size and the total within-cluster cost."""
@@ -110,7 +118,7 @@ def kmeans_clusters(vecs: DataFrame, k: int = 2, max_iter: int = 10, seed: int =
         "cluster int, center array<double>")
     sizes = model.transform(vecs).groupBy(F.col("prediction").cast("int").alias("cluster")).agg(
         F.count(F.lit(1)).cast("long").alias("size"))
-    cost = float(model.summary.trainingCost)
+    cost = within_cluster_cost(vecs, model.clusterCenters())
     return (centres.join(sizes, "cluster", "left")
             .select("cluster", "center", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
                     F.lit(cost).alias("cost")))
@@ -118,9 +126,9 @@ def kmeans_clusters(vecs: DataFrame, k: int = 2, max_iter: int = 10, seed: int =
 
 def kmeans_sweep(vecs: DataFrame, ks: Sequence[int] = range(3, 21), max_iter: int = 30,
                  seed: int = 1) -> DataFrame:
-    """Training cost for each k, to choose the number of clusters."""
+    """Within-cluster cost for each k, to choose the number of clusters."""
     data = _materialise(vecs.select("features"))
-    rows = [(int(k), float(kmeans_fit(data, k, max_iter, seed, "k-means||").summary.trainingCost))
+    rows = [(int(k), within_cluster_cost(data, kmeans_fit(data, k, max_iter, seed, "k-means||").clusterCenters()))
             for k in ks]
     return vecs.sparkSession.createDataFrame(rows, "k int, cost double")
 
@@ -145,9 +153,8 @@ def kmeans_segments(vecs: DataFrame, id_col: str = "vec_id", k: int = 8, max_ite
     """
     train = _materialise(vecs.where(F.col(id_col) % 3 != 0).select("features"))
     test = vecs.where(F.col(id_col) % 3 == 0)
-    best = min((kmeans_fit(train, k, max_iter, s, "k-means||") for s in seeds),
-               key=lambda m: m.summary.trainingCost)
-    centres = best.clusterCenters()
+    centres = min((kmeans_fit(train, k, max_iter, s, "k-means||").clusterCenters() for s in seeds),
+                  key=lambda c: within_cluster_cost(train, c))
     assigned = nearest_centre(test, centres).select(id_col, "cluster", "distance")
     spark = vecs.sparkSession
     centre_rows = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centres)],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sparkwright.ml import learning as ml
@@ -25,8 +26,9 @@ def test_kmeans_recovers_two_clusters(spark):
     assert round(got[0].cost, 6) == 0.12
 
 
-def test_kmeans_cost_laws(spark):
-    path = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_kmeans_cost_laws(spark, folder):
+    path = data_dir(folder)
     clusters = md.kmeans_cost(spark, path).collect()
     vecs = md._vectors(spark, path)
     assert sum(r.size for r in clusters) == vecs.count()
@@ -126,9 +128,28 @@ def test_als_beats_mean_on_low_rank_ratings(spark):
     assert [r.score for r in recs] == sorted((r.score for r in recs), reverse=True)
 
 
+def test_baseline_gain_compares_with_the_mean(spark):
+    train = spark.createDataFrame([(2,), (4,)], "rating int")
+    test = spark.createDataFrame([(1,), (5,), (3,)], "rating int")
+    got = ml.baseline_gain(train, test, 0.5).first()
+    base = (8 / 3) ** 0.5
+    assert got.n_total == 3 and abs(got.baseline_rmse - base) < 1e-9
+    assert abs(got.gain_pct - (base - 0.5) / base * 100) < 1e-9
+
+
+def test_recommender_evaluation_covers_the_test_split(spark):
+    path = data_dir("sf0.001")
+    got = md.recommender_evaluation(spark, path).first().asDict()
+    sizes = {r.split: r.n for r in md.rating_split_sizes(spark, path).collect()}
+    assert got["n_total"] == sizes["test"] and got["baseline_rmse"] > 0
+    gain = (got["baseline_rmse"] - got["test_rmse"]) / got["baseline_rmse"] * 100
+    assert abs(got["gain_pct"] - gain) < 1e-6
+
+
 def test_recommendations_exclude_rated_movies(spark):
-    path = data_dir("sf0.01")
+    path = data_dir("sf0.1")
     recs = md.movie_recommendations(spark, path).collect()
+    assert recs
     con = duck(path)
     rated = {r[0] for r in con.execute("SELECT movie_id FROM ratings WHERE user_id = 1").fetchall()}
     candidates = con.execute("SELECT count(*) FROM movies WHERE movie_id NOT IN "
