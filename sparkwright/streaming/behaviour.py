@@ -25,7 +25,13 @@ INT_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 PAGE_TEXT = r"^page[0-9]+$"
 
-PARSED_SCHEMA = "msg_id long, ts timestamp, page string, clicks int, stay double, like int"
+PARSED_SCHEMA = T.StructType([
+    T.StructField("msg_id", T.LongType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("page", T.StringType()), T.StructField("clicks", T.IntegerType()),
+    T.StructField("stay", T.DoubleType()), T.StructField("like", T.IntegerType())])
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("msg_id", T.LongType()), T.StructField("value", T.StringType()),
+    T.StructField("ts", T.TimestampType())])
 
 
 def parse_behaviour(msgs: DataFrame) -> DataFrame:
@@ -55,14 +61,16 @@ def distinct_messages(msgs: DataFrame) -> DataFrame:
     return msgs.dropDuplicates(["msg_id"])
 
 
-def valid_messages(msgs: DataFrame) -> DataFrame:
-    parsed = parse_behaviour(distinct_messages(msgs))
-    return parsed.where("valid").select("msg_id", "ts", "page", "clicks", "stay", "like")
+def typed_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.where("valid").select(*PARSED_SCHEMA.names)
+
+
+def malformed_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.where(~F.col("valid")).select(*QUARANTINE_SCHEMA.names)
 
 
-def quarantined(msgs: DataFrame) -> DataFrame:
-    parsed = parse_behaviour(distinct_messages(msgs))
-    return parsed.where(~F.col("valid")).select("msg_id", "value", "ts")
+def valid_messages(msgs: DataFrame) -> DataFrame:
+    return typed_rows(parse_behaviour(distinct_messages(msgs)))
 
 
 def contribution(clicks: Column, stay: Column, like: Column) -> Column:
@@ -173,25 +181,27 @@ def _stream(spark: SparkSession, data_dir: str, max_files: int | None = None) ->
     return runner.read_table_stream(spark, table_path(data_dir, "behaviour_msgs"), max_files)
 
 
+def _route_messages(spark: SparkSession, data_dir: str, out: str, trigger: str | None) -> None:
+    """Valid messages to ``out/valid`` and malformed ones to ``out/quarantine``, each once."""
+    parsed = parse_behaviour(distinct_messages(_stream(spark, data_dir)))
+    outputs = {f"{out}/valid": typed_rows, f"{out}/quarantine": malformed_rows}
+    runner.run_to_end(runner.run_per_batch(parsed, outputs, f"{out}/ck", trigger, output_mode="append"), trigger)
+
+
 def behaviour_parse(spark: SparkSession, data_dir: str, out: str | None = None,
                     trigger: str | None = None) -> DataFrame:
-    """Typed valid messages (exactly once) and a quarantine of malformed ones."""
+    """Typed valid messages; malformed ones are set aside in ``out/quarantine``."""
     out = out or fresh_path(spark, "behaviour")
-    msgs = _stream(spark, data_dir)
-    runner.run_to_end(runner.run_files(valid_messages(msgs), out + "/valid", out + "/ck-valid", trigger))
-    runner.run_to_end(runner.run_files(quarantined(msgs), out + "/quarantine", out + "/ck-quarantine",
-                                       trigger))
-    return spark.read.schema(PARSED_SCHEMA).parquet(out + "/valid")
+    _route_messages(spark, data_dir, out, trigger)
+    return runner.read_batches(spark, f"{out}/valid", PARSED_SCHEMA).drop("batch_id")
 
 
 def behaviour_quarantine(spark: SparkSession, data_dir: str, out: str | None = None,
                          trigger: str | None = None) -> DataFrame:
     """The malformed messages set aside by ``behaviour_parse`` (one per msg_id)."""
     out = out or fresh_path(spark, "behaviour")
-    msgs = _stream(spark, data_dir)
-    runner.run_to_end(runner.run_files(quarantined(msgs), out + "/quarantine", out + "/ck-quarantine",
-                                       trigger))
-    return spark.read.schema("msg_id long, value string, ts timestamp").parquet(out + "/quarantine")
+    _route_messages(spark, data_dir, out, trigger)
+    return runner.read_batches(spark, f"{out}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
 
 
 SCORE_SCHEMA = T.StructType([T.StructField("page", T.StringType()),
@@ -204,7 +214,7 @@ def page_popularity(spark: SparkSession, data_dir: str, out: str | None = None,
     """Running popularity per page, kept in checkpointed state, plus the initial scores."""
     out = out or fresh_path(spark, "popularity")
     scores = page_scores(valid_messages(_stream(spark, data_dir)))
-    runner.run_to_end(runner.run_changelog(scores, out + "/changes", out + "/ck", trigger))
+    runner.run_to_end(runner.run_changelog(scores, out + "/changes", out + "/ck", ["page"], trigger), trigger)
     state = runner.latest_state(spark, out + "/changes", SCORE_SCHEMA, ["page"])
     return with_initial(state, INITIAL_SCORES if initial is None else initial)
 
@@ -215,8 +225,8 @@ def hot_pages(spark: SparkSession, data_dir: str, out: str | None = None, k: int
     out = out or fresh_path(spark, "hot-pages")
     scores = page_scores(valid_messages(_stream(spark, data_dir)))
     runner.run_to_end(runner.run_per_batch(
-        scores, out + "/tops", out + "/ck", lambda b: top_pages(with_initial(b, INITIAL_SCORES), k),
-        trigger))
+        scores, {out + "/tops": lambda b: top_pages(with_initial(b, INITIAL_SCORES), k)}, out + "/ck",
+        trigger), trigger)
     schema = T.StructType([T.StructField("rank", T.IntegerType())] + SCORE_SCHEMA.fields)
     return runner.last_batch(spark, out + "/tops", schema)
 
@@ -228,7 +238,7 @@ PANE_SCHEMA = T.StructType([T.StructField("batch_start", T.TimestampType()),
 
 def _panes(spark: SparkSession, data_dir: str, out: str, trigger: str | None) -> DataFrame:
     panes = pane_counts(valid_messages(_stream(spark, data_dir)))
-    runner.run_to_end(runner.run_changelog(panes, out + "/panes", out + "/ck", trigger))
+    runner.run_to_end(runner.run_changelog(panes, out + "/panes", out + "/ck", ["batch_start", "page"], trigger), trigger)
     return runner.latest_state(spark, out + "/panes", PANE_SCHEMA, ["batch_start", "page"])
 
 

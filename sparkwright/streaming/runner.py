@@ -56,41 +56,51 @@ def _start(writer, checkpoint: str, trigger: str | None, name: str | None) -> St
     return writer.start()
 
 
-def run_changelog(updates: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
-                  output_mode: str = "update", name: str | None = None) -> StreamingQuery:
+def run_changelog(updates: DataFrame, out: str, checkpoint: str, keys: Sequence[str],
+                  trigger: str | None = None, output_mode: str = "update", name: str | None = None,
+                  snapshot_every: int = 50) -> StreamingQuery:
     """Write each batch's changed rows to ``out/batch_id=<n>`` (idempotent per batch).
 
+    After every ``snapshot_every`` batches the latest row of all ``keys`` is written
+    beside them, so reading the state never goes back further than that.
     ``trigger=None`` processes what is available and stops; otherwise a
     processing-time interval such as ``"5 seconds"``.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            state = latest_state(batch.sparkSession, out, batch.schema, keys, before=batch_id)
+            state.write.mode("overwrite").parquet(f"{out}-snapshots/batch_id={batch_id}")
 
     return _start(updates.writeStream.outputMode(output_mode).foreachBatch(write_batch),
                   checkpoint, trigger, name)
 
 
-def run_per_batch(df: DataFrame, out: str, checkpoint: str, fn: Callable[[DataFrame], DataFrame],
+def run_per_batch(df: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFrame]], checkpoint: str,
                   trigger: str | None = None, output_mode: str = "complete",
                   name: str | None = None) -> StreamingQuery:
-    """Apply ``fn`` to every batch result and write it to ``out/batch_id=<n>``."""
+    """Write one or more results of every batch, each to ``<path>/batch_id=<n>`` of its own path."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fn(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.persist()
+        for path, fn in outputs.items():
+            fn(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.unpersist()
 
     return _start(df.writeStream.outputMode(output_mode).foreachBatch(write_batch),
                   checkpoint, trigger, name)
 
 
-def run_files(df: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
-              name: str | None = None) -> StreamingQuery:
-    """Append rows to a Parquet file sink (exactly once through the sink's log)."""
-    return _start(df.writeStream.outputMode("append").format("parquet").option("path", out),
-                  checkpoint, trigger, name)
-
+def run_to_end(query: StreamingQuery, trigger: str | None = None) -> None:
+    """Wait until the input at hand is processed; raise the query's error if it failed.
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to finish; raise its error if it failed."""
-    query.awaitTermination()
+    A query on an interval ``trigger`` would go on for ever, so it is stopped then;
+    its next run resumes from the checkpoint.
+    """
+    if trigger is None:
+        query.awaitTermination()
+    else:
+        query.processAllAvailable()
+        query.stop()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
@@ -104,9 +114,20 @@ def read_batches(spark: SparkSession, out: str, schema) -> DataFrame:
         return spark.createDataFrame([], with_batch)
 
 
-def latest_state(spark: SparkSession, out: str, schema, keys: Sequence[str]) -> DataFrame:
-    """The last written value of every key in a changelog sink."""
+def latest_state(spark: SparkSession, out: str, schema, keys: Sequence[str],
+                 before: int | None = None) -> DataFrame:
+    """The last written value of every key in a changelog sink.
+
+    Read from the newest snapshot and the batches after it. With ``before``, only
+    snapshots of earlier batches count, as when that batch's own is written.
+    """
+    snapshots = read_batches(spark, f"{out}-snapshots", schema)
+    if before is not None:
+        snapshots = snapshots.where(F.col("batch_id") < before)
+    last = snapshots.agg(F.max("batch_id")).first()[0]
     rows = read_batches(spark, out, schema)
+    if last is not None:
+        rows = rows.where(F.col("batch_id") > last).unionByName(snapshots.where(F.col("batch_id") == last))
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

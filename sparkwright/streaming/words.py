@@ -55,7 +55,7 @@ def running_word_count(spark: SparkSession, data_dir: str, out: str | None = Non
     """Running word totals of the documents read as a stream, resumable from the checkpoint."""
     out = out or fresh_path(spark, "word-totals")
     runner.run_to_end(runner.run_changelog(running_counts(_stream(spark, data_dir)),
-                                           out + "/changes", out + "/ck", trigger))
+                                           out + "/changes", out + "/ck", ["word"], trigger), trigger)
     return runner.latest_state(spark, out + "/changes", COUNT_SCHEMA, ["word"])
 
 
@@ -64,9 +64,9 @@ def batch_word_counts(spark: SparkSession, data_dir: str, out: str | None = None
     """Word counts of each micro-batch alone (no carry-over), with ``batch_id``."""
     out = out or fresh_path(spark, "batch-words")
     stream = runner.read_table_stream(spark, table_path(data_dir, "documents"), max_files)
-    runner.run_to_end(runner.run_per_batch(stream, out + "/batches", out + "/ck",
-                                           lambda b: batch_word_count(b, "text"), trigger,
-                                           output_mode="append"))
+    runner.run_to_end(runner.run_per_batch(stream, {out + "/batches": lambda b: batch_word_count(b, "text")},
+                                           out + "/ck", trigger,
+                                           output_mode="append"), trigger)
     return runner.read_batches(spark, out + "/batches", COUNT_SCHEMA)
 
 
@@ -78,7 +78,7 @@ def watchlist_hits(spark: SparkSession, data_dir: str, out: str | None = None,
     """Running counts of the listed words, plus a null-word row with the total of hits."""
     out = out or fresh_path(spark, "watchlist")
     runner.run_to_end(runner.run_changelog(watchlist_counts(_stream(spark, data_dir), watch),
-                                           out + "/changes", out + "/ck", trigger))
+                                           out + "/changes", out + "/ck", ["word"], trigger), trigger)
     return with_total(runner.latest_state(spark, out + "/changes", COUNT_SCHEMA, ["word"]))
 
 

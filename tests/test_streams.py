@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.plans import text as tx
 from sparkwright.streaming import behaviour as bh
+from sparkwright.streaming import runner
 from sparkwright.streaming import words as wd
 from tests.conftest import assert_same_rows, assert_same_rows_in_duckdb, data_dir, duck
 
@@ -116,3 +117,29 @@ def test_batch_word_counts_do_not_carry_over(spark, tmp_path):
     totals = got.groupBy("word").agg(F.sum("n").alias("n"))
     assert_same_rows(totals.select("word", F.col("n").cast("long").alias("n")),
                      duck(data_dir("sf0.01")).execute(wd.RUNNING_WORD_COUNT_SQL).df())
+
+
+def test_interval_runs_return_and_resume(spark, tmp_path):
+    folder, table, staged = _split_table(spark, tmp_path, [F.col("msg_id") % 2 == 0, F.col("msg_id") % 2 == 1])
+    out = str(tmp_path / "interval")
+    os.link(staged[0], table / "part-0.parquet")
+    bh.page_popularity(spark, folder, out, trigger="1 second").count()
+    os.link(staged[1], table / "part-1.parquet")
+    got = bh.page_popularity(spark, folder, out, trigger="1 second")
+    path = data_dir("sf0.01")
+    assert_same_rows(got, duck(path).execute(bh.PAGE_POPULARITY_SQL).df())
+
+
+def test_state_is_read_from_the_last_snapshot(spark, tmp_path):
+    out = str(tmp_path / "changes")
+    table = tmp_path / "numbers"
+    for i in range(5):
+        spark.createDataFrame([(f"k{i % 3}", 1), ("all", 1)], "word string, n long").coalesce(1).write.mode("append").parquet(str(table))
+        counts = runner.read_table_stream(spark, str(table)).groupBy("word").agg(F.sum("n").alias("n"))
+        runner.run_to_end(runner.run_changelog(counts, out, str(tmp_path / "ck"), ["word"], snapshot_every=2))
+    assert sorted(os.listdir(f"{out}-snapshots")) == ["batch_id=1", "batch_id=3"]
+    schema = spark.read.parquet(f"{out}/batch_id=0").schema
+    # Batches before the snapshot are no longer read, so a change to them goes unseen.
+    spark.createDataFrame([("k2", 99)], schema).write.mode("overwrite").parquet(f"{out}/batch_id=2")
+    state = runner.latest_state(spark, out, schema, ["word"])
+    assert {r.word: r.n for r in state.collect()} == {"k0": 2, "k1": 2, "k2": 1, "all": 5}
