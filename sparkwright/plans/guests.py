@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions import guest as g
 from sparkwright.functions.text import field, field_count, has_field, split_fields
+from sparkwright.functions.time import parse_wall_clock
 from sparkwright.operators.relational import count_by, lookup, one_row, top_k
-from sparkwright.session import fresh_name, fresh_path
+from sparkwright.session import fresh_name, fresh_path, materialize
 from sparkwright.sources import jdbc as jdbc_io
+from sparkwright.sources.files import append_rows, create_text_table
 from sparkwright.sources.tables import load
 
 # Field positions in a register line.
@@ -234,7 +236,8 @@ def archive_by_province(lines: DataFrame, table: str, location: str | None = Non
         field("f", NAME).alias("name"), field("f", ID).alias("id"),
         field("f", ADDRESS).alias("address"), field("f", CHECKIN).alias("checkin"),
         F.substring(field("f", ID), 1, 2).alias("province"))
-    rows.write.insertInto(table)
+    # One province's rows meet before the write, in as many tasks as their size asks for.
+    rows.hint("rebalance", "province").write.insertInto(table)
     return read_archive(spark, table)
 
 
@@ -251,20 +254,12 @@ def load_qualified(lines: DataFrame, table: str, location: str | None = None,
                    sep: str = "\u0001") -> DataFrame:
     """Append qualified lines to a delimited-text catalog table, creating it if absent.
 
-    Every run appends. Nulls are stored as ``\\N`` so that empty text and
-    missing fields stay distinct when read back.
+    Every run appends, and fields are read back exactly as they stand in the lines.
     """
-    spark = lines.sparkSession
-    loc = f" LOCATION '{location}'" if location else ""
-    cols = ", ".join(f"{c} STRING" for c in LOAD_COLUMNS)
-    sep_sql = "\\u%04x" % ord(sep) if len(sep) == 1 else sep
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING csv "
-              f"OPTIONS (sep '{sep_sql}', nullValue '\\\\N'){loc}")
+    create_text_table(lines.sparkSession, table, ", ".join(f"{c} STRING" for c in LOAD_COLUMNS), sep, location)
     routed = with_fields(lines).where(g.id_status(F.col("f")) == "qualified")
-    routed.select(*[field("f", pos).alias(name) for name, pos in
-                    zip(LOAD_COLUMNS, [NAME, ID, GENDER, BIRTHDAY, ADDRESS, CHECKIN])]
-                  ).write.insertInto(table)
-    return spark.table(table)
+    positions = [NAME, ID, GENDER, BIRTHDAY, ADDRESS, CHECKIN]
+    return append_rows(routed.select(*[field("f", pos).alias(name) for name, pos in zip(LOAD_COLUMNS, positions)]), table)
 
 
 def overwrite_rejects(source: str, target: str) -> DataFrame:
@@ -281,6 +276,29 @@ def overwrite_rejects(source: str, target: str) -> DataFrame:
                    spark.table(target).agg(F.count(F.lit(1)).cast("long").alias("n_target")))
 
 
+def merge_guests(lines: DataFrame) -> DataFrame:
+    """One row per guest: birth month, stays, and first and last check-in.
+
+    Guests are told apart by the upper-case ID number of qualified rows, and a
+    repeated line is one stay. Name and address come from the latest stay; those
+    without a time rank last, and equal ones by their line.
+    """
+    rows = guest_rows(lines, FULL_RECORD).where(g.id_status(F.col("f")) == "qualified")
+    stays = rows.select(F.upper(field("f", ID)).alias("id"), "line", field("f", NAME).alias("name"),
+                        field("f", ADDRESS).alias("address"),
+                        parse_wall_clock(field("f", CHECKIN), g.CHECKIN_FORMAT).alias("time")).distinct()
+    latest = F.struct(F.coalesce(-F.unix_micros(F.col("time").cast("timestamp")), F.lit((1 << 63) - 1)).alias("rank"),
+                      "line", "name", "address")
+    never = F.lit("1990-01-01 00:00:00").cast("timestamp_ntz")
+    merged = stays.groupBy("id").agg(
+        F.min(latest).alias("last"), F.count(F.lit(1)).alias("stays"),
+        F.countDistinct(F.to_date("time")).alias("checkin_days"),
+        F.min("time").alias("first_checkin"), F.max("time").alias("last_checkin"))
+    return merged.select(
+        "id", "last.name", "last.address", F.substring("id", 7, 6).alias("birth_month"), "stays", "checkin_days",
+        F.coalesce("first_checkin", never).alias("first_checkin"), F.coalesce("last_checkin", never).alias("last_checkin"))
+
+
 # ----------------------------------------------------------------------------
 # Jobs over a data folder
 # ----------------------------------------------------------------------------
@@ -371,13 +389,16 @@ def guest_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_field_names(_lines(spark, data_dir), names)
 
 
-def guest_enrichment(spark: SparkSession, data_dir: str, url: str | None = None,
+def guest_enrichment(spark: SparkSession, data_dir: str, url: str,
                      table: str | None = None) -> DataFrame:
-    """Typed, enriched guest records appended to a database table and read back."""
-    url = url or jdbc_io.embedded_url()
-    table = table or fresh_name("guests")
-    jdbc_io.write_jdbc(enrich(_lines(spark, data_dir)), url, table, mode="append")
-    return jdbc_io.read_jdbc(spark, url, table)
+    """Typed, enriched guest records, stored once and appended to a database table."""
+    records = materialize(enrich(_lines(spark, data_dir)), "guests")
+    jdbc_io.write_jdbc(records, url, table or fresh_name("guests"), mode="append")
+    return records
+
+
+def guest_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge_guests(_lines(spark, data_dir))
 
 
 def guest_id_usability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -600,3 +621,19 @@ SELECT f[1] AS name, f[5] AS id, f[6] AS gender, f[7] AS birthday, f[8] AS addre
        f[23] AS email, f[32] AS checkin
 FROM raw
 """
+
+GUEST_MASTER_SQL = r"""
+WITH s AS (SELECT DISTINCT line, rtrim(line, ',') AS l FROM guest_lines),
+f AS (SELECT line, string_split(l, ',') AS f FROM s),
+q AS (SELECT upper(f[5]) AS id, line, f[1] AS name, f[8] AS address,
+             CASE WHEN regexp_full_match(f[32], '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}')
+                  THEN try_strptime(f[32], '%Y-%m-%d %H:%M:%S') END AS time
+      FROM f WHERE len(f) >= 32 AND NOT list_contains(f, 'Name') AND regexp_full_match(f[5], '\d{17}[0-9Xx]')
+        AND substr(f[5], 1, 2) IN ({provinces})),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY time DESC NULLS LAST, line) AS rn FROM q)
+SELECT id, max(name) FILTER (WHERE rn = 1) AS name, max(address) FILTER (WHERE rn = 1) AS address,
+       substr(id, 7, 6) AS birth_month, count(*) AS stays, count(DISTINCT CAST(time AS DATE)) AS checkin_days,
+       coalesce(min(time), TIMESTAMP '1990-01-01 00:00:00') AS first_checkin,
+       coalesce(max(time), TIMESTAMP '1990-01-01 00:00:00') AS last_checkin
+FROM r GROUP BY id
+""".replace("{provinces}", ", ".join(f"'{p}'" for p in g.PROVINCE_CODES))

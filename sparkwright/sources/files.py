@@ -154,20 +154,34 @@ def delimited_to_parquet(spark: SparkSession, src: str, schema: T.StructType | s
     return spark.read.parquet(dst)
 
 
+def create_text_table(spark: SparkSession, name: str, schema: str, sep: str = "\u0001",
+                      location: str | None = None) -> None:
+    """Create a catalog table kept as delimited text, unless it exists.
+
+    Text comes back as it went in: outer spaces, quotes and backslashes stay, and
+    an empty text is told from a null. A null is stored as U+FFFF, which Unicode
+    reserves as no character, so that no text can be taken for it.
+    """
+    loc = f" LOCATION '{location}'" if location else ""
+    sep_sql = "\\u%04x" % ord(sep) if len(sep) == 1 else sep
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING csv OPTIONS (sep '{sep_sql}', escape '\"', nullValue '\\uFFFF', "
+              f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false'){loc}")
+
+
+def append_rows(df: DataFrame, name: str) -> DataFrame:
+    """Append a result to an existing table (columns by position) and return the table."""
+    df.write.insertInto(name)
+    return df.sparkSession.table(name)
+
+
 def load_text_table(spark: SparkSession, name: str, schema: str, path: str, sep: str = "\u0001",
                     location: str | None = None) -> DataFrame:
-    """``CREATE TABLE IF NOT EXISTS`` a delimited-text table and append a file to it.
+    """Append a delimited file to a delimited-text table, creating it if absent.
 
     Every call appends, as repeated loads of the same file do.
     """
-    loc = f" LOCATION '{location}'" if location else ""
-    sep_sql = "\\u%04x" % ord(sep) if len(sep) == 1 else sep
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING csv "
-              f"OPTIONS (sep '{sep_sql}', nullValue '\\\\N'){loc}")
-    target = spark.table(name)
-    rows = read_delimited(spark, path, sep, target.schema)
-    rows.write.insertInto(name)
-    return spark.table(name)
+    create_text_table(spark, name, schema, sep, location)
+    return append_rows(read_delimited(spark, path, sep, spark.table(name).schema), name)
 
 
 def insert_overwrite(name: str, df: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ import duckdb
 import pandas as pd
 import pytest
 
-from sparkwright.session import build_session
+from sparkwright.session import build_session, fresh_name
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 TABLES = ["districts", "guest_lines", "device_log", "device_registry", "app_log", "access_log",
           "behaviour_msgs", "movies", "viewers", "ratings", "members", "purchases",
           "customer", "supplier", "part", "orders", "lineitem", "events", "documents",
-          "embeddings", "nation", "region"]
+          "embeddings", "nation", "region", "audit_log", "kv_lines"]
 
 
 def data_dir(name: str) -> str:
@@ -28,7 +28,8 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "6g"})
+                            extra={"spark.driver.memory": "6g",
+                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
@@ -36,6 +37,11 @@ def spark():
     session.stop()
 
 
+def embedded_database() -> str:
+    """URL of a new in-memory database, visible to the session's own JVM."""
+    return f"jdbc:derby:memory:{fresh_name('db')};create=true"
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with every test table registered as a view."""
     con = duckdb.connect()

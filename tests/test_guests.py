@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions import guest as g
 from sparkwright.plans import guests as gp
-from tests.conftest import assert_same_rows, data_dir, duck
+from tests.conftest import assert_same_rows, data_dir, duck, embedded_database
+
+
+def enrichment(spark, path):
+    return gp.guest_enrichment(spark, path, embedded_database())
+
 
 CASES = [
     (gp.guest_top_regions, gp.GUEST_TOP_REGIONS_SQL, True),
@@ -29,7 +34,7 @@ CASES = [
     (gp.guest_routing_counts, gp.GUEST_ROUTING_COUNTS_SQL, False),
     (gp.guest_short_records, gp.GUEST_SHORT_RECORDS_SQL, False),
     (gp.guest_fields, gp.GUEST_FIELDS_SQL, False),
-    (gp.guest_enrichment, gp.GUEST_ENRICHMENT_SQL, False),
+    (enrichment, gp.GUEST_ENRICHMENT_SQL, False),
     (gp.guest_archive_by_province, gp.GUEST_ARCHIVE_SQL, False),
     (gp.guest_table_load, gp.GUEST_TABLE_LOAD_SQL, False),
     (gp.guest_table_overwrite, gp.GUEST_TABLE_OVERWRITE_SQL, False),

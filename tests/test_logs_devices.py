@@ -89,3 +89,11 @@ def test_session_detail_sums_to_summary_on_odd_rows(spark):
     for r in dv.device_session_detail(spark, path).collect():
         detail[r.imei] = detail.get(r.imei, 0) + r.online_s
     assert summary == detail
+
+
+def test_a_stuck_clock_counts_each_event_once(spark):
+    rows = [("d", "2016-01-01 00:00:00")] * 500 + [("d", "2016-01-01 00:01:00")] * 2 + [("d", "2016-01-01 02:00:00")]
+    events = spark.createDataFrame(rows, "imei string, t string").selectExpr("imei", "to_timestamp_ntz(t) AS ts")
+    detail = [r.online_s for r in dv.session_detail(events).collect()]
+    assert len(detail) == 503 and sorted(detail)[-2:] == [0, 60]
+    assert [(r.logins, r.online_s) for r in dv.session_summary(events).collect()] == [(2, 60)]

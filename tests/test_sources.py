@@ -9,6 +9,7 @@ from sparkwright.operators import relational as rel
 from sparkwright.operators import rows as ro
 from sparkwright.sources import files as fs
 from sparkwright.sources import jdbc as jd
+from tests.conftest import embedded_database
 
 
 def _write(path, text):
@@ -68,6 +69,10 @@ def test_catalog_tables(spark, tmp_path):
     fs.load_text_table(spark, "kv_text", "key INT, value STRING", src, location=str(tmp_path / "kvt"))
     again = fs.load_text_table(spark, "kv_text", "key INT, value STRING", src, location=str(tmp_path / "kvt"))
     assert again.count() == 4
+    odd = [(1, " a "), (2, "\\N"), (3, 'say "hi" \\"'), (4, ""), (5, None), (None, None), (7, "\\"), (8, "it's, ok"), (9, '"')]
+    fs.create_text_table(spark, "kv_odd", "key INT, value STRING", location=str(tmp_path / "odd"))
+    kept = fs.append_rows(spark.createDataFrame(odd, "key int, value string"), "kv_odd")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(odd, key=str)
     fs.insert_overwrite("kv_text", df)
     assert sorted(tuple(r) for r in fs.insert_overwrite("kv_text", df).collect()) == [(1, "x"), (2, "y")]
     df.write.json(str(tmp_path / "school"))
@@ -86,7 +91,7 @@ def test_libsvm_and_vectors(spark, tmp_path):
 
 
 def test_jdbc_round_trip_and_ranges(spark):
-    url = jd.embedded_url()
+    url = embedded_database()
     df = spark.createDataFrame([(i, f"t{i}") for i in range(0, 15)], "movie_id long, title string")
     jd.write_jdbc(df, url, "movies", mode="overwrite")
     ranged = jd.read_jdbc_ranged(spark, url, "movies", "movie_id", lo=1, hi=10, n=3)
@@ -94,6 +99,9 @@ def test_jdbc_round_trip_and_ranges(spark):
     assert sorted(r.movie_id for r in ranged.collect()) == list(range(1, 11))
     parts = jd.read_jdbc(spark, url, "movies", predicates=['"movie_id" < 5', '"movie_id" >= 5'])
     assert parts.count() == 15
+    jd.write_jdbc(df.selectExpr("nullif(title, 't3') AS title"), url, "titles", mode="overwrite")
+    whole = jd.read_jdbc(spark, url, "titles", jd.key_ranges('CAST("title" AS VARCHAR(9))', ["t12", "t5"]))
+    assert whole.rdd.getNumPartitions() == 3 and whole.count() == 15
 
 
 def test_aggregate_columns_golden(spark):
