@@ -17,18 +17,6 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when its scan yields fewer splits.
-
-    Parsing raw text is CPU-bound; a small or unsplittable input file would
-    otherwise be parsed by one or two tasks. Inputs that already have at
-    least as many splits as cores (any large table) are returned unchanged,
-    so no extra shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``dim`` marked for broadcast if it has at most ``max_rows`` rows.
 

@@ -29,6 +29,22 @@ def with_titles(df: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup(df, movies.select("movie_id", "title"), "movie_id", "left")
 
 
+def genre_audience(ratings: DataFrame, movies: DataFrame, viewers: DataFrame) -> DataFrame:
+    """Ratings, raters, films and mean rating per genre, gender and age band.
+
+    A rating counts in full for every genre of its film. Ratings are summed up per
+    user and film first, so repeats don't take part in the joins.
+    """
+    genres = F.explode(F.array_distinct(F.filter(F.split("genres", r"\|", -1), lambda g: g != "")))
+    films = movies.select("movie_id", genres.alias("genre"))
+    pairs = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
+    group = ["genre", "gender", "age"]
+    return (lookup(lookup(pairs, viewers.select("user_id", "gender", "age"), "user_id", "inner"), films, "movie_id", "inner")
+            .groupBy(*group).agg(
+                F.sum("n").alias("n_ratings"), F.count_distinct("user_id").alias("n_raters"),
+                F.count_distinct("movie_id").alias("n_movies"), (F.sum("stars") / F.sum("n")).alias("mean_rating")))
+
+
 def top_rated(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` movies with the highest mean rating (no minimum vote count)."""
     per_movie = ratings.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"),
@@ -98,6 +114,10 @@ def _t(spark, data_dir, name):
     return load(spark, data_dir, name)
 
 
+def genre_audience_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genre_audience(*[load(spark, data_dir, t) for t in ("ratings", "movies", "viewers")])
+
+
 def rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_summary(_t(spark, data_dir, "ratings"))
 
@@ -176,3 +196,11 @@ RATED_MOVIE_TITLES_SQL = """
 SELECT r.user_id, r.movie_id, r.rating, r.ts, m.title, m.genres
 FROM ratings r JOIN movies m USING (movie_id)
 """
+
+GENRE_AUDIENCE_SQL = """
+WITH g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+SELECT genre, gender, age, count(*) AS n_ratings, count(DISTINCT r.user_id) AS n_raters,
+       count(DISTINCT r.movie_id) AS n_movies, avg(rating) AS mean_rating
+FROM ratings r JOIN g USING (movie_id) JOIN viewers v ON r.user_id = v.user_id
+WHERE genre <> '' GROUP BY genre, gender, age
+"""

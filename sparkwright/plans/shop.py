@@ -8,12 +8,15 @@ join a distinct member list, so a repeated member row never multiplies orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.time import parse_date, with_calendar
+from sparkwright.ml.learning import read_vectors
 from sparkwright.operators.relational import count_by, lookup, top_k
-from sparkwright.session import fresh_name, fresh_path
+from sparkwright.session import fresh_name, fresh_path, materialize
+from sparkwright.sources.files import read_libsvm, read_lines
 from sparkwright.sources.tables import load
 
 PURCHASE_COLUMNS = ["order_id", "order_date", "product_id", "price", "user_id"]
@@ -126,6 +129,42 @@ def order_calendar(purchases: DataFrame) -> DataFrame:
                                              "month_start", "month_end")
 
 
+def buyer_retention(purchases: DataFrame) -> DataFrame:
+    """Per month of first order, how many buyers ordered in that and each later month.
+
+    Orders are reduced to distinct buyer-months before buyers are looked at, so an
+    account with very many orders weighs no more than its months.
+    """
+    valid, _ = split_valid_dates(purchases)
+    months = valid.select("user_id", F.trunc("order_date", "month").alias("month")).distinct()
+    cohorts = months.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    since = F.months_between("month", "cohort").cast("int")
+    counts = cohorts.groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("buyers"))
+    first = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("buyers") / first)
+
+
+def spend_vectors(purchases: DataFrame, members: DataFrame, products: int = 10) -> DataFrame:
+    """Per member with orders: ``label`` (age) and ``features``, the money spent on each product.
+
+    Copies of an order or a member count once.
+    """
+    orders = (purchases.select("order_id", "user_id", "product_id", "price").dropDuplicates(["order_id"])
+                       .where(F.col("product_id").between(1, products)))
+    spent = [F.sum(F.when(F.col("product_id") == p, F.col("price")).otherwise(0)).cast("double") for p in range(1, products + 1)]
+    buyers = orders.groupBy("user_id").agg(F.array(*spent).alias("features"))
+    return (buyers.join(members.select("user_id", F.col("age").cast("double").alias("label")).dropDuplicates(["user_id"]), "user_id")
+                  .select("label", "features"))
+
+
+def write_vectors(vectors: DataFrame, text_path: str, libsvm_path: str) -> None:
+    """Store ``features`` as comma-separated numbers under a header, and with ``label`` as LIBSVM text."""
+    size = F.size("features")
+    n = vectors.agg(F.max(size)).first()[0] or 0
+    vectors.select(*[F.col("features")[i].alias(f"product_{i + 1}") for i in range(n)]).write.option("header", True).csv(text_path)
+    vectors.select("label", array_to_vector("features").alias("features")).write.format("libsvm").save(libsvm_path)
+
+
 def members_json_roundtrip(members: DataFrame, folder: str, table: str) -> DataFrame:
     """Write members as JSON lines, register an external table over them, read it back."""
     spark = members.sparkSession
@@ -196,6 +235,26 @@ def purchase_load(spark: SparkSession, data_dir: str, out: str | None = None,
                           quarantine or out + "-quarantine")
 
 
+def buyer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyer_retention(_t(spark, data_dir, "purchases"))
+
+
+def member_spend_vectors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Members' spending as training vectors, written below ``out`` and read back from LIBSVM.
+
+    The job fails if the vectors stored as plain numbers differ from those.
+    """
+    out = out or fresh_path(spark, "spend-vectors")
+    vectors = materialize(spend_vectors(_t(spark, data_dir, "purchases"), _t(spark, data_dir, "members")), "spend")
+    write_vectors(vectors, f"{out}/text", f"{out}/libsvm")
+    stored = read_libsvm(spark, f"{out}/libsvm", 10).select("label", vector_to_array("features").alias("features"))
+    text = read_vectors(read_lines(spark, f"{out}/text"), ",", header_marker="product_1")
+    checksum = lambda df: df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("features").cast("decimal(38,0)"))).first()
+    if checksum(stored) != checksum(text.select(vector_to_array("features").alias("features"))):
+        raise RuntimeError(f"the vectors below {out} differ between text and LIBSVM")
+    return stored
+
+
 def order_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_calendar(_t(spark, data_dir, "purchases"))
 
@@ -290,3 +349,19 @@ SELECT user_id, gender, CAST(age AS BIGINT) AS age, register_date, role, region,
        CAST(height_cm AS BIGINT) AS height_cm
 FROM members
 """
+
+BUYER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', try_strptime(order_date, '%Y-%m-%d'))::DATE AS month
+           FROM purchases WHERE try_strptime(order_date, '%Y-%m-%d') IS NOT NULL),
+c AS (SELECT month, min(month) OVER (PARTITION BY user_id) AS cohort FROM m),
+n AS (SELECT cohort, CAST(date_diff('month', cohort, month) AS INT) AS months_since, count(*) AS buyers FROM c GROUP BY 1, 2)
+SELECT cohort, months_since, buyers, buyers / max(buyers) FILTER (WHERE months_since = 0) OVER (PARTITION BY cohort) AS share
+FROM n
+"""
+
+MEMBER_SPEND_VECTORS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, user_id, product_id, price FROM purchases WHERE product_id BETWEEN 1 AND 10),
+m AS (SELECT DISTINCT user_id, age FROM members)
+SELECT CAST(age AS DOUBLE) AS label, [{sums}] AS features
+FROM o JOIN m USING (user_id) GROUP BY user_id, age
+""".replace("{sums}", ", ".join(f"CAST(coalesce(sum(price) FILTER (WHERE product_id = {p}), 0) AS DOUBLE)" for p in range(1, 11)))
