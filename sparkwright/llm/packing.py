@@ -32,16 +32,17 @@ class CachedTokenizer:
 
     White space separates tokens for this vocabulary, so a text's ids are those
     of its parts between spaces, and a part seen before needs no second look. It
-    also ignores case, so parts are remembered in lower case. ``max_words`` bounds
-    the memory used, some 200 bytes a word.
+    also ignores case, so parts are remembered in lower case. Between one and two
+    times ``max_words`` are kept, some 200 bytes each.
     """
 
-    def __init__(self, path: str, max_words: int = 1_200_000):
+    def __init__(self, path: str, max_words: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes, step: int = 1 << 16) -> bytes:
         # Only the names of special tokens, such as <|endoftext|>, depend on case.
@@ -51,10 +52,12 @@ class CachedTokenizer:
     def _encode(self, parts: list[bytes]) -> bytes:
         if new := [p for p in set(parts) if p not in self.known]:
             if len(self.known) + len(new) > self.max_words:
-                self.known.clear()
-                new = list(set(parts))
-            coded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-            self.known.update((p, np.array(c.ids, "<u4").tobytes()) for p, c in zip(new, coded))
+                # Words that don't come up again until the next time are forgotten then.
+                self.older, self.known, new = self.known, {}, list(set(parts))
+            unseen = [p for p in new if p not in self.older]
+            coded = self.tokenizer.encode_batch_fast([p.decode() for p in unseen], add_special_tokens=False)
+            self.known.update((p, self.older[p]) for p in new if p in self.older)
+            self.known.update((p, np.array(c.ids, "<u4").tobytes()) for p, c in zip(unseen, coded))
         return b"".join([self.known[p] for p in parts])
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sparkwright.llm.packing import TOKENIZER, binary_pieces, cut_documents, packed_pieces
+from sparkwright.llm.packing import TOKENIZER, CachedTokenizer, binary_pieces, cut_documents, packed_pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 SCHEMA = "doc_id long, text string, length string, sequence_id int"
@@ -54,6 +54,12 @@ def test_empty_table_and_wrong_context(spark):
         cut_documents(none, PATH, context=1000)
 
 
+def test_forgotten_words_are_coded_again():
+    small, whole = CachedTokenizer(PATH, max_words=3), Tokenizer.from_file(PATH)
+    for text in ("a b c", "b c d e", "a b", "f g h i j", "a a b F"):
+        assert np.frombuffer(small.encode(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_lengths_are_the_binary_digits():
     assert binary_pieces(2 * 8 + 5, 8) == [8, 8, 4, 1] and binary_pieces(8, 8) == [8]
     for n in range(1, 300):
