@@ -10,10 +10,11 @@ form a bucket, from which batches are drawn.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import cache
+from struct import pack
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,25 +25,33 @@ from sparkwright.sources.tables import load
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+_MARKS = string.punctuation.encode()
 PIECES = "doc_id long, start long, length int, doc_tokens long, ids binary"
 
 
+def _word_and_marks(part: bytes) -> tuple[bytes, bytes]:
+    """``part`` cut before the ASCII marks at its end, where an ASCII letter or digit stands before them."""
+    word = part.rstrip(_MARKS)
+    if word[-1:].isalnum() and b"<|" not in part:
+        return word, part[len(word):]
+    return part, b""
+
+
 class CachedTokenizer:
     """Token ids of texts as little-endian 32-bit integers, remembering frequent words.
 
     White space separates tokens for this vocabulary, so a text's ids are those
     of its parts between spaces, and a part seen before needs no second look. It
-    also ignores case, so parts are remembered in lower case. Between one and two
-    times ``max_words`` are kept, some 200 bytes each.
+    also ignores case, so parts are remembered in lower case. ``max_words`` bounds
+    the memory used, some 200 bytes a word.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 1_200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes, step: int = 1 << 16) -> bytes:
         # Only the names of special tokens, such as <|endoftext|>, depend on case.
@@ -52,12 +61,15 @@ class CachedTokenizer:
     def _encode(self, parts: list[bytes]) -> bytes:
         if new := [p for p in set(parts) if p not in self.known]:
             if len(self.known) + len(new) > self.max_words:
-                # Words that don't come up again until the next time are forgotten then.
-                self.older, self.known, new = self.known, {}, list(set(parts))
-            unseen = [p for p in new if p not in self.older]
-            coded = self.tokenizer.encode_batch_fast([p.decode() for p in unseen], add_special_tokens=False)
-            self.known.update((p, self.older[p]) for p in new if p in self.older)
-            self.known.update((p, np.array(c.ids, "<u4").tobytes()) for p, c in zip(unseen, coded))
+                self.known.clear()
+                new = list(set(parts))
+            # A word and the marks after it are coded apart, so both are met more often.
+            pairs = [(p, *_word_and_marks(p)) for p in new]
+            unseen = list({x for _, *pair in pairs for x in pair if x not in self.known})
+            coded = self.tokenizer.encode_batch_fast([x.decode() for x in unseen], add_special_tokens=False)
+            for x, ids in zip(unseen, (c.ids for c in coded)):
+                self.known[x] = pack(f"<{len(ids)}I", *ids)
+            self.known.update((p, self.known[word] + self.known[marks]) for p, word, marks in pairs if marks)
         return b"".join([self.known[p] for p in parts])
 
 

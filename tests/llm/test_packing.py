@@ -56,7 +56,8 @@ def test_empty_table_and_wrong_context(spark):
 
 def test_forgotten_words_are_coded_again():
     small, whole = CachedTokenizer(PATH, max_words=3), Tokenizer.from_file(PATH)
-    for text in ("a b c", "b c d e", "a b", "f g h i j", "a a b F"):
+    for text in ("a b c", "b c d e", "a b", "f g h i j", "a a b F",
+                 "a. b, a's. d's' $$$ e!!! (f) é. é… …. 1.5. x|> a<|endoftext|> <|endoftext|>. s' don't. 'll. a_ _."):
         assert np.frombuffer(small.encode(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
