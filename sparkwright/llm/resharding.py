@@ -117,8 +117,8 @@ def plan_moves(blocks: list[Block], shards: int) -> dict[Block, int]:
     for file in files:
         k, edge = stay.get(file, (None, None))
         keep = net.flow(edge) if edge is not None else 0
-        # Large blocks stay first; small ones then fill up what is left to the byte, or nearly.
-        for block in sorted(held[file], key=lambda b: (-b.size, b.number)):
+        # Blocks stay in the order of their rows; small ones behind them fill up what is left.
+        for block in sorted(held[file], key=lambda b: b.number):
             if block.size <= keep:
                 plan[block], keep, room[k] = k, keep - block.size, room[k] - block.size
             else:
