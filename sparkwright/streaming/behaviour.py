@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkwright.operators.ordered import next_in_order, running_count
 from sparkwright.session import fresh_path
 from sparkwright.sources.tables import table_path
 from sparkwright.streaming import runner
@@ -110,37 +111,28 @@ def pane_counts(valid: DataFrame, pane_seconds: int = 2) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n"))
 
 
-def windows_from_panes(panes: DataFrame, size_seconds: int = 600, slide_seconds: int = 2,
-                       group_seconds: int = 86400) -> DataFrame:
+def windows_from_panes(panes: DataFrame, size_seconds: int = 600, slide_seconds: int = 2) -> DataFrame:
     """Sliding-window counts from pane counts (panes must be ``slide_seconds`` long).
 
-    Each pane feeds the ``size/slide`` windows that contain it. Panes are first
-    sent to the (page, day) groups whose windows they feed (at most two per
-    pane, since a window is shorter than a day), so only pane rows are
-    shuffled; windows are then expanded and summed inside each group without a
-    second shuffle. A busy page is still spread over its days.
+    A pane's count is added where its first window starts and taken off after its
+    last one. The running sum between two such changes is the count of every
+    window that starts there, so no rows arise but those of the result. Sums run
+    in bounded blocks of time, which keeps a busy page from filling one task.
     """
-    steps = size_seconds // slide_seconds
-    slide_us, group_us = slide_seconds * 1_000_000, group_seconds * 1_000_000
-    start_us = F.unix_micros(F.col("batch_start"))
-    first_window = start_us - F.lit((steps - 1) * slide_us)
-    routed = panes.select(
-        "page", "n", start_us.alias("pane_us"),
-        F.explode(F.array_distinct(F.array(F.floor(first_window / F.lit(group_us)),
-                                           F.floor(start_us / F.lit(group_us))))).alias("grp"))
-    # An explicit count keeps adaptive execution from merging the (small) pane
-    # shuffle into a few partitions, which would expand all windows in one task.
-    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = routed.repartition(parts, "page", "grp")
-    window_us = F.col("pane_us") - F.col("k") * F.lit(slide_us)
-    expanded = (grouped.select("page", "n", "grp", "pane_us",
-                               F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("k"))
-                .select("page", "n", "grp", window_us.alias("w_us"))
-                .where(F.floor(F.col("w_us") / F.lit(group_us)) == F.col("grp")))
-    counts = expanded.groupBy("page", "grp", "w_us").agg(F.sum("n").alias("n"))
-    return counts.select(F.timestamp_micros("w_us").alias("window_start"),
-                         F.timestamp_micros(F.col("w_us") + F.lit(size_seconds * 1_000_000)).alias("window_end"),
-                         "page", F.col("n").cast("long").alias("n"))
+    slide_us = slide_seconds * 1_000_000
+    step = F.floor(F.unix_micros("batch_start") / slide_us)
+    change = lambda at, n: F.struct(at.alias("step"), n.alias("change"))
+    changes = (panes.select("page", F.explode(F.array(
+        change(step - (size_seconds // slide_seconds - 1), F.col("n")), change(step + 1, -F.col("n")))).alias("c"))
+        .groupBy("page", "c.step").agg(F.sum("c.change").alias("change"))
+        .withColumn("at", F.timestamp_micros(F.col("step") * slide_us)))
+    counts = running_count(changes, ["page"], "step", F.col("change"), out="n")
+    spans = next_in_order(counts, ["page"], "at", "until", bucket_seconds=86_400).where("n > 0")
+    last = F.floor(F.unix_micros("until") / slide_us) - 1
+    start = F.col("start") * slide_us
+    return (spans.select("page", "n", F.explode(F.sequence("step", last)).alias("start"))
+                 .select(F.timestamp_micros(start).alias("window_start"),
+                         F.timestamp_micros(start + size_seconds * 1_000_000).alias("window_end"), "page", "n"))
 
 
 def encode_behaviour(rows: DataFrame) -> DataFrame:
