@@ -11,7 +11,6 @@ most n-grams left is the answer.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ from sparkwright.llm.text import utf8
 from sparkwright.sources.tables import load
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 # Lower-cases A-Z and makes every other ASCII character that is no letter a space.
 _FOLD = bytes(ord(chr(b).lower()) if b < 0x80 and chr(b).isalpha() else b if b >= 0x80 else 0x20 for b in range(256))
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -42,7 +40,8 @@ def ngrams(text: bytes, n: int) -> np.ndarray:
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text) and _LETTER.search(text) is not None
+    """Whether any character is a letter; digits such as ² and ½ are none."""
+    return any(map(str.isalpha, text or ""))
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,7 @@ def test_masks_name_every_language_that_holds_an_ngram():
 def test_ngrams_ignore_case_and_marks():
     assert ngrams(b"Ab, c!", 3).tolist() == [int.from_bytes(g, "big") for g in (b" ab", b"ab ", b"b c", b" c ")]
     assert ngrams(b"", 4).tolist() == []
-    assert [has_letter(t) for t in (None, "", "12_ 3!", "é", "中", "a1")] == [False, False, False, True, True, True]
+    assert [has_letter(t) for t in (None, "", "12_ 3!", "½ 5²", "é", "中", "a1")] == [False] * 4 + [True] * 3
 
 
 def test_odd_rows(spark):
