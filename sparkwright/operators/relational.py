@@ -39,22 +39,11 @@ def semi_join(df: DataFrame, keys: DataFrame, on, max_rows: int = BROADCAST_MAX_
     return df.join(bounded_broadcast(keys, max_rows), on, "left_semi")
 
 
-def anti_join(df: DataFrame, keys: DataFrame, on, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Rows of ``df`` without a match in ``keys``; a null key never matches."""
-    return df.join(bounded_broadcast(keys, max_rows), on, "left_anti")
-
-
 def count_by(df: DataFrame, *keys, name: str = "n") -> DataFrame:
     """Rows per key combination; nulls form their own group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def count_rows(df: DataFrame, cond: Column | None = None, name: str = "n") -> DataFrame:
-    """One row with the number of rows, optionally of those meeting ``cond``."""
-    agg = F.count(F.lit(1)) if cond is None else F.count_if(cond)
-    return df.agg(agg.cast("long").alias(name))
-
-
 def aggregate_columns(df: DataFrame, keys: Sequence[str], fn: str = "sum",
                       cols: Sequence[str] | None = None) -> DataFrame:
     """Apply one aggregate (sum, min, max, mean) to chosen or all columns.
@@ -121,8 +110,3 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d)
     return out
-
-
-def distinct_values(df: DataFrame, *cols: str) -> DataFrame:
-    """Distinct combinations of ``cols`` (all columns when none given)."""
-    return (df.select(*cols) if cols else df).distinct()

@@ -23,7 +23,8 @@ from sparkwright.functions.time import parse_wall_clock
 from sparkwright.operators.relational import count_by, lookup, one_row, top_k
 from sparkwright.session import fresh_name, fresh_path, materialize
 from sparkwright.sources import jdbc as jdbc_io
-from sparkwright.sources.files import append_rows, create_text_table
+from sparkwright.sources.files import (append_rows, apply_schema, create_text_table, insert_overwrite,
+                                       save_partitioned)
 from sparkwright.sources.tables import load
 
 # Field positions in a register line.
@@ -100,13 +101,6 @@ def short_records(lines: DataFrame, min_fields: int = 17) -> DataFrame:
     return lines.where(n < min_fields).select("line", "file", n.cast("int").alias("n_fields"))
 
 
-def apply_field_names(lines: DataFrame, names: dict[str, int], sep: str = ",",
-                      line_col: str = "line") -> DataFrame:
-    """One nullable text column per named position, from a run-time name list."""
-    f = split_fields(line_col, sep)
-    return lines.select(*[F.get(f, pos).alias(name) for name, pos in names.items()])
-
-
 def enrich(lines: DataFrame, even: str = "F") -> DataFrame:
     """Typed guest records with derived gender, birthday, zodiac and check-in hour."""
     rows = guest_rows(lines, FULL_RECORD)
@@ -228,17 +222,13 @@ def archive_by_province(lines: DataFrame, table: str, location: str | None = Non
     Spark's default partition, which reads back as null; ``read_archive`` maps
     it back to the empty string.
     """
-    spark = lines.sparkSession
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (name STRING, id STRING, address STRING, "
-              f"checkin STRING, province STRING) USING parquet PARTITIONED BY (province){loc}")
     rows = guest_rows(lines, FULL_RECORD).select(
         field("f", NAME).alias("name"), field("f", ID).alias("id"),
         field("f", ADDRESS).alias("address"), field("f", CHECKIN).alias("checkin"),
         F.substring(field("f", ID), 1, 2).alias("province"))
     # One province's rows meet before the write, in as many tasks as their size asks for.
-    rows.hint("rebalance", "province").write.insertInto(table)
-    return read_archive(spark, table)
+    save_partitioned(rows.hint("rebalance", "province"), table, ["province"], location)
+    return read_archive(lines.sparkSession, table)
 
 
 def read_archive(spark: SparkSession, table: str, province: str | None = None) -> DataFrame:
@@ -271,9 +261,9 @@ def overwrite_rejects(source: str, target: str) -> DataFrame:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {target} (line STRING, file STRING) USING parquet")
     src = spark.table(source)
     rejects = route_records(src).where(F.col("status").isin("bad_format", "bad_province"))
-    rejects.select("line", "file").write.insertInto(target, overwrite=True)
+    replaced = insert_overwrite(target, rejects.select("line", "file"))
     return one_row(spark.table(source).agg(F.count(F.lit(1)).cast("long").alias("n_source")),
-                   spark.table(target).agg(F.count(F.lit(1)).cast("long").alias("n_target")))
+                   replaced.agg(F.count(F.lit(1)).cast("long").alias("n_target")))
 
 
 def merge_guests(lines: DataFrame) -> DataFrame:
@@ -386,7 +376,7 @@ def guest_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named text columns applied at run time to raw lines, headers included."""
     names = {"name": NAME, "id": ID, "gender": GENDER, "birthday": BIRTHDAY,
              "address": ADDRESS, "email": EMAIL, "checkin": CHECKIN}
-    return apply_field_names(_lines(spark, data_dir), names)
+    return apply_schema(_lines(spark, data_dir), names, col="line")
 
 
 def guest_enrichment(spark: SparkSession, data_dir: str, url: str,

@@ -14,8 +14,22 @@ from pyspark.sql import functions as F
 
 from sparkwright.operators.relational import (count_by, lookup, semi_join, top_k,
                                               top_k_per_group)
+from sparkwright.sources.files import cast_columns, read_delimited
 from sparkwright.sources.tables import load
 
+RATING_TYPES = {"user_id": "long", "movie_id": "long", "rating": "int", "ts": "long"}
+
+
+def load_rating_lines(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Convert ``user::movie::rating::time`` lines to a typed Parquet table at ``out``.
+
+    Numbers may have spaces around them; a field that is no number is null, and
+    no line is left out.
+    """
+    lines = read_delimited(spark, path, "::", ", ".join(f"{c} string" for c in RATING_TYPES))
+    cast_columns(lines, RATING_TYPES, trim=True).write.mode("error").parquet(out)
+    return spark.read.parquet(out)
+
 
 def rating_summary(ratings: DataFrame) -> DataFrame:
     """Rows, distinct raters and distinct rated movies (exact)."""

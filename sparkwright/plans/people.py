@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkwright.operators.relational import count_by, lookup
 
@@ -53,16 +52,6 @@ AUDIENCE_TEXT_FIELDS = ["first_name", "last_name", "email", "company", "job", "s
 AUDIENCE_GROUPS = 329
 
 
-def audience_schema() -> T.StructType:
-    """Schema of the pipe-delimited 1,000-field audience record."""
-    fields = [T.StructField(n, T.StringType()) for n in AUDIENCE_TEXT_FIELDS]
-    for i in range(AUDIENCE_GROUPS):
-        fields += [T.StructField(f"letter_{i}", T.StringType()),
-                   T.StructField(f"number_{i}", T.IntegerType()),
-                   T.StructField(f"bool_{i}", T.BooleanType())]
-    return T.StructType(fields)
-
-
 def audience_segment(wide: DataFrame) -> DataFrame:
     """People per (city, state_abbr) matching the seven segment predicates.
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkwright.functions.time import parse_date, with_calendar
 from sparkwright.ml.learning import read_vectors
 from sparkwright.operators.relational import count_by, lookup, top_k
 from sparkwright.session import fresh_name, fresh_path, materialize
-from sparkwright.sources.files import read_libsvm, read_lines
+from sparkwright.sources.files import read_libsvm, read_lines, register_json_table
 from sparkwright.sources.tables import load
 
 PURCHASE_COLUMNS = ["order_id", "order_date", "product_id", "price", "user_id"]
@@ -166,18 +167,16 @@ def write_vectors(vectors: DataFrame, text_path: str, libsvm_path: str) -> None:
 
 
 def members_json_roundtrip(members: DataFrame, folder: str, table: str) -> DataFrame:
-    """Write members as JSON lines, register an external table over them, read it back."""
-    spark = members.sparkSession
+    """Write members as JSON lines, register an external table over them, read it back.
+
+    A column without any value has no field in the lines, and comes back as nulls of its type.
+    """
     members.write.mode("error").json(folder)
-    spark.catalog.createTable(table, path=folder, source="json")
-    back = spark.table(table)
-    cols = []
-    for name in members.columns:
-        if name in back.columns:
-            cols.append(F.col(name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
-    return back.select(*cols)
+    back = register_json_table(members.sparkSession, table, folder)
+    # Whole numbers in JSON are read as long.
+    kinds = {f.name: "long" if isinstance(f.dataType, T.IntegralType) else f.dataType for f in members.schema}
+    return back.select(*[F.col(c) if c in back.columns else F.lit(None).cast(kind).alias(c)
+                         for c, kind in kinds.items()])
 
 
 # ----------------------------------------------------------------------------

@@ -40,61 +40,32 @@ def read_delimited(spark: SparkSession, path: str, sep: str, schema: T.StructTyp
             .option("header", str(header).lower()).option("mode", "PERMISSIVE").csv(path))
 
 
-def apply_schema(lines: DataFrame, sep: str, names: Sequence[str],
-                 types: dict[str, str] | None = None, col: str = "value") -> DataFrame:
-    """A run-time schema: one column per name from the split line.
+def apply_schema(lines: DataFrame, names: dict[str, int], sep: str = ",", col: str = "value") -> DataFrame:
+    """A run-time schema: one nullable text column per name, from the position it stands for.
 
-    Columns are nullable strings unless ``types`` names a type; values that do
-    not convert become null. Trailing separators are dropped before splitting.
+    Trailing separators are dropped before splitting; see ``cast_columns`` for types.
     """
-    types = types or {}
     f = split_fields(col, sep)
-    return lines.select(*[
-        (F.get(f, i).try_cast(types[n]) if n in types else F.get(f, i)).alias(n)
-        for i, n in enumerate(names)])
+    return lines.select(*[F.get(f, position).alias(name) for name, position in names.items()])
 
 
-def keep_well_formed(lines: DataFrame, sep: str, min_fields: int,
-                     max_fields: int | None = None, col: str = "value") -> DataFrame:
-    """Lines whose field count (after dropping trailing separators) lies in range."""
-    n = F.size(split_fields(col, sep))
-    cond = n >= min_fields
-    if max_fields is not None:
-        cond = cond & (n <= max_fields)
-    return lines.where(cond)
+def cast_columns(df: DataFrame, types: dict[str, str], default: dict[str, object] | None = None,
+                 trim: bool = False) -> DataFrame:
+    """Convert text columns to int, long, double or boolean.
 
-
-def drop_headers(lines: DataFrame, marker: str, whole_field: bool = True, sep: str = ",",
-                 col: str = "value") -> DataFrame:
-    """Drop header lines wherever they occur.
-
-    With ``whole_field`` a line is a header when one field equals ``marker``;
-    otherwise when the line contains it anywhere.
+    Values that do not convert become null, or the column's ``default`` (for
+    example 9999 for unknown integers). With ``trim``, surrounding spaces are
+    removed first.
     """
-    if whole_field:
-        return lines.where(~F.array_contains(split_fields(col, sep), marker))
-    return lines.where(~F.col(col).contains(marker))
-
-
-def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """JSON lines; absent fields read as null, integers as long when inferred."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
-def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    return spark.read.parquet(*([path] if isinstance(path, str) else path))
-
-
-def from_rows(spark: SparkSession, rows: Sequence, schema: T.StructType | str) -> DataFrame:
-    """A small table from local rows (lookup lists, test inputs)."""
-    return spark.createDataFrame(list(rows), schema)
-
-
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
+    default = default or {}
+    out = df
+    for name, kind in types.items():
+        c = F.trim(F.col(name)) if trim else F.col(name)
+        value = c.try_cast(kind)
+        if name in default:
+            value = F.coalesce(value, F.lit(default[name]).cast(kind))
+        out = out.withColumn(name, value)
+    return out
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
@@ -111,23 +82,11 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
 
 def write_text(df: DataFrame, path: str, sep: str = ",", mode: str = "error") -> None:
     """One line per row, fields joined by ``sep`` (null as empty)."""
-    df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")) \
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    df.select(F.concat_ws(sep, *fields).alias("value")) \
       .write.mode(mode).text(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "error",
-                  partition_by: Sequence[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def write_json(df: DataFrame, path: str, mode: str = "error") -> None:
-    """JSON lines; null fields are omitted."""
-    df.write.mode(mode).json(path)
-
-
 def save_table(df: DataFrame, name: str, mode: str = "overwrite", path: str | None = None,
                fmt: str = "parquet") -> DataFrame:
     """Create or replace (or append to) a catalog table from a result."""
@@ -147,13 +106,6 @@ def save_partitioned(df: DataFrame, name: str, by: Sequence[str], path: str | No
     return df.sparkSession.table(name)
 
 
-def delimited_to_parquet(spark: SparkSession, src: str, schema: T.StructType | str, dst: str,
-                         sep: str = "|") -> DataFrame:
-    """Convert delimited text with a declared schema to Parquet."""
-    read_delimited(spark, src, sep, schema).write.mode("error").parquet(dst)
-    return spark.read.parquet(dst)
-
-
 def create_text_table(spark: SparkSession, name: str, schema: str, sep: str = "\u0001",
                       location: str | None = None) -> None:
     """Create a catalog table kept as delimited text, unless it exists.
@@ -174,16 +126,6 @@ def append_rows(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def load_text_table(spark: SparkSession, name: str, schema: str, path: str, sep: str = "\u0001",
-                    location: str | None = None) -> DataFrame:
-    """Append a delimited file to a delimited-text table, creating it if absent.
-
-    Every call appends, as repeated loads of the same file do.
-    """
-    create_text_table(spark, name, schema, sep, location)
-    return append_rows(read_delimited(spark, path, sep, spark.table(name).schema), name)
-
-
 def insert_overwrite(name: str, df: DataFrame) -> DataFrame:
     """Replace a table's rows with a query result (columns by position)."""
     df.write.insertInto(name, overwrite=True)
@@ -191,13 +133,6 @@ def insert_overwrite(name: str, df: DataFrame) -> DataFrame:
 
 
 def register_json_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """An external catalog table over a folder of JSON lines."""
+    """An external catalog table over a folder of JSON lines, with types as Spark infers them."""
     spark.catalog.createTable(name, path=path, source="json")
     return spark.table(name)
-
-
-def run_sql(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
-    """Run SQL with the given DataFrames registered as temporary views."""
-    for view, df in tables.items():
-        df.createOrReplaceTempView(view)
-    return spark.sql(sql)

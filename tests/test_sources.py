@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 
 from sparkwright.ml import learning as ml
 from sparkwright.operators import relational as rel
-from sparkwright.operators import rows as ro
+from sparkwright.functions import text as tx
+from sparkwright.functions.time import hours_text, parse_wall_clock
 from sparkwright.sources import files as fs
 from sparkwright.sources import jdbc as jd
+from sparkwright.plans.movies import load_rating_lines
+from sparkwright.plans.shop import members_json_roundtrip
+from sparkwright.session import fresh_name
 from tests.conftest import embedded_database
 
 
@@ -23,36 +27,30 @@ def test_delimited_and_runtime_schema(spark, tmp_path):
     df = fs.read_delimited(spark, src, "::", "user_id int, movie_id int, rating int, ts long")
     assert [tuple(r) for r in df.collect()] == [(1, 10, 5, 978300760), (2, 11, None, 978300761)]
     lines = fs.read_lines(spark, src)
-    names = ["user_id", "movie_id", "rating", "ts", "extra"]
-    typed = fs.apply_schema(lines, "::", names, {"rating": "int"})
+    names = {"user_id": 0, "movie_id": 1, "rating": 2, "ts": 3, "extra": 4}
+    typed = fs.cast_columns(fs.apply_schema(lines, names, "::"), {"rating": "int"})
     assert [tuple(r) for r in typed.collect()] == [("1", "10", 5, "978300760", None),
                                                    ("2", "11", None, "978300761", None)]
 
 
 def test_well_formed_and_headers(spark):
     df = spark.createDataFrame([("a,b,,",), ("Name,x",), ("Names,y",), ("a,b,c",)], "value string")
-    assert fs.keep_well_formed(df, ",", 3).count() == 1
-    assert [r.value for r in fs.drop_headers(df, "Name").collect()] == ["a,b,,", "Names,y", "a,b,c"]
-    assert fs.drop_headers(df, "Name", whole_field=False).count() == 2
+    assert df.where(tx.field_count("value") >= 3).count() == 1
+    assert [r.value for r in df.where(~tx.has_field("value", "Name")).collect()] == ["a,b,,", "Names,y", "a,b,c"]
 
 
 def test_json_absent_fields(spark, tmp_path):
-    # Made-up people records; the last has no age.
-    src = _write(tmp_path / "p.json", '{"name":"A","age":30}\n{"name":"B","age":19}\n{"name":"C"}\n')
-    df = fs.read_json(spark, src)
-    assert dict(df.dtypes)["age"] == "bigint"
-    assert sorted((r.name, r.age) for r in df.collect()) == [("A", 30), ("B", 19), ("C", None)]
-    nested = spark.createDataFrame([('{"name":"Y","address":{"city":"c","state":"s"}}',)], "j string")
-    parsed = nested.select(F.from_json("j", "name string, address struct<city string, state string>").alias("p"))
-    assert parsed.first().p.address.city == "c"
-
-
-def test_text_and_json_sinks(spark, tmp_path):
-    df = spark.createDataFrame([("a", 1), ("b", None)], "k string, n int")
+    # Made-up people records; nobody has a height.
+    people = spark.createDataFrame([("A", 30, None), ("B", 19, None), ("C", None, None)], "name string, age int, height int")
+    df = members_json_roundtrip(people, str(tmp_path / "people"), fresh_name("people"))
+    assert df.dtypes == [("name", "string"), ("age", "bigint"), ("height", "bigint")]
+    assert sorted(tuple(r) for r in df.collect()) == [("A", 30, None), ("B", 19, None), ("C", None, None)]
+
+
+def test_text_sink_keeps_the_place_of_nulls(spark, tmp_path):
+    df = spark.createDataFrame([("a", 1, "x"), ("b", None, "y"), (None, None, None)], "k string, n int, v string")
     fs.write_text(df, str(tmp_path / "t"))
-    assert sorted(r.value for r in fs.read_lines(spark, str(tmp_path / "t")).collect()) == ["a,1", "b"]
-    fs.write_json(df, str(tmp_path / "j"))
-    assert sorted(tuple(r) for r in fs.read_json(spark, str(tmp_path / "j")).collect()) == [("a", 1), ("b", None)]
+    assert sorted(r.value for r in fs.read_lines(spark, str(tmp_path / "t")).collect()) == [",,", "a,1,x", "b,,y"]
 
 
 def test_catalog_tables(spark, tmp_path):
@@ -66,8 +64,9 @@ def test_catalog_tables(spark, tmp_path):
     assert "PartitionFilters" in plan and "value" in plan
     # Made-up key-value lines separated by \x01.
     src = _write(tmp_path / "kv1.txt", "1\x01a\n2\x01\n")
-    fs.load_text_table(spark, "kv_text", "key INT, value STRING", src, location=str(tmp_path / "kvt"))
-    again = fs.load_text_table(spark, "kv_text", "key INT, value STRING", src, location=str(tmp_path / "kvt"))
+    for _ in range(2):
+        fs.create_text_table(spark, "kv_text", "key INT, value STRING", location=str(tmp_path / "kvt"))
+        again = fs.append_rows(fs.read_delimited(spark, src, "\x01", "key INT, value STRING"), "kv_text")
     assert again.count() == 4
     odd = [(1, " a "), (2, "\\N"), (3, 'say "hi" \\"'), (4, ""), (5, None), (None, None), (7, "\\"), (8, "it's, ok"), (9, '"')]
     fs.create_text_table(spark, "kv_odd", "key INT, value STRING", location=str(tmp_path / "odd"))
@@ -77,8 +76,6 @@ def test_catalog_tables(spark, tmp_path):
     assert sorted(tuple(r) for r in fs.insert_overwrite("kv_text", df).collect()) == [(1, "x"), (2, "y")]
     df.write.json(str(tmp_path / "school"))
     assert fs.register_json_table(spark, "school_json", str(tmp_path / "school")).count() == 2
-    got = fs.run_sql(spark, "SELECT count(*) AS n FROM a JOIN b USING (key)", a=df, b=df).first().n
-    assert got == 2
 
 
 def test_libsvm_and_vectors(spark, tmp_path):
@@ -115,25 +112,16 @@ def test_aggregate_columns_golden(spark):
     assert table("mean") == {1: (1, 0.4, 0.5), -1: (-1, 3.1, 0.35)}
 
 
-def test_row_operators(spark):
-    df = spark.createDataFrame([("Ann", 15, "09:00:00", "09:30:00"), ("Bob", 25, "23:00:00", "01:00:00")],
-                               "name string, age int, start string, end string")
-    teen = ro.filter_rows(df, F.col("age").between(13, 19))
-    row = ro.format_rows(teen, "Name: %s, Age: %d", ["name", "age"], as_map="fields").first()
-    assert row.label == "Name: Ann, Age: 15" and row.fields == {"name": "Ann", "age": "15"}
-    hours = [r.hours for r in ro.with_hours_worked(df, "start", "end").collect()]
-    assert hours == [".50", "-22.00"]
-    ts = ro.with_timestamp(spark.createDataFrame([("20160101080000",)], "t string"), "t",
-                           "yyyyMMddHHmmss", out_fmt="yyyy-MM-dd HH:mm:ss").first()
-    assert (ts.t_ts_epoch, ts.t_ts_text) == (1451635200, "2016-01-01 08:00:00")
-    parts = ro.with_epoch_parts(spark.createDataFrame([(1451635200,)], "e long"), "e").first()
-    assert (parts.e_date, parts.e_time) == ("2016-01-01", "08:00:00")
-    assert ro.search_text(df, "name", "B%", like=True).count() == 1
+def test_clock_times(spark):
+    df = spark.createDataFrame([(1800, "20160101080000"), (-79200, "20160230080000")], "s long, t string")
+    time = parse_wall_clock("t", "yyyyMMddHHmmss")
+    got = df.select(hours_text("s"), F.unix_timestamp(time), F.date_format(time, "yyyy-MM-dd HH:mm:ss")).collect()
+    assert [tuple(r) for r in got] == [(".50", 1451635200, "2016-01-01 08:00:00"), ("-22.00", None, None)]
 
 
 def test_cast_columns_with_defaults(spark):
     df = spark.createDataFrame([(" 12", "true", "1.5"), ("x", "no", None)], "a string, b string, c string")
-    got = ro.cast_columns(df, {"a": "int", "b": "boolean", "c": "double"}, default={"a": 9999},
+    got = fs.cast_columns(df, {"a": "int", "b": "boolean", "c": "double"}, default={"a": 9999},
                           trim=True).collect()
     assert [tuple(r) for r in got] == [(12, True, 1.5), (9999, False, None)]
 
@@ -149,21 +137,19 @@ def test_extract_matches_modes(spark):
     assert [(r.group_1, r.group_2) for r in groups] == [("12", "34"), (None, None)]
 
 
-def test_delimited_to_parquet(spark, tmp_path):
-    # Made-up catalog-page rows, pipe-delimited.
-    src = _write(tmp_path / "cp.dat", "1|AAAA|x\n2|BBBB|\n")
-    out = fs.delimited_to_parquet(spark, src, "id int, code string, note string", str(tmp_path / "pq"))
-    assert [tuple(r) for r in out.orderBy("id").collect()] == [(1, "AAAA", "x"), (2, "BBBB", None)]
+def test_rating_lines_to_parquet(spark, tmp_path):
+    # Made-up rating lines: stray spaces, a word for a number, a missing field, one too many.
+    src = _write(tmp_path / "r.dat", "1::10::5::978300760\n 2 ::11:: 4::7\n3::x::::8\n4::12::3\n5::13::2::9::z\n")
+    out = load_rating_lines(spark, src, str(tmp_path / "pq"))
+    assert [t for _, t in out.dtypes] == ["bigint", "bigint", "int", "bigint"]
+    assert [tuple(r) for r in out.orderBy("user_id").collect()] == [
+        (1, 10, 5, 978300760), (2, 11, 4, 7), (3, None, None, 8), (4, 12, 3, None), (5, 13, 2, 9)]
 
 
 def test_small_relational_operators(spark):
     a = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y")], "k int, v string")
     b = spark.createDataFrame([(3, "z")], "k int, v string")
-    assert rel.count_rows(a).first().n == 3
-    assert rel.count_rows(a, F.col("k") == 2).first().n == 2
     assert rel.union_all(a, b).count() == 4
-    assert sorted(tuple(r) for r in rel.distinct_values(a).collect()) == [(1, "x"), (2, "y")]
     combined = rel.one_row(a.agg(F.count(F.lit(1)).alias("n_a")), b.agg(F.max("v").alias("top_b"))).first()
     assert (combined.n_a, combined.top_b) == (3, "z")
-    assert [r.k for r in ro.sort_rows(rel.union_all(a, b), F.desc("k")).collect()] == [3, 2, 2, 1]
-    assert ro.first_rows(a, 2).count() == 2
+    assert [r.k for r in rel.top_k(rel.union_all(a, b), [F.desc("k")], 3).collect()] == [3, 2, 2]
