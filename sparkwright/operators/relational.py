@@ -13,19 +13,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped whole to every task.
+# Largest lookup table, in rows and in bytes, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_BYTES = 100_000_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast if it has at most ``max_rows`` rows.
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``dim`` marked for broadcast if it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The check reads at most ``max_rows + 1`` rows of the lookup side. Larger
+    The check reads at most ``max_rows + 1`` rows of the lookup side, and counts
+    eight bytes for every column besides the length of its text. Larger
     tables are returned unmarked, so the join falls back to a shuffle join
     (with adaptive skew handling) instead of overflowing executor memory.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    width = F.lit(8 * len(dim.columns))
+    for name, kind in dim.dtypes:
+        if kind == "string":
+            width += F.coalesce(F.octet_length(name), F.lit(0))
+    n, size = dim.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    return F.broadcast(dim) if n <= max_rows and (size or 0) <= max_bytes else dim
 
 
 def lookup(df: DataFrame, dim: DataFrame, on, how: str = "left",

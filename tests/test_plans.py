@@ -67,3 +67,12 @@ def test_bounded_broadcast_falls_back_to_shuffle_join(spark):
                 spark.conf.set(k, v)
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_wide_lookup_is_not_broadcast(spark):
+    from sparkwright.operators.relational import bounded_broadcast
+    dim = spark.range(100).selectExpr("id", "repeat('x', 1000) AS note")
+    hinted = lambda df: "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+    assert hinted(bounded_broadcast(dim, max_bytes=200_000))
+    assert not hinted(bounded_broadcast(dim, max_bytes=50_000))
+    assert hinted(bounded_broadcast(dim.limit(0), max_bytes=0))
