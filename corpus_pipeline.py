@@ -28,10 +28,16 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the near-duplicate with the smallest id of each group."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near-duplicates: the one with the smallest id, an id before none.
+
+    Rows are told apart by a number of their own, so ids may be missing or repeated.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    # Stored, so that every later read sees the same numbers.
+    rows = materialize(docs.withColumn("_place", place), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("_place").alias("doc_id"), "text"))
+    first = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return rows.join(first, F.col("_place.row") == F.col("_row"), "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

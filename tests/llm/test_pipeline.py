@@ -34,3 +34,10 @@ def test_run_applies_all_stages(spark):
     packed = pipeline.run(spark, data_dir("sf0.001"))
     assert {"doc_id", "start", "length", "sequence_id"} <= set(packed.columns)
     assert packed.count() == packed.select("sequence_id").distinct().count() > 0
+
+
+def test_documents_without_an_id_stay_unless_they_are_copies(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
+    docs = spark.createDataFrame([(None, a), (None, b), (None, b), (7, c), (None, c)], "doc_id long, text string")
+    kept = pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (None, b), (7, c)], key=str)
