@@ -41,3 +41,11 @@ def test_documents_without_an_id_stay_unless_they_are_copies(spark):
     docs = spark.createDataFrame([(None, a), (None, b), (None, b), (7, c), (None, c)], "doc_id long, text string")
     kept = pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (None, b), (7, c)], key=str)
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
+    # Row 1 is there twice; two texts share id 2, and one of them is a copy of row 1.
+    docs = spark.createDataFrame([(1, a), (1, a), (2, a), (2, b), (3, b), (4, c)], "doc_id long, text string")
+    kept = pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(1, a), (2, b), (4, c)]
