@@ -1,8 +1,8 @@
 """Language identification with bit-sliced Bloom filters over byte n-grams.
 
 Every language has a Bloom filter of its frequent n-grams. The filters are
-stored by slot, not by language: one integer per slot holds a bit for each
-language. The conjunction of an n-gram's few slots is then a mask of all
+stored by slot, not by language: a slot holds a bit for each language, in as many
+64-bit words as that takes. The conjunction of an n-gram's few slots is then a mask of all
 languages that contain it, found in one look-up however many languages there
 are. A text's n-grams are counted per language; the share that false positives
 add, known from how full each filter is, is taken off, and the language with the
@@ -46,7 +46,7 @@ def has_letter(text: str | None) -> bool:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slots[i]`` has bit ``k`` set if the filter of ``languages[k]`` has its bit ``i`` set."""
+    """``slots[i, k // 64]`` has bit ``k % 64`` set if the filter of ``languages[k]`` has its bit ``i`` set."""
 
     languages: list[str]
     slots: np.ndarray
@@ -54,7 +54,7 @@ class LanguageFilters:
     n: int
 
     def languages_of(self, grams: np.ndarray) -> np.ndarray:
-        """A bit mask of the languages that contain each n-gram."""
+        """A bit mask of the languages that contain each n-gram, in words like those of a slot."""
         return np.bitwise_and.reduce([self.slots[i] for i in slots_of(grams, len(self.slots))])
 
     def decide(self, text: bytes, step: int = 1 << 20) -> tuple[str, float]:
@@ -65,15 +65,22 @@ class LanguageFilters:
         total, seen = 0, np.zeros(len(self.languages))
         for at in range(0, max(len(text), 1), step):
             grams = ngrams(text[at:at + step], self.n)
-            masks = self.languages_of(grams)
             total += len(grams)
-            seen += [np.count_nonzero(masks & np.uint64(1 << k)) for k in range(len(self.languages))]
+            # With more words to a mask, fewer masks are held at once.
+            some = max(step // self.slots.shape[1], 1)
+            for part in range(0, len(grams), some):
+                seen += _count_bits(self.languages_of(grams[part:part + some]), len(self.languages))
         # Of the n-grams not in a language, this share shows up in its filter anyway.
         true = np.maximum((seen - total * self.false_positives) / (1 - self.false_positives), 0) + 1e-9
         best = int(np.argmax(true))
         return self.languages[best], float(true[best] / true.sum())
 
 
+def _count_bits(masks: np.ndarray, n: int) -> np.ndarray:
+    """How many rows of ``masks`` have each of the first ``n`` bits set."""
+    return np.array([np.count_nonzero(masks[:, k // 64] & np.uint64(1 << k % 64)) for k in range(n)])
+
+
 def slots_of(grams: np.ndarray, size: int) -> list[np.ndarray]:
     """The slots of each n-gram, one array per hash function; ``size`` is a power of two."""
     shift = np.uint64(64 - (size.bit_length() - 1))
@@ -87,13 +94,14 @@ def fit(docs: DataFrame, n: int = 4, sample_rows: int = 4000, min_share: float =
     Rows that are held out or lack an id, a text or a language teach nothing.
     About ``sample_rows`` documents of each language are read, drawn by a hash of
     their ids; an n-gram belongs to a language if it makes up at least
-    ``min_share`` of the n-grams there. Up to 64 languages can be told apart.
+    ``min_share`` of the n-grams there. There may be any number of languages; the
+    filters take 8 bytes a slot for every 64 of them.
     """
     usable = docs.where(~held_out()).where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
     limits = {r.lang: sample_rows / r.n for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(limits)
-    if not languages or len(languages) > 64:
-        raise ValueError(f"between 1 and 64 languages can be learned, not {len(languages)}")
+    if not languages:
+        raise ValueError("no row to learn a language from")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,21 +111,22 @@ def fit(docs: DataFrame, n: int = 4, sample_rows: int = 4000, min_share: float =
                     [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(seen)],
                     ["lang", "gram", "n"])
 
-    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
+    spark = docs.sparkSession
+    limit = F.broadcast(spark.createDataFrame(list(limits.items()), "lang string, draws double"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    counts = (usable.where(draw < limit[F.col("lang")]).select("lang", "text")
+    counts = (usable.join(limit, "lang").where(draw < F.col("draws")).select("lang", "text")
                     .mapInArrow(count, "lang string, gram long, n long")
                     .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    floors = [(lang, k, totals[lang] * min_share) for k, lang in enumerate(languages) if lang in totals]
+    floor = F.broadcast(spark.createDataFrame(floors, "lang string, k int, floor double"))
     # At most 1 / min_share n-grams of a language pass, so this stays small.
-    floor = F.create_map(*[F.lit(x) for lang, t in totals.items() for x in (lang, t * min_share)])
-    table = np.zeros(slots, np.uint64)
-    frequent = counts.where(F.col("n") >= floor[F.col("lang")]).select("lang", "gram").toPandas()
-    for k, lang in enumerate(languages):
-        grams = frequent.gram[frequent.lang == lang].to_numpy(np.int64).view(np.uint64)
-        for at in slots_of(grams, slots):
-            table[at] |= np.uint64(1 << k)
-    full = np.array([np.count_nonzero(table & np.uint64(1 << k)) / slots for k in range(len(languages))])
+    frequent = counts.join(floor, "lang").where("n >= floor").select("k", "gram").toArrow()
+    which, grams = frequent["k"].to_numpy(), frequent["gram"].to_numpy().view(np.uint64)
+    table = np.zeros((slots, -(-len(languages) // 64)), np.uint64)
+    for at in slots_of(grams, slots):
+        np.bitwise_or.at(table, (at, which // 64), np.uint64(1) << (which % 64).astype(np.uint64))
+    full = _count_bits(table, len(languages)) / slots
     return LanguageFilters(languages, table, full ** len(_MIX), n)
 
 

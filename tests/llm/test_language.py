@@ -51,3 +51,14 @@ def test_odd_rows(spark):
     assert identify(docs.limit(0), filters).collect() == []
     with pytest.raises(ValueError):
         fit(docs.where("lang IS NULL"))
+
+
+def test_more_languages_than_a_machine_word_has_bits(spark):
+    # Made-up languages, each with words of its own.
+    rng = np.random.default_rng(5)
+    say = {f"x{k:03}": ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(20)] for k in range(150)}
+    rows = [(i, " ".join(rng.permutation(own)), lang, 0) for i, (lang, own) in enumerate(list(say.items()) * 6)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    filters = fit(docs)
+    assert filters.languages == sorted(say)
+    assert all(r.language.lang == r.lang for r in identify(docs, filters).collect())
