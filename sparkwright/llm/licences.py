@@ -3,9 +3,9 @@
 Every known notice is a template: a short standard text, the words that must
 stand in it, and a label. Its words are indexed by place, and how telling a word
 is follows from how many documents of the corpus hold it (IDF). In a document,
-the template words it has are looked up from the rarest on; each place they
-could take in a template proposes where the template would start, and proposals
-that agree are intersected. A template counts as found where most of its words
+the template words it has are looked up from the rarest on, as many as it takes
+for a notice not to be missed; each place they could take in a template proposes
+where the template would start, and proposals that agree are intersected. A template counts as found where most of its words
 stand in line and all of its key phrases are there.
 
 Plain mentions of a licence by name are found separately, at every place.
@@ -14,7 +14,7 @@ Plain mentions of a licence by name are found separately, at every place.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from math import log
+from math import ceil, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -64,44 +64,42 @@ RESULT = ("struct<n_words: long, n_base: long, first_word: long, last_word: long
 
 
 class LicenceIndex:
-    """Postings of the template words and the telling value of each word."""
+    """The templates' words by place, and the telling value of each word."""
 
     def __init__(self, frequency: Counter, n_docs: int, templates=TEMPLATES, phrases=PHRASES):
         self.templates = [(label, words(text.encode()), [words(p.encode()) for p in keys])
                           for label, text, keys in templates]
         self.phrases = [(words(p.encode()), label) for p, label in phrases.items()]
-        self.postings = defaultdict(list)
-        for k, (_, tokens, _) in enumerate(self.templates):
-            for place, token in enumerate(tokens):
-                self.postings[token].append((k, place))
-        self.idf = {w: log((n_docs + 1) / (frequency[w] + 1)) for w in self.postings}
+        self.idf = {w: log((n_docs + 1) / (frequency[w] + 1)) for _, tokens, _ in self.templates for w in tokens}
 
     @staticmethod
     def vocabulary(templates=TEMPLATES) -> set[bytes]:
         return {w for _, text, _ in templates for w in words(text.encode())}
 
-    def find(self, tokens: list[bytes], look_up: int = 4, slack: int = 2, share: float = 0.75) -> dict[str, float]:
+    def find(self, tokens: list[bytes], agree: int = 2, slack: int = 2, share: float = 0.75) -> dict[str, float]:
         """Labels of the templates in ``tokens`` with the share of words in line.
 
-        Of each template, the ``look_up`` words with the highest IDF are looked up
-        at all their places in the text; where at least half of them agree on a
+        Of the template's words that the text holds, those with the highest IDF are
+        looked up at all their places in it: so many that ``agree`` of them are in
+        line wherever a ``share`` of the template is. Where that many agree on a
         start within ``slack`` words, the whole template is compared.
         """
         places = defaultdict(list)
         for at, token in enumerate(tokens):
-            if token in self.postings:
+            if token in self.idf:
                 places[token].append(at)
         found: dict[str, float] = {}
         for k, (label, own, keys) in enumerate(self.templates):
-            rare = sorted(set(own), key=lambda w: (-self.idf[w], w))[:look_up]
-            starts = defaultdict(set)
-            for word in rare:
-                for template, place in self.postings[word]:
-                    if template == k:
-                        for at in places.get(word, ()):
-                            for start in range(at - place - slack, at - place + slack + 1):
-                                starts[start].add(word)
-            for start in sorted(s for s, agreed in starts.items() if 2 * len(agreed) >= len(rare)):
+            held = sorted((at for at, w in enumerate(own) if w in places), key=lambda at: (-self.idf[own[at]], at))
+            need = ceil(share * len(own))
+            if len(held) < need:
+                continue
+            # All but ``need`` of the words held may be out of line.
+            least = min(agree, need)
+            starts: Counter = Counter()
+            for place in held[:len(held) - need + least]:
+                starts.update({at - place + d for at in places[own[place]] for d in range(-slack, slack + 1)})
+            for start in sorted(s for s, agreed in starts.items() if agreed >= least):
                 near = lambda a, b: tokens[max(0, start + a - slack):max(0, start + b + slack)]
                 inside, part = sum(w in near(at, at + 1) for at, w in enumerate(own)), near(0, len(own))
                 if inside >= share * len(own) and all(_count(part, key) for key in keys):

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
-from sparkwright.llm.licences import PHRASES, TEMPLATES, document_licences, scan_licences
+from sparkwright.llm.licences import PHRASES, TEMPLATES, LicenceIndex, document_licences, scan_licences
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, labels string, score int"
@@ -49,3 +50,14 @@ def test_every_licence_line_of_the_corpus_gets_a_notice_label(spark):
     named = [r for r in rows if r.base_labels]
     assert named and len(rows) == 1000
     assert sum(r["labels"] != r.base_labels for r in named) > 0.9 * len(named)
+
+
+def test_a_notice_with_its_rarest_words_changed_is_found():
+    text = next(t for label, t, _ in TEMPLATES if label == "gpl-notice")
+    changes = {"redistribute": "copy", "modify": "change", "published": "issued"}
+    # Every word but these three stands in each of the 1000 documents.
+    common = Counter({w: 1000 for w in LicenceIndex.vocabulary() if w.decode() not in changes})
+    for old, new in changes.items():
+        text = text.replace(old, new)
+    found = LicenceIndex(common, 1000).find(text.lower().replace(":", "").replace("/", " ").encode().split())
+    assert 0.75 <= found["gpl-notice"] < 1
