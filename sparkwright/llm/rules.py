@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from sparkwright.llm.quality import held_out
 from sparkwright.llm.text import utf8
+from sparkwright.operators.relational import lookup
 from sparkwright.sources.tables import load
 
 _SPACE = b" \t\n\r\x0b\x0c"
@@ -189,7 +190,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000) -> Decisi
     usable = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").where(~held_out()).select("doc_id", "quality")
     share = sample_rows / max(usable.count(), 1)
     drawn = usable.where(F.pmod(F.xxhash64("doc_id", F.lit("rules")), F.lit(1 << 30)) < share * (1 << 30))
-    known = measure(docs.select("doc_id", "text").join(drawn, "doc_id"), "doc_id", "quality").where(~base_failure())
+    # The few labels go to the documents, whose texts stay where they are.
+    known = measure(lookup(docs.select("doc_id", "text"), drawn, "doc_id", "inner"), "doc_id", "quality").where(~base_failure())
     rows = known.select("doc_id", "quality", *[F.expr(e).cast("double").alias(s) for s, e in STATISTICS.items()]).toPandas()
     # In an order of their own, so that a rerun learns the same rules.
     rows = rows.sort_values(["doc_id", "quality", *STATISTICS])
