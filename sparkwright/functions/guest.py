@@ -46,12 +46,12 @@ PROVINCE_CODES = [
 ]
 
 # Shapes of ID numbers and e-mail addresses accepted by the format checks.
-ID18_PATTERN = r"^[0-9]{17}[0-9Xx]$"
-ID_PATTERN = r"^([0-9]{15}|[0-9]{17}[0-9Xx])$"
-EMAIL_PATTERN = r"^[A-Za-z0-9_-]+(\.[A-Za-z0-9_-]+)*@[A-Za-z0-9_-]+(\.[A-Za-z0-9_-]+)+$"
+ID18_PATTERN = r"^[0-9]{17}[0-9Xx]\z"
+ID_PATTERN = r"^([0-9]{15}|[0-9]{17}[0-9Xx])\z"
+EMAIL_PATTERN = r"^[A-Za-z0-9_-]+(\.[A-Za-z0-9_-]+)*@[A-Za-z0-9_-]+(\.[A-Za-z0-9_-]+)+\z"
 
 # Integer text as a JVM integer parser accepts it: optional sign, then digits.
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 # Check-in times are written with unpadded fields, e.g. 2016-3-4 7:05:03.
 CHECKIN_FORMAT = "yyyy-M-d H:m:s"

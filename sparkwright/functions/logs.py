@@ -14,8 +14,9 @@ HEADER_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
 # method: "yyyy-MM-dd HH:mm:ss [pkg.Class.fn(12)]-[LEVEL] msg"; the level is the
 # first one of the first line, whatever the message holds.
 METHOD_PATTERN = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) \[([^\n]*?)\]-\[(\w{4,6})\] (.*)$"
-# thread: "yyyy-MM-dd HH:mm:ss.SSS [thread] LEVEL logger - msg"
-THREAD_PATTERN = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) (\[.*?\]) (\S+) (\S+) - (.*)$"
+# thread: "yyyy-MM-dd HH:mm:ss.SSS [thread] LEVEL logger - msg"; the thread ends at the
+# first "] ", and the atomic group keeps a later one from being tried.
+THREAD_PATTERN = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) (?>(\[.*?\]) )(\S+) (\S+) - (.*)$"
 # plain: "yyyy-MM-dd HH:mm:ss msg"
 PLAIN_PATTERN = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) (.*)$"
 

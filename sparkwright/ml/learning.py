@@ -12,14 +12,15 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from sparkwright.operators.ordered import dense_index
 from sparkwright.operators.relational import one_row
-from sparkwright.session import shared_dir
+from sparkwright.session import fresh_path, shared_dir
 
 
 # ----------------------------------------------------------------------------
@@ -274,6 +275,35 @@ def als_search(train: DataFrame, validation: DataFrame, ranks=GRID_RANKS, regs=G
     return grid, best[1], best[2]
 
 
+GRID_SCHEMA = "rank int, reg_param double, max_iter int, val_rmse double, n_scored long, chosen boolean"
+
+
+def saved_search(split: DataFrame, folder: str, seed: int = 0):
+    """``als_search`` over a table from ``split_ratings``, run once for each content of it.
+
+    The grid is stored below ``folder`` under a fingerprint of the rows, with the path
+    of the chosen model, so later calls with the same ratings load both. Returns the
+    same as ``als_search``.
+    """
+    spark = split.sparkSession
+    rows = F.xxhash64("user_id", "movie_id", "rating", "split").cast("decimal(38, 0)")
+    n, total = split.agg(F.count(F.lit(1)), F.sum(rows)).first()
+    store = f"{folder}/model-search-{n}-{total}-{seed}"
+    try:
+        grid = spark.read.schema(GRID_SCHEMA + ", model string").parquet(store)
+    except AnalysisException:
+        found, model, _ = als_search(split.where("split = 'train'"), split.where("split = 'validation'"), seed=seed)
+        path = fresh_path(spark, "recommender")
+        model.save(path)
+        # Written last and as a whole, so a stored grid always has its model.
+        found.withColumn("model", F.lit(path)).coalesce(1).write.mode("append").parquet(store)
+        grid = spark.read.schema(GRID_SCHEMA + ", model string").parquet(store)
+    best = grid.where("chosen").orderBy("model").first()
+    # Two first calls at the same time store one grid each; either will do.
+    grid = grid.where(F.col("model") == best["model"]).drop("model")
+    return grid, ALSModel.load(best["model"]), (best["rank"], best["reg_param"], best["max_iter"])
+
+
 def baseline_gain(train_val: DataFrame, test: DataFrame, model_rmse: float) -> DataFrame:
     """RMSE of predicting the train-plus-validation mean, and the model's gain in percent."""
     mean = train_val.agg(F.avg("rating")).first()[0]
@@ -284,7 +314,7 @@ def baseline_gain(train_val: DataFrame, test: DataFrame, model_rmse: float) -> D
                            / F.col("baseline_rmse") * 100)
 
 
-def recommend(model, ratings: DataFrame, movies: DataFrame, user_id: int = 1, k: int = 50) -> DataFrame:
+def recommend(model, ratings: DataFrame, movies: DataFrame, user_id: int, k: int = 50) -> DataFrame:
     """The ``k`` best-scoring movies the user has not rated, with titles and ranks."""
     rated = ratings.where(F.col("user_id") == user_id).select("movie_id").distinct()
     candidates = movies.select("movie_id", "title").join(rated, "movie_id", "left_anti") \
@@ -294,3 +324,16 @@ def recommend(model, ratings: DataFrame, movies: DataFrame, user_id: int = 1, k:
     return best.select(F.row_number().over(Window.orderBy(F.desc("prediction"), F.asc("movie_id")))
                        .cast("int").alias("rank"), "movie_id", "title",
                        F.col("prediction").cast("double").alias("score"))
+
+
+def recommend_to_new_user(ratings: DataFrame, personal: DataFrame, movies: DataFrame, params: tuple[int, float, int],
+                          user_id: int = 0, k: int = 50, seed: int = 0) -> DataFrame:
+    """Recommendations for a user known only by the ``personal`` ratings.
+
+    A model with ``params`` (rank, regularisation, iterations) is trained on the
+    training split with these ratings added, since a factor model can score nobody
+    it wasn't trained with.
+    """
+    split = split_ratings(ratings, personal)
+    train = _materialise(als_input(split.where("split = 'train'")).select("user", "item", "rating"))
+    return recommend(_als(*params, seed).fit(train), split, movies, user_id, k)

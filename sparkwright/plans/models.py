@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.ml import learning as ml
+from sparkwright.session import shared_dir
 from sparkwright.sources.tables import load
 
 # Fixed seeds so reruns give the same fits.
@@ -70,9 +71,9 @@ def rating_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search(spark: SparkSession, data_dir: str):
+    """The ratings by split, and the stored search over them: grid, chosen model and its parameters."""
     split = rating_split(spark, data_dir)
-    return split, ml.als_search(split.where(F.col("split") == "train"),
-                                split.where(F.col("split") == "validation"), seed=ALS_SEED)
+    return split, ml.saved_search(split, shared_dir(spark), seed=ALS_SEED)
 
 
 def recommender_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +94,16 @@ def recommender_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
                        "n_total", "baseline_rmse", "gain_pct")
 
 
-def movie_recommendations(spark: SparkSession, data_dir: str, user_id: int = 1, k: int = 50) -> DataFrame:
-    """The fifty best-scoring movies user 1 has not rated, from the chosen model."""
-    _, (_, model, _) = _search(spark, data_dir)
-    return ml.recommend(model, load(spark, data_dir, "ratings"), load(spark, data_dir, "movies"),
-                        user_id, k)
+def movie_recommendations(spark: SparkSession, data_dir: str, personal: DataFrame, user_id: int = 0,
+                          k: int = 50) -> DataFrame:
+    """The best-scoring movies for a new user, given that user's ``personal`` ratings.
+
+    The model has the parameters that the search chose and is trained anew with
+    these ratings.
+    """
+    _, (_, _, params) = _search(spark, data_dir)
+    return ml.recommend_to_new_user(load(spark, data_dir, "ratings"), personal, load(spark, data_dir, "movies"),
+                                    params, user_id, k, ALS_SEED)
 
 
 RATING_SPLIT_SQL = """

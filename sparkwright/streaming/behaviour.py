@@ -22,9 +22,9 @@ from sparkwright.session import fresh_path
 from sparkwright.sources.tables import table_path
 from sparkwright.streaming import runner
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-PAGE_TEXT = r"^page[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+PAGE_TEXT = r"^page[0-9]+\z"
 
 PARSED_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("ts", T.TimestampType()),

@@ -88,6 +88,13 @@ def test_level_comes_from_the_first_line(spark):
                    2: ("INFO", "p.A.g(2)", "got [y]-[ERROR] here")}
 
 
+def test_a_thread_name_ends_on_its_own_line(spark):
+    rows = [("a", 1, "2016-05-17 09:37:29.123 [main] job started"), ("a", 2, "at [x] INFO a.B - tail"),
+            ("b", 1, "2016-05-17 09:37:29.123 [pool[1]] INFO a.B - done")]
+    got = {r.file: (r.layout, r.thread, r.level, r.msg) for r in al.load_records(_lines(spark, rows)).collect()}
+    assert got == {"a": (None, None, None, None), "b": ("thread", "[pool[1]]", "INFO", "done")}
+
+
 def test_files_without_headers_are_one_unmatched_record(spark):
     rows = [("a", i, f"java.io.IOException and a.b.C{i}Error") for i in range(1, 6)]
     rows += [("b", 1, "2016-01-01 00:00:00 x.Y1Error"), ("b", 2, "x.Y2Error x.Y3Error"), ("b", 3, "none"), ("b", 4, "x.Y4Error")]

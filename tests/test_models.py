@@ -146,17 +146,29 @@ def test_recommender_evaluation_covers_the_test_split(spark):
     assert abs(got["gain_pct"] - gain) < 1e-6
 
 
-def test_recommendations_exclude_rated_movies(spark):
-    path = data_dir("sf0.1")
-    recs = md.movie_recommendations(spark, path).collect()
-    assert recs
-    con = duck(path)
-    rated = {r[0] for r in con.execute("SELECT movie_id FROM ratings WHERE user_id = 1").fetchall()}
-    candidates = con.execute("SELECT count(*) FROM movies WHERE movie_id NOT IN "
-                             "(SELECT movie_id FROM ratings WHERE user_id = 1)").fetchall()[0][0]
-    assert len(recs) <= min(50, candidates) and not ({r.movie_id for r in recs} & rated)
-    scores = [r.score for r in recs]
-    assert scores == sorted(scores, reverse=True) and [r.rank for r in recs] == list(range(1, len(recs) + 1))
+def test_a_new_user_gets_movies_of_the_taste_shown(spark):
+    # Made-up ratings: even users love even movies, odd users odd ones.
+    rng = np.random.default_rng(6)
+    rows = [(u, m, 5 if u % 2 == m % 2 else 1, int(rng.integers(0, 6)))
+            for u in range(1, 41) for m in range(40) if rng.random() < 0.6]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, ts long")
+    movies = spark.createDataFrame([(m, f"m{m}") for m in range(45)], "movie_id long, title string")
+    personal = spark.createDataFrame([(0, m, 5, 0) for m in (1, 7, 13)], ratings.schema)
+    got = ml.recommend_to_new_user(ratings, personal, movies, (4, 0.1, 10), k=12).collect()
+    assert [r.rank for r in got] == list(range(1, 13)) and len({r.movie_id for r in got}) == 12
+    assert all(r.movie_id % 2 == 1 and r.movie_id not in (1, 7, 13) and r.movie_id < 40 for r in got)
+    assert [r.score for r in got] == sorted((r.score for r in got), reverse=True)
+
+
+def test_a_model_search_is_stored_and_loaded(spark, tmp_path, monkeypatch):
+    split = md.rating_split(spark, data_dir("sf0.001"))
+    first, _, params = ml.saved_search(split, str(tmp_path))
+    first = first.collect()
+    monkeypatch.setattr(ml, "als_search", None)  # a second search would fail
+    again, model, same = ml.saved_search(split.repartition(3), str(tmp_path))
+    assert sorted(again.collect()) == sorted(first) and same == params and model.rank == params[0]
+    with pytest.raises(TypeError):
+        ml.saved_search(split.limit(100), str(tmp_path))
 
 
 def test_least_squares_scores_unlabelled_rows(spark):

@@ -88,11 +88,11 @@ def test_popularity_two_batches(spark):
 
 def test_parse_rejects(spark):
     vals = ["page0|1|1|1", "page101|1|1|1", "page5|1|NaN|1", "page5|1|1", "page5|x|1|1",
-            "page5|1|1|1|", " page5 | 2 | .5 | -1 ", ""]
+            "page5|1|1|1|", " page5 | 2 | .5 | -1 ", "", "page7|1|2.0|3\n", "page7\n|1|2.0|3"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "msg_id long, value string") \
         .withColumn("ts", F.current_timestamp())
     assert [r.valid for r in bh.parse_behaviour(df).orderBy("msg_id").collect()] == \
-        [False, False, False, False, False, False, True, False]
+        [False, False, False, False, False, False, True, False, False, False]
 
 
 def test_windows_from_panes_match_direct_windows(spark):
