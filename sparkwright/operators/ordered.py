@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkwright.session import materialize
+
 
 def running_count(df: DataFrame, keys: Sequence[str], pos: str, flag: Column,
                   out: str = "record_no", block_size: int = 1 << 16) -> DataFrame:
@@ -41,6 +43,28 @@ def running_count(df: DataFrame, keys: Sequence[str], pos: str, flag: Column,
                  .drop("_flag", "_block", "_local", "_offset"))
 
 
+def number_in_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str], out: str = "number",
+                     size: str | None = None) -> DataFrame:
+    """Add ``out``, each row's place in its group from 0 in ``order``, and optionally the group's ``size``.
+
+    Spark sorts the rows over all tasks, whatever their groups; a task's rows are
+    then offset by how many of their group stand in the tasks before. Group columns
+    must not be null. Rows equal in ``order`` are numbered in any order.
+    """
+    groups = list(groups)
+    ordered = materialize(df.orderBy(*groups, *order).withColumn("_at", F.monotonically_increasing_id()), "ordered")
+    # The upper bits of such an id are the number of the task.
+    ordered = ordered.withColumn("_task", F.shiftright("_at", 33))
+    runs = materialize(ordered.groupBy(*groups, "_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first")), "runs")
+    whole = Window.partitionBy(*groups)
+    before = F.sum("_n").over(whole.orderBy("_task")) - F.col("_n")
+    shifts = runs.select(*groups, "_task", (before - F.col("_first")).alias("_shift"), F.sum("_n").over(whole).alias("_size"))
+    numbered = ordered.join(shifts, [*groups, "_task"]).withColumn(out, F.col("_at") + F.col("_shift"))
+    if size:
+        numbered = numbered.withColumn(size, F.col("_size"))
+    return numbered.drop("_at", "_task", "_shift", "_size")
+
+
 def next_in_order(df: DataFrame, keys: Sequence[str], ts: str, out: str = "next_ts",
                   bucket_seconds: int = 300) -> DataFrame:
     """Add ``out``: the key's next ``ts`` in time order (null for its last row).

@@ -13,13 +13,18 @@ copying each message into all 300 windows it belongs to.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.utils import AnalysisException
 
 from sparkwright.operators.ordered import next_in_order, running_count
 from sparkwright.session import fresh_path
-from sparkwright.sources.tables import table_path
+from sparkwright.sources import topic
+from sparkwright.sources.tables import load, table_path
 from sparkwright.streaming import runner
 
 INT_TEXT = r"^[+-]?[0-9]+\z"
@@ -111,28 +116,29 @@ def pane_counts(valid: DataFrame, pane_seconds: int = 2) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n"))
 
 
-def windows_from_panes(panes: DataFrame, size_seconds: int = 600, slide_seconds: int = 2) -> DataFrame:
-    """Sliding-window counts from pane counts (panes must be ``slide_seconds`` long).
+def windows_from_panes(panes: DataFrame, size_seconds: int = 600, slide_seconds: int = 2,
+                       key: str = "page") -> DataFrame:
+    """Sliding-window counts per ``key`` from pane counts (panes must be ``slide_seconds`` long).
 
     A pane's count is added where its first window starts and taken off after its
     last one. The running sum between two such changes is the count of every
     window that starts there, so no rows arise but those of the result. Sums run
-    in bounded blocks of time, which keeps a busy page from filling one task.
+    in bounded blocks of time, which keeps a busy key from filling one task.
     """
     slide_us = slide_seconds * 1_000_000
     step = F.floor(F.unix_micros("batch_start") / slide_us)
     change = lambda at, n: F.struct(at.alias("step"), n.alias("change"))
-    changes = (panes.select("page", F.explode(F.array(
+    changes = (panes.select(key, F.explode(F.array(
         change(step - (size_seconds // slide_seconds - 1), F.col("n")), change(step + 1, -F.col("n")))).alias("c"))
-        .groupBy("page", "c.step").agg(F.sum("c.change").alias("change"))
+        .groupBy(key, "c.step").agg(F.sum("c.change").alias("change"))
         .withColumn("at", F.timestamp_micros(F.col("step") * slide_us)))
-    counts = running_count(changes, ["page"], "step", F.col("change"), out="n")
-    spans = next_in_order(counts, ["page"], "at", "until", bucket_seconds=86_400).where("n > 0")
+    counts = running_count(changes, [key], "step", F.col("change"), out="n")
+    spans = next_in_order(counts, [key], "at", "until", bucket_seconds=86_400).where("n > 0")
     last = F.floor(F.unix_micros("until") / slide_us) - 1
     start = F.col("start") * slide_us
-    return (spans.select("page", "n", F.explode(F.sequence("step", last)).alias("start"))
+    return (spans.select(key, "n", F.explode(F.sequence("step", last)).alias("start"))
                  .select(F.timestamp_micros(start).alias("window_start"),
-                         F.timestamp_micros(start + size_seconds * 1_000_000).alias("window_end"), "page", "n"))
+                         F.timestamp_micros(start + size_seconds * 1_000_000).alias("window_end"), key, "n"))
 
 
 def encode_behaviour(rows: DataFrame) -> DataFrame:
@@ -223,6 +229,93 @@ def hot_pages(spark: SparkSession, data_dir: str, out: str | None = None, k: int
     return runner.last_batch(spark, out + "/tops", schema)
 
 
+class ContinuedScore(StatefulProcessor):
+    """The score of one part of a page's messages, continued from a starting score."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.scores = handle.getValueState("scores", "start_score double, score double")
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.scores.update((initialState["score"], initialState["score"]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        start, score = self.scores.get() if self.scores.exists() else (0.0, 0.0)
+        score = sum((row["added"] for row in rows), score)
+        self.scores.update((start, score))
+        yield Row(page=key[0], part=key[1], start_score=start, score=score)
+
+    def close(self) -> None:
+        pass
+
+
+PART_SCHEMA = T.StructType([T.StructField("page", T.StringType()), T.StructField("part", T.IntegerType()),
+                            T.StructField("start_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
+
+
+def continued_scores(valid: DataFrame, start: DataFrame, parts: int = 16) -> DataFrame:
+    """Running scores of a stream of valid messages, loaded with ``start(page, score)`` when it first starts.
+
+    A page's messages are dealt over ``parts`` states by ``msg_id``, so a busy page
+    keeps several tasks busy; the starting score belongs to part 0. A restarted
+    stream takes all scores from its checkpoint and ignores ``start``.
+    """
+    part = F.pmod(F.xxhash64("msg_id"), F.lit(parts)).cast("int").alias("part")
+    added = contribution(F.col("clicks"), F.col("stay"), F.col("like")).alias("added")
+    initial = start.select("page", F.lit(0).alias("part"), "score").groupBy("page", "part")
+    return valid.select("page", part, added).groupBy("page", "part").transformWithState(
+        ContinuedScore(), PART_SCHEMA, "Update", "None", initial)
+
+
+def popularity_backfill(spark: SparkSession, data_dir: str, out: str | None = None, trigger: str | None = None,
+                        cutoff: str = "2016-07-01 00:00:00+00:00") -> DataFrame:
+    """Page popularity continued from stored history instead of replaying its messages.
+
+    Messages before ``cutoff`` are summed up once and stored as starting scores; the
+    stream loads these into its state and takes in only later messages. Returns the
+    starting and the current score of every page, those without new messages included.
+    """
+    out = out or fresh_path(spark, "popularity-backfill")
+    recent = F.col("ts") >= F.lit(cutoff).cast("timestamp")
+    try:
+        # A resumed stream keeps the scores it was started with, whatever happened to the history.
+        start = spark.read.schema(SCORE_SCHEMA).parquet(f"{out}/start")
+    except AnalysisException:
+        history = load(spark, data_dir, "behaviour_msgs").where(~recent)
+        with_initial(page_scores(valid_messages(history)), INITIAL_SCORES).write.parquet(f"{out}/start")
+        start = spark.read.schema(SCORE_SCHEMA).parquet(f"{out}/start")
+    scores = continued_scores(valid_messages(_stream(spark, data_dir).where(recent)), start)
+    runner.run_to_end(runner.run_changelog(scores, f"{out}/changes", f"{out}/ck", ["page", "part"], trigger), trigger)
+    live = runner.latest_state(spark, f"{out}/changes", PART_SCHEMA, ["page", "part"])
+    added = live.groupBy("page").agg(F.sum(F.col("score") - F.col("start_score")).alias("added"))
+    start_score = F.coalesce(start["score"], F.lit(0.0))
+    return start.join(added, "page", "full").select(
+        "page", start_score.alias("start_score"), (start_score + F.coalesce("added", F.lit(0.0))).alias("score"))
+
+
+def behaviour_topic_relay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Send behaviour messages through a topic; the consumer stops halfway and resumes.
+
+    The older half is published and consumed. The consumer is then stopped, the newer
+    half is published, and a new consumer goes on from the checkpoint. Every message
+    arrives once, with the partition and offset it had in the topic.
+    """
+    out = out or fresh_path(spark, "relay")
+    msgs = load(spark, data_dir, "behaviour_msgs").select(
+        "partition", F.col("msg_id").cast("string").alias("key"), "ts", "value")
+    half = msgs.agg(F.percentile_approx("ts", 0.5)).first()[0]
+    for part in (msgs.where(F.col("ts") < F.lit(half)), msgs.where(F.col("ts") >= F.lit(half))):
+        topic.publish(part, f"{out}/topic")
+        relay_topic(spark, f"{out}/topic", out)
+    return (runner.read_batches(spark, f"{out}/messages", T.StructType.fromDDL(topic.MESSAGE))
+            .select("partition", "offset", F.col("key").cast("long").alias("msg_id"), "ts", "value"))
+
+
+def relay_topic(spark: SparkSession, path: str, out: str, trigger: str | None = None) -> None:
+    """Copy a topic's new messages to ``out/messages``, each once, and stop at its present end."""
+    runner.run_to_end(runner.run_per_batch(topic.read_topic_stream(spark, path), {f"{out}/messages": lambda batch: batch},
+                                           f"{out}/ck", trigger, output_mode="append"), trigger)
+
+
 PANE_SCHEMA = T.StructType([T.StructField("batch_start", T.TimestampType()),
                             T.StructField("page", T.StringType()),
                             T.StructField("n", T.LongType())])
@@ -301,3 +394,14 @@ FROM (SELECT page, epoch_us(ts) - epoch_us(ts) % 2000000 - k * 2000000 AS s
       FROM v, range(0, 300) r(k))
 GROUP BY s, page
 """
+
+POPULARITY_BACKFILL_SQL = _VALID_SQL + """,
+s AS (SELECT page, ts < TIMESTAMP '2016-07-01 00:00:00' AS old, 0.8 * clicks + 0.8 * stay + "like" AS score FROM v
+      UNION ALL SELECT 'page1', true, 0.0)
+SELECT page, coalesce(sum(score) FILTER (WHERE old), 0.0) AS start_score, sum(score) AS score FROM s GROUP BY page
+"""
+
+BEHAVIOUR_TOPIC_RELAY_SQL = """
+SELECT partition, row_number() OVER (PARTITION BY partition ORDER BY ts, msg_id) - 1 AS "offset", msg_id, ts, value
+FROM behaviour_msgs
+"""

@@ -6,8 +6,10 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkwright.plans import text as tx
+from sparkwright.sources import topic
 from sparkwright.streaming import behaviour as bh
 from sparkwright.streaming import runner
 from sparkwright.streaming import words as wd
@@ -143,3 +145,70 @@ def test_state_is_read_from_the_last_snapshot(spark, tmp_path):
     spark.createDataFrame([("k2", 99)], schema).write.mode("overwrite").parquet(f"{out}/batch_id=2")
     state = runner.latest_state(spark, out, schema, ["word"])
     assert {r.word: r.n for r in state.collect()} == {"k0": 2, "k1": 2, "k2": 1, "all": 5}
+
+
+def test_backfilled_popularity_counts_the_start_once(spark, tmp_path):
+    folder, table, staged = _split_table(
+        spark, tmp_path, [F.col("msg_id") % 2 == 0, (F.col("msg_id") % 2 == 1) | (F.col("msg_id") % 7 == 0)])
+    path, out = data_dir("sf0.01"), str(tmp_path / "out")
+    expected = duck(path).execute(bh.POPULARITY_BACKFILL_SQL).df()
+    assert_same_rows(bh.popularity_backfill(spark, path), expected)
+    os.link(staged[0], table / "part-0.parquet")
+    first = {r.page: r for r in bh.popularity_backfill(spark, folder, out=out).collect()}
+    # History that arrives after the first start no longer changes the starting scores.
+    os.link(staged[1], table / "part-1.parquet")
+    final = {r.page: r for r in bh.popularity_backfill(spark, folder, out=out).collect()}
+    assert {p: r.start_score for p, r in first.items()} == {p: final[p].start_score for p in first}
+    added = {r.page: r.score - r.start_score for r in expected.itertuples()}
+    assert {p: round(r.score - r.start_score, 6) for p, r in final.items()} == {p: round(a, 6) for p, a in added.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_relay_delivers_every_message_once(spark, folder):
+    path = data_dir(folder)
+    got = bh.behaviour_topic_relay(spark, path)
+    assert_same_rows(got, duck(path).execute(bh.BEHAVIOUR_TOPIC_RELAY_SQL).df())
+
+
+def test_broken_publications_are_never_read(spark, tmp_path):
+    path, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    message = lambda i: (i % 2, str(i), f" text\n{i} ")
+    frame = lambda ids: spark.createDataFrame([message(i) for i in ids], "partition int, key string, value string").withColumn(
+        "ts", F.timestamp_seconds(F.lit(0)))
+    topic.publish(frame(range(8, 12)), path)
+    bh.relay_topic(spark, path, out)
+    with pytest.raises(Exception, match="broke"):
+        topic.publish(frame(range(12, 20)).withColumn("value", F.raise_error(F.lit("broke"))), path)
+    # What a publication wrote without entering it in the log doesn't count either.
+    frame([1]).select("partition", "key", "value", F.lit(4).cast("long").alias("offset"), F.lit(0).cast("long").alias("ts")) \
+        .write.partitionBy("partition").parquet(f"{path}/messages_left_over")
+    for ids in (range(12, 20), range(20, 21)):
+        topic.publish(frame(ids), path)
+        bh.relay_topic(spark, path, out)
+    bh.relay_topic(spark, path, out)
+    rows = runner.read_batches(spark, f"{out}/messages", T.StructType.fromDDL(topic.MESSAGE)).collect()
+    assert sorted((r.partition, r.offset, r.key, r.value) for r in rows) == sorted(
+        (i % 2, (i - 8) // 2, str(i), f" text\n{i} ") for i in range(8, 21))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_windowed_words_match_reference_sql(spark, folder, tmp_path):
+    path = data_dir(folder)
+    assert_same_rows_in_duckdb(wd.windowed_word_count(spark, path), duck(path), wd.WINDOWED_WORD_COUNT_SQL, str(tmp_path / "got"))
+
+
+def test_late_words_count_within_the_delay_and_old_panes_are_forgotten(spark, tmp_path):
+    table, out, ck = tmp_path / "messages", str(tmp_path / "panes"), str(tmp_path / "ck")
+    state = []
+    # Minutes of made-up messages, one file a batch: 11 is late but within the delay of 30, 2 is too late then.
+    for minutes in ([0, 1, 12], [20], [11], [60], [61, 2], [62]):
+        spark.createDataFrame([(m * 60, "a  b") for m in minutes], "time long, text string") \
+            .select(F.timestamp_seconds("time").alias("time"), "text").coalesce(1).write.mode("append").parquet(str(table))
+        query = runner.run_changelog(wd.pane_words(runner.read_table_stream(spark, str(table)), "30 minutes"), out, ck,
+                                     ["batch_start", "word"])
+        runner.run_to_end(query)
+        state.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    got = runner.latest_state(spark, out, wd.PANE_SCHEMA, ["batch_start", "word"])
+    seen = {(r.t // 60, r.word): r.n for r in got.withColumn("t", F.unix_timestamp("batch_start")).collect()}
+    assert seen == {(m, w): 1 for m in (0, 1, 11, 12, 20, 60, 61, 62) for w in ("a", "", "b")}
+    assert max(state) == 15 and state[-1] == 9
