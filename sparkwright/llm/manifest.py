@@ -18,9 +18,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkwright.operators.ordered import number_in_groups
 from sparkwright.session import materialize
 
 HEX = 64  # digits of a SHA-256 digest
@@ -59,27 +60,12 @@ class Manifest:
     root: str | None
 
 
-def _ranked(rows: DataFrame, order: list[str]) -> DataFrame:
-    """``rows`` with ``rank``, the place in its ``group`` from 0, and the group's size ``n``.
-
-    Spark sorts the rows over all tasks; a task's rows are offset by how many of
-    their group come in the tasks before, so no group is ordered in one task.
-    """
-    ordered = materialize(rows.orderBy("group", *order).withColumn("_at", F.monotonically_increasing_id()), "ordered")
-    ordered = ordered.withColumn("_task", F.shiftright("_at", 33))
-    runs = materialize(ordered.groupBy("group", "_task").agg(F.count(F.lit(1)).alias("n"), F.min("_at").alias("first")), "runs")
-    whole = Window.partitionBy("group")
-    before = F.sum("n").over(whole.orderBy("_task")) - F.col("n")
-    shifts = runs.select("group", "_task", (before - F.col("first")).alias("_shift"), F.sum("n").over(whole).alias("n"))
-    return (ordered.join(shifts, ["group", "_task"]).withColumn("rank", F.col("_at") + F.col("_shift"))
-                   .drop("_at", "_task", "_shift"))
-
-
 def _grow(rows: DataFrame, order: list[str]) -> Tree:
     """Build the tree of every group of ``rows(group, digest, ...)`` from the leaves up."""
     # A tree of n leaves is as high as n - 1 has hexadecimal digits.
     height = F.when(F.col("n") > 1, F.length(F.hex(F.col("n") - 1))).otherwise(0)
-    leaves = materialize(_ranked(rows, order).withColumn("height", height).drop("n"), "leaves")
+    ranked = number_in_groups(rows, ["group"], order, out="rank", size="n")
+    leaves = materialize(ranked.withColumn("height", height).drop("n"), "leaves")
     nodes, levels = leaves, []
     roots = [leaves.where("height = 0")]
     for level in range(1, (leaves.agg(F.max("height")).first()[0] or 0) + 1):
