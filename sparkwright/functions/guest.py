@@ -136,6 +136,9 @@ def checkin_hour(checkin: Column | str) -> Column:
             .otherwise(F.hour(parsed).cast("string")))
 
 
+STATUSES = ["qualified", "bad_format", "bad_province", "malformed"]
+
+
 def id_status(fields: Column | str) -> Column:
     """Routing status of a split guest line.
 

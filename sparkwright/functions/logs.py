@@ -26,6 +26,9 @@ MILLI_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # Exception or error class names mentioned in a record, e.g. java.io.IOException.
 EXCEPTION_PATTERN = r"([a-z][a-z0-9_]*\.)+[A-Z][A-Za-z0-9_]*(Exception|Error)"
 
+# A line of a stack trace inside a record; group 1 is the code it names.
+STACK_PATTERN = r"\n\tat ([^(\n]*)"
+
 # Web access logs. Combined format: the request is one quoted field and the
 # size may be "-"; common format: three request parts and a numeric size.
 # Both match at the start of the line; trailing text is ignored.

@@ -14,7 +14,7 @@ as per-partition top-k rather than a sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions import guest as g
@@ -200,11 +200,13 @@ def format_validation(lines: DataFrame) -> DataFrame:
 def write_routed(routed: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write each status's lines to its own folder ``status=<status>`` below ``path``.
 
-    Returns the per-status row counts read back from the written files, which
-    for Parquet come from file metadata alone.
+    Returns the rows per status (``status, count``), counted by the write itself, so
+    neither the input nor the output is read again.
     """
-    routed.write.partitionBy("status").format(fmt).mode("error").save(path)
-    return routed.sparkSession.read.format(fmt).load(path).groupBy("status").count()
+    written = Observation()
+    counts = [F.count_if(F.col("status") == s).alias(s) for s in g.STATUSES]
+    routed.observe(written, *counts).write.partitionBy("status").format(fmt).mode("error").save(path)
+    return routed.sparkSession.createDataFrame([(s, n) for s, n in written.get.items() if n], "status string, count long")
 
 
 # ----------------------------------------------------------------------------

@@ -9,11 +9,13 @@ and attaches titles only to the few rows that survive a top-k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from sparkwright.operators.relational import (count_by, lookup, semi_join, top_k,
                                               top_k_per_group)
+from sparkwright.session import fresh_path, materialize
 from sparkwright.sources.files import cast_columns, read_delimited
 from sparkwright.sources.tables import load
 
@@ -43,6 +45,64 @@ def with_titles(df: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup(df, movies.select("movie_id", "title"), "movie_id", "left")
 
 
+def store_rating_days(ratings: DataFrame, store: str) -> None:
+    """Add each day of ``ratings`` that ``store`` lacks, as bitmaps of the users and movies seen on it.
+
+    Bitmaps merge exactly, so nothing else of the day is needed later. A day is stored
+    once, when complete; loading it again changes nothing.
+    """
+    days = ratings.withColumn("day", F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts") / 86_400).cast("int")))
+    stored = _stored_days(ratings.sparkSession, store).select("day").distinct()
+    seen = lambda kind: F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"))
+    ids = days.join(F.broadcast(stored), "day", "left_anti").select("day", F.inline(F.array(seen("user"), seen("movie"))))
+    (ids.groupBy("day", "kind", F.bitmap_bucket_number("id").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits"), F.count(F.lit(1)).alias("n"))
+        .repartition("day").write.mode("append").partitionBy("day").parquet(store))
+
+
+def _stored_days(spark: SparkSession, store: str) -> DataFrame:
+    schema = "kind string, bucket long, bits binary, n long, day date"
+    try:
+        return spark.read.schema(schema).parquet(store)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def audience_by_day(spark: SparkSession, store: str) -> DataFrame:
+    """Ratings, active and new raters per stored day, with all users and movies seen so far (exact)."""
+    days = Window.partitionBy("kind", "bucket").orderBy("day")
+    stored = (_stored_days(spark, store).withColumn("total", F.bitmap_count(F.bitmap_or_agg("bits").over(days)))
+              .withColumn("new", F.col("total") - F.coalesce(F.lag("total").over(days), F.lit(0))))
+    of = lambda kind, value: F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), F.lit(0))
+    per_day = stored.groupBy("day").agg(
+        of("user", F.col("n")).alias("n_ratings"), of("user", F.bitmap_count("bits")).alias("active_users"),
+        of("user", F.col("new")).alias("new_users"), of("movie", F.col("new")).alias("new_movies"))
+    # One row per day, however many ratings there are.
+    so_far = Window.orderBy("day")
+    return per_day.select("day", "n_ratings", "active_users", "new_users", F.sum("new_users").over(so_far).alias("total_users"),
+                          F.sum("new_movies").over(so_far).alias("total_movies"))
+
+
+def similar_movies(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """For every rated movie, the ``k`` others whose audiences overlap most with its own (Jaccard similarity).
+
+    Only movies that share a user meet, each pair once; the pairs are counted before
+    they are shuffled. Repeated ratings count once.
+    """
+    seen = materialize(ratings.select("user_id", "movie_id").distinct(), "audiences")
+    sizes = materialize(count_by(seen, "movie_id", name="size"), "audience-sizes")
+    pairs = (seen.join(seen.select("user_id", F.col("movie_id").alias("other")), "user_id")
+                 .where("movie_id < other").groupBy("movie_id", "other").agg(F.count(F.lit(1)).alias("n_common")))
+    rated = (lookup(lookup(pairs, sizes, "movie_id", "inner"), sizes.select(F.col("movie_id").alias("other"), F.col("size").alias("other_size")), "other", "inner")
+             .withColumn("similarity", F.col("n_common") / (F.col("size") + F.col("other_size") - F.col("n_common"))))
+    side = lambda a, b: F.struct(F.col(a).alias("movie_id"), F.col(b).alias("similar_id"))
+    both = rated.select("n_common", "similarity", F.inline(F.array(side("movie_id", "other"), side("other", "movie_id"))))
+    best = top_k_per_group(both, ["movie_id"], [F.desc("similarity"), F.asc("similar_id")], k, spread_by=["similar_id"])
+    titles = movies.select(F.col("movie_id").alias("similar_id"), "title")
+    return lookup(best, titles, "similar_id", "left").select(
+        "movie_id", F.col("rank").cast("int").alias("rank"), "similar_id", "title", "n_common", "similarity")
+
+
 def genre_audience(ratings: DataFrame, movies: DataFrame, viewers: DataFrame) -> DataFrame:
     """Ratings, raters, films and mean rating per genre, gender and age band.
 
@@ -132,6 +192,17 @@ def genre_audience_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_audience(*[load(spark, data_dir, t) for t in ("ratings", "movies", "viewers")])
 
 
+def audience_growth(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """How does the rating audience grow? Brings the stored days up to date and reports on all of them."""
+    store = store or fresh_path(spark, "rating-days")
+    store_rating_days(load(spark, data_dir, "ratings"), store)
+    return audience_by_day(spark, store)
+
+
+def similar_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar_movies(load(spark, data_dir, "ratings"), load(spark, data_dir, "movies"))
+
+
 def rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_summary(_t(spark, data_dir, "ratings"))
 
@@ -218,3 +289,26 @@ SELECT genre, gender, age, count(*) AS n_ratings, count(DISTINCT r.user_id) AS n
 FROM ratings r JOIN g USING (movie_id) JOIN viewers v ON r.user_id = v.user_id
 WHERE genre <> '' GROUP BY genre, gender, age
 """
+
+AUDIENCE_GROWTH_SQL = """
+WITH r AS (SELECT user_id, movie_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day FROM ratings),
+u AS (SELECT min(day) AS day, count(*) AS n FROM (SELECT user_id, min(day) AS day FROM r GROUP BY 1) GROUP BY day),
+m AS (SELECT min(day) AS day, count(*) AS n FROM (SELECT movie_id, min(day) AS day FROM r GROUP BY 1) GROUP BY day),
+d AS (SELECT day, count(*) AS n_ratings, count(DISTINCT user_id) AS active_users FROM r GROUP BY day)
+SELECT day, n_ratings, active_users, CAST(coalesce((SELECT n FROM u WHERE u.day = d.day), 0) AS BIGINT) AS new_users,
+       CAST((SELECT sum(n) FROM u WHERE u.day <= d.day) AS BIGINT) AS total_users,
+       CAST((SELECT sum(n) FROM m WHERE m.day <= d.day) AS BIGINT) AS total_movies
+FROM d
+"""
+
+SIMILAR_MOVIES_SQL = """
+WITH s AS (SELECT DISTINCT user_id, movie_id FROM ratings),
+z AS (SELECT movie_id, count(*) AS size FROM s GROUP BY 1),
+p AS (SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS n_common
+      FROM s a JOIN s b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+j AS (SELECT p.*, n_common / (za.size + zb.size - n_common) AS similarity
+      FROM p JOIN z za ON p.movie_id = za.movie_id JOIN z zb ON p.similar_id = zb.movie_id),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS INT) AS rank FROM j)
+SELECT k.movie_id, rank, similar_id, title, n_common, similarity
+FROM k LEFT JOIN movies ON movies.movie_id = k.similar_id WHERE rank <= 10
+"""

@@ -17,6 +17,7 @@ from sparkwright.functions.time import parse_date, with_calendar
 from sparkwright.ml.learning import read_vectors
 from sparkwright.operators.relational import count_by, lookup, top_k
 from sparkwright.session import fresh_name, fresh_path, materialize
+from sparkwright.sources import jdbc as jdbc_io
 from sparkwright.sources.files import read_libsvm, read_lines, register_json_table
 from sparkwright.sources.tables import load
 
@@ -145,6 +146,46 @@ def buyer_retention(purchases: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("buyers") / first)
 
 
+def buyer_accounts(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per buyer: whether a member, orders, money spent, first and last order day.
+
+    Copies of an order count once. An order with an impossible date counts, but gives no day.
+    """
+    day = parse_date(F.col("order_date"), "yyyy-M-d")
+    accounts = purchases.dropDuplicates(["order_id"]).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum("price").alias("spent"),
+        F.min(day).alias("first_order"), F.max(day).alias("last_order"))
+    known = members.select("user_id").distinct().withColumn("known", F.lit(True))
+    return lookup(accounts, known, "user_id", "left").select(
+        "user_id", F.coalesce("known", F.lit(False)).alias("known"), "n_orders", "spent", "first_order", "last_order")
+
+
+def save_buyer_tables(purchases: DataFrame, members: DataFrame, totals: str, profiles: str, buckets: int = 64) -> None:
+    """Save orders per buyer and product, and member profiles, as catalog tables bucketed by ``user_id``.
+
+    Joins and groupings by buyer then read matching buckets and shuffle nothing. An
+    account with very many orders has one row per product, so no bucket is large.
+    """
+    orders = purchases.dropDuplicates(["order_id"]).groupBy("user_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum("price").alias("revenue"))
+    people = members.select("user_id", "region", "role", "gender").dropDuplicates(["user_id"])
+    for rows, table in ((orders, totals), (people, profiles)):
+        # One task per bucket, so each is one file.
+        (rows.repartition(buckets, "user_id").write.mode("overwrite").bucketBy(buckets, "user_id").sortBy("user_id")
+             .saveAsTable(table))
+
+
+def segment_sales(totals: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Orders, buyers and revenue per product and customer group, from the tables of ``save_buyer_tables``.
+
+    Buyers who are no members form groups of their own, with ``known`` false.
+    """
+    sold = totals.join(profiles.withColumn("known", F.lit(True)), "user_id", "left")
+    group = ["product_id", F.coalesce("known", F.lit(False)).alias("known"), "region", "role", "gender"]
+    return sold.groupBy(*group).agg(F.sum("n_orders").alias("n_orders"), F.count(F.lit(1)).alias("n_buyers"),
+                                    F.sum("revenue").alias("revenue"))
+
+
 def spend_vectors(purchases: DataFrame, members: DataFrame, products: int = 10) -> DataFrame:
     """Per member with orders: ``label`` (age) and ``features``, the money spent on each product.
 
@@ -187,6 +228,21 @@ def _t(spark, data_dir, name):
     return load(spark, data_dir, name)
 
 
+def refresh_buyer_accounts(spark: SparkSession, data_dir: str, url: str, table: str = "buyer_accounts") -> DataFrame:
+    """Bring a database table of buyer accounts up to date and return it."""
+    accounts = buyer_accounts(_t(spark, data_dir, "purchases"), _t(spark, data_dir, "members"))
+    jdbc_io.upsert_jdbc(accounts, url, table, "user_id")
+    return jdbc_io.read_jdbc(spark, url, table)
+
+
+def segment_sales_job(spark: SparkSession, data_dir: str, totals: str | None = None,
+                      profiles: str | None = None) -> DataFrame:
+    """Which customer groups buy which products?"""
+    totals, profiles = totals or fresh_name("buyer_products"), profiles or fresh_name("buyer_profiles")
+    save_buyer_tables(_t(spark, data_dir, "purchases"), _t(spark, data_dir, "members"), totals, profiles)
+    return segment_sales(spark.table(totals), spark.table(profiles))
+
+
 def orders_in_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_in_year(_t(spark, data_dir, "purchases"), _t(spark, data_dir, "members"))
 
@@ -364,3 +420,21 @@ m AS (SELECT DISTINCT user_id, age FROM members)
 SELECT CAST(age AS DOUBLE) AS label, [{sums}] AS features
 FROM o JOIN m USING (user_id) GROUP BY user_id, age
 """.replace("{sums}", ", ".join(f"CAST(coalesce(sum(price) FILTER (WHERE product_id = {p}), 0) AS DOUBLE)" for p in range(1, 11)))
+
+_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM purchases),
+m AS (SELECT DISTINCT ON (user_id) * FROM members)
+"""
+
+BUYER_ACCOUNTS_SQL = _ORDERS_SQL + """
+SELECT user_id, user_id IN (SELECT user_id FROM m) AS known, count(*) AS n_orders, CAST(sum(price) AS BIGINT) AS spent,
+       CAST(min(try_strptime(order_date, '%Y-%-m-%-d')) AS DATE) AS first_order,
+       CAST(max(try_strptime(order_date, '%Y-%-m-%-d')) AS DATE) AS last_order
+FROM o GROUP BY user_id
+"""
+
+SEGMENT_SALES_SQL = _ORDERS_SQL + """
+SELECT product_id, m.user_id IS NOT NULL AS known, region, role, gender, count(*) AS n_orders,
+       count(DISTINCT o.user_id) AS n_buyers, CAST(sum(price) AS BIGINT) AS revenue
+FROM o LEFT JOIN m ON o.user_id = m.user_id GROUP BY ALL
+"""

@@ -24,6 +24,7 @@ CASES = [
     (al.log_busiest_hours, al.LOG_BUSIEST_HOURS_SQL, True),
     (al.log_layout_coverage, al.LOG_LAYOUT_COVERAGE_SQL, False),
     (al.log_message_search, al.LOG_MESSAGE_SEARCH_SQL, False),
+    (al.error_triage, al.ERROR_TRIAGE_SQL, False),
     (al.log_exception_matches, al.LOG_EXCEPTION_MATCHES_SQL, False),
 ]
 

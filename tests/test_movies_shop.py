@@ -17,6 +17,9 @@ CASES = [
     (mv.popular_by_gender_job, mv.POPULAR_BY_GENDER_SQL, False),
     (mv.movie_audience_job, mv.MOVIE_AUDIENCE_SQL, False),
     (mv.rated_movie_titles, mv.RATED_MOVIE_TITLES_SQL, False),
+    (mv.audience_growth, mv.AUDIENCE_GROWTH_SQL, False),
+    (mv.similar_movies_job, mv.SIMILAR_MOVIES_SQL, False),
+    (sh.segment_sales_job, sh.SEGMENT_SALES_SQL, False),
     (sh.orders_in_year_job, sh.ORDERS_IN_YEAR_SQL, False),
     (sh.orders_of_member, sh.ORDERS_OF_MEMBER_SQL, False),
     (sh.member_price_stats, sh.MEMBER_PRICE_STATS_SQL, False),
@@ -69,3 +72,31 @@ def test_top_k_per_group_is_exact_with_spread(spark):
         want[g_] = sorted([r for r in rows if r[0] == g_], key=lambda r: (-r[2], r[1]))[:5]
     got_rows = sorted((r.g, r.rank, r.id) for r in got.collect())
     assert got_rows == sorted((g_, i + 1, r[1]) for g_ in want for i, r in enumerate(want[g_]))
+
+
+def test_days_stored_one_at_a_time_give_the_same_growth(spark, tmp_path):
+    path, store = data_dir("sf0.001"), str(tmp_path / "days")
+    ratings = spark.read.parquet(f"{path}/ratings.parquet").where("ts < 957139200 + 5 * 86400").withColumn(
+        "day", F.floor(F.col("ts") / 86_400))
+    days = [r.day for r in ratings.select("day").distinct().collect()]
+    assert len(days) > 1
+    for day in [*days, days[0]]:  # in no order, and the first one twice
+        mv.store_rating_days(ratings.where(F.col("day") == day).drop("day"), store)
+    whole = str(tmp_path / "whole")
+    mv.store_rating_days(ratings.drop("day"), whole)
+    assert sorted(mv.audience_by_day(spark, store).collect()) == sorted(mv.audience_by_day(spark, whole).collect())
+
+
+def test_buyers_join_and_group_without_a_shuffle(spark):
+    path = data_dir("sf0.001")
+    load = lambda name: spark.read.parquet(f"{path}/{name}.parquet")
+    sh.save_buyer_tables(load("purchases"), load("members"), "bucketed_totals", "bucketed_profiles", buckets=8)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales = sh.segment_sales(spark.table("bucketed_totals"), spark.table("bucketed_profiles"))
+        plan = sales._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "hashpartitioning(user_id" not in plan
+        assert_same_rows(sales, duck(path).execute(sh.SEGMENT_SALES_SQL).df())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

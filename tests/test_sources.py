@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkwright.ml import learning as ml
@@ -153,3 +154,46 @@ def test_small_relational_operators(spark):
     combined = rel.one_row(a.agg(F.count(F.lit(1)).alias("n_a")), b.agg(F.max("v").alias("top_b"))).first()
     assert (combined.n_a, combined.top_b) == (3, "z")
     assert [r.k for r in rel.top_k(rel.union_all(a, b), [F.desc("k")], 3).collect()] == [3, 2, 2]
+
+
+def test_a_database_export_happens_once(spark):
+    url = embedded_database()
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "n int, t string")
+    jd.append_once(rows, url, "exported", "monday")
+    jd.append_once(rows, url, "exported", "monday")
+    with pytest.raises(Exception, match="(?i)truncat|varchar"):
+        jd.append_once(rows.unionByName(rows.withColumn("t", F.repeat("t", 400))), url, "exported", "tuesday")
+    jd.append_once(rows.where("n = 2"), url, "exported", "tuesday")
+    got = jd.read_jdbc(spark, url, "exported").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, "a"), (1, "a"), (2, None), (2, None)]
+
+
+def test_rows_of_a_repeated_task_are_recognised(spark, monkeypatch):
+    # As if every task had committed its rows and was then run again.
+    once = jd._through_staging
+    monkeypatch.setattr(jd, "_through_staging", lambda df, *rest: once(df.unionAll(df), *rest))
+    url = embedded_database()
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "n int, t string")
+    jd.append_once(rows, url, "appended", "x")
+    jd.upsert_jdbc(rows.distinct(), url, "replaced", "n")
+    assert jd.read_jdbc(spark, url, "appended").count() == 3 and jd.read_jdbc(spark, url, "replaced").count() == 2
+
+
+def test_replacing_rows_keeps_all_others(spark):
+    url = embedded_database()
+    frame = lambda rows: spark.createDataFrame(rows, "k string, n int")
+    jd.upsert_jdbc(frame([("a", 1), ("b", 2)]), url, "kept", "k")
+    with pytest.raises(Exception, match="(?i)truncat|varchar"):
+        jd.upsert_jdbc(frame([("b", 7), ("x" * 300, 0)]), url, "kept", "k")
+    jd.upsert_jdbc(frame([("b", 3), ("c", 4)]), url, "kept", "k")
+    assert sorted(map(tuple, jd.read_jdbc(spark, url, "kept").collect())) == [("a", 1), ("b", 3), ("c", 4)]
+
+
+def test_ranges_of_a_skewed_key_are_balanced(spark):
+    url = embedded_database()
+    keys = [5] * 300 + [None] * 3 + list(range(10, 510))
+    jd.write_jdbc(spark.createDataFrame([(k,) for k in keys], "k long"), url, "skewed")
+    for n in (1, 3, 8):
+        rows = jd.read_jdbc(spark, url, "skewed", jd.balanced_ranges(spark, url, "skewed", '"k"', n))
+        sizes = [r.n for r in rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+        assert sum(sizes) == 803 and max(sizes) <= 800 / n + 303
