@@ -1,11 +1,11 @@
 """Resharding a Parquet table to near-equal sizes while moving the fewest bytes.
 
-The table's files are the old shards. The largest of them become the homes of the
-new shards, and a flow network says how many bytes each file keeps and how many
-leave it: what stays at home costs nothing, every byte that moves costs one, and
-no shard takes more than its capacity. The minimum-cost flow is then filled with
-blocks of consecutive rows, the only thing that is ever moved, and only files
-that lose a block are rewritten.
+Whole files are dealt to the shards first, the largest ones first, each to the shard
+that holds least. These are the old shards, and a flow network between them and the
+new capacities says how many bytes each keeps and how many it hands on: what stays
+costs nothing, every byte that moves costs one. The minimum-cost flow is then filled
+with blocks of consecutive rows, the only thing that is ever moved. They come from the
+file that a shard got last, so only a few files are rewritten, however many there are.
 
 A row's shard and place follow from its file and row number alone, so rows are
 never shuffled. The plan has at most ``max_blocks`` blocks, whatever the table's
@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.llm.text import column
 from sparkwright.session import fresh_path
 from sparkwright.sources.tables import table_path
 
@@ -88,37 +89,34 @@ class Block:
 
 
 def plan_moves(blocks: list[Block], shards: int) -> dict[Block, int]:
-    """The new shard of every block.
-
-    Shard ``k`` is at home in the ``k``-th largest file, if there are that many.
-    Sizes end up as close to equal as whole blocks allow.
-    """
+    """The new shard of every block; sizes end up as close to equal as whole blocks allow."""
     held = defaultdict(list)
     for block in blocks:
         held[block.file].append(block)
     sizes = {file: sum(b.size for b in own) for file, own in held.items()}
-    files = sorted(sizes, key=lambda f: (-sizes[f], f))
     total = sum(sizes.values())
     capacity = [total * (k + 1) // shards - total * k // shards for k in range(shards)]
-    net = FlowNetwork()
-    stay = {}
-    for k, file in enumerate(files):
-        net.add("old", file, sizes[file], 0)
-        if k < shards:
-            stay[file] = k, net.add(file, k, sizes[file], 0)
-        # Bytes that leave a file are alike, so they meet in one node on their way.
-        net.add(file, "moving", sizes[file], 1)
-    for k in range(shards):
-        net.add("moving", k, total, 0)
-        net.add(k, "new", capacity[k], 0)
+    old, least = defaultdict(list), [(0, k) for k in range(shards)]
+    for file in sorted(sizes, key=lambda f: (-sizes[f], f)):
+        load, k = least[0]
+        heapq.heapreplace(least, (load + sizes[file], k))
+        old[k].append(file)
+
+    net, stay = FlowNetwork(), {}
+    for load, k in least:
+        net.add("old", ("old", k), load, 0)
+        stay[k] = net.add(("old", k), ("new", k), load, 0)
+        # Bytes that leave a shard are alike, so they meet in one node on their way.
+        net.add(("old", k), "moving", load, 1)
+        net.add("moving", ("new", k), total, 0)
+        net.add(("new", k), "new", capacity[k], 0)
     net.send("old", "new")
 
     plan, moving, room = {}, [], list(capacity)
-    for file in files:
-        k, edge = stay.get(file, (None, None))
-        keep = net.flow(edge) if edge is not None else 0
-        # Blocks stay in the order of their rows; small ones behind them fill up what is left.
-        for block in sorted(held[file], key=lambda b: b.number):
+    for k in range(shards):
+        keep = net.flow(stay[k])
+        # Files and blocks stay in order; small blocks behind them fill up what is left.
+        for block in (b for file in old[k] for b in sorted(held[file], key=lambda b: b.number)):
             if block.size <= keep:
                 plan[block], keep, room[k] = k, keep - block.size, room[k] - block.size
             else:
@@ -132,10 +130,6 @@ def plan_moves(blocks: list[Block], shards: int) -> dict[Block, int]:
     return plan
 
 
-def _with_place(docs: DataFrame) -> DataFrame:
-    return docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-
-
 def reshard(spark: SparkSession, path: str, shards: int = 8, max_blocks: int = 65_536) -> DataFrame:
     """The Parquet table at ``path`` in ``shards`` new shards of near-equal size.
 
@@ -147,8 +141,10 @@ def reshard(spark: SparkSession, path: str, shards: int = 8, max_blocks: int = 6
     table gives an empty result.
     """
     docs = spark.read.parquet(path)
-    docs = _with_place(docs.drop("shard", "slot"))
-    columns = [c for c in docs.columns if c not in ("_file", "_row")]
+    # The table's own columns travel as one, so none of them can clash with those of the plan.
+    kept = [column(c) for c in docs.columns if c not in ("shard", "slot")]
+    docs = docs.select(F.struct(*kept).alias("row"), "text", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.row_index").alias("_row"))
     rows = docs.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect()
     # Every file has a last, shorter block, hence the blocks left for whole ones.
     whole = max(max_blocks - len(rows), 1)
@@ -168,11 +164,10 @@ def reshard(spark: SparkSession, path: str, shards: int = 8, max_blocks: int = 6
     placed = (docs.withColumn("_block", number).join(F.broadcast(table), ["_file", "_block"])
                   .withColumn("slot", F.col("_first") + F.col("_row") % block_rows))
     target = fresh_path(spark, "shards")
-    result = [*columns, "shard", "slot"]
-    placed.where("_rewrite").select(result).write.partitionBy("shard").parquet(target)
-    schema = placed.select(result).schema
-    return (spark.read.schema(schema).parquet(target).select(result)
-            .unionByName(placed.where("NOT _rewrite").select(result)))
+    result = placed.select("row", "shard", "slot", "_rewrite")
+    result.where("_rewrite").drop("_rewrite").write.partitionBy("shard").parquet(target)
+    moved = spark.read.schema(result.drop("_rewrite").schema).parquet(target)
+    return moved.unionByName(result.where("NOT _rewrite").drop("_rewrite")).select("row.*", "shard", "slot")
 
 
 def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Byte map that lower-cases A-Z, keeps digits, letters and every byte of a
 # non-ASCII character, and turns all other ASCII characters into spaces.
@@ -19,3 +21,15 @@ def words(text: bytes) -> list[bytes]:
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of an Arrow text column, without decoding them."""
     return column.cast(pa.large_binary()).to_pylist()
+
+
+def column(name: str) -> Column:
+    """The column called exactly ``name``, dots and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`").alias(name)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` is called so."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name

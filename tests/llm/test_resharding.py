@@ -62,6 +62,19 @@ def test_balanced_files_stay_untouched():
     assert all(plan[b] == int(b.file[1]) for b in blocks)
 
 
+def test_few_of_many_files_are_rewritten():
+    rng = random.Random(3)
+    for files, parts in ((1_000, 6), (100_000, 1)):
+        blocks = [Block(f"f{f}", n, 1, rng.randint(90, 110)) for f in range(files) for n in range(parts)]
+        plan = plan_moves(blocks, 8)
+        shards, sizes = defaultdict(set), Counter()
+        for b, k in plan.items():
+            shards[b.file].add(k)
+            sizes[k] += b.size
+        assert len(plan) == len(blocks) and sum(len(s) > 1 for s in shards.values()) <= 8
+        assert max(sizes.values()) - min(sizes.values()) <= 110
+
+
 def test_flow_has_the_lowest_cost_of_all_ways():
     rng = random.Random(10)
     for _ in range(20):
