@@ -203,10 +203,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     prints = materialize(docs.select("doc_id", simhash("text").alias("print")), "fingerprints")
     roots = link_fingerprints(prints, max_bits)
     first = prints.groupBy("print").agg(F.min("doc_id").alias("doc_id"))
-    rooted = (first.join(roots, first["print"] == roots["node"], "left")
-                   .select("print", "doc_id", F.coalesce("root", "print").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    # Stored, so that a fingerprint with very many documents can be split over tasks in the join.
+    # All three are stored, so that Spark can split a join where one component has very many
+    # fingerprints, or one fingerprint very many documents.
+    rooted = materialize(first.join(roots, first["print"] == roots["node"], "left")
+                              .select("print", "doc_id", F.coalesce("root", "print").alias("root")), "rooted")
+    smallest = materialize(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "smallest-ids")
     by_print = materialize(rooted.join(smallest, "root").select("print", "component_id"), "groups")
     return (prints.join(by_print, "print")
                   .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
