@@ -29,9 +29,18 @@ _FOLD = bytes(ord(chr(b).lower()) if b < 0x80 and chr(b).isalpha() else b if b >
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
+def fold(text: bytes) -> bytes:
+    """Lower-cased words, each with one space before and after it."""
+    return b" " + b" ".join(text.translate(_FOLD).split()) + b" "
+
+
 def ngrams(text: bytes, n: int) -> np.ndarray:
-    """Every run of ``n`` bytes (up to 8) as an integer; words are parted by one space."""
-    octets = np.frombuffer(b" " + b" ".join(text.translate(_FOLD).split()) + b" ", np.uint8).astype(np.uint64)
+    """Every run of ``n`` bytes (up to 8) of the folded text as an integer."""
+    return _runs(fold(text), n)
+
+
+def _runs(folded: bytes, n: int) -> np.ndarray:
+    octets = np.frombuffer(folded, np.uint8).astype(np.uint64)
     size = len(octets) - n + 1
     grams = np.zeros(max(size, 0), np.uint64)
     for i in range(n if size > 0 else 0):
@@ -62,9 +71,10 @@ class LanguageFilters:
 
         Equal counts go to the language that comes first in the alphabet.
         """
-        total, seen = 0, np.zeros(len(self.languages))
-        for at in range(0, max(len(text), 1), step):
-            grams = ngrams(text[at:at + step], self.n)
+        total, seen, folded = 0, np.zeros(len(self.languages)), fold(text)
+        # Parts overlap by less than an n-gram, so each one is counted once, wherever a long text is cut.
+        for at in range(0, len(folded), step):
+            grams = _runs(folded[at:at + step + self.n - 1], self.n)
             total += len(grams)
             # With more words to a mask, fewer masks are held at once.
             some = max(step // self.slots.shape[1], 1)
@@ -87,6 +97,11 @@ def slots_of(grams: np.ndarray, size: int) -> list[np.ndarray]:
     return [(grams ^ grams >> np.uint64(29)) * m >> shift for m in _MIX]
 
 
+def teaching_rows(docs: DataFrame) -> DataFrame:
+    """The rows that a language can be learned from."""
+    return docs.where(~held_out()).where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
+
+
 def fit(docs: DataFrame, n: int = 4, sample_rows: int = 4000, min_share: float = 2e-5,
         slots: int = 1 << 20) -> LanguageFilters:
     """Learn the n-grams of every language in ``docs(doc_id, text, lang)``.
@@ -97,7 +112,7 @@ def fit(docs: DataFrame, n: int = 4, sample_rows: int = 4000, min_share: float =
     ``min_share`` of the n-grams there. There may be any number of languages; the
     filters take 8 bytes a slot for every 64 of them.
     """
-    usable = docs.where(~held_out()).where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
+    usable = teaching_rows(docs)
     limits = {r.lang: sample_rows / r.n for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(limits)
     if not languages:
@@ -148,8 +163,15 @@ def identify(docs: DataFrame, filters: LanguageFilters, out: str = "language") -
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, learned from the two thirds that aren't held out."""
+    """The language of every document, learned from the two thirds that aren't held out.
+
+    Where these name no language, or there are none, every document is undetermined.
+    """
     docs = load(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    found = identify(docs.select("doc_id", "text"), fit(docs))
+    if teaching_rows(docs).isEmpty():
+        unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        found = docs.withColumn("language", unknown)
+    else:
+        found = identify(docs.select("doc_id", "text"), fit(docs))
     return found.select("doc_id", held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"),
                         "language.score")

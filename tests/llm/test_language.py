@@ -62,3 +62,16 @@ def test_more_languages_than_a_machine_word_has_bits(spark):
     filters = fit(docs)
     assert filters.languages == sorted(say)
     assert all(r.language.lang == r.lang for r in identify(docs, filters).collect())
+
+
+def test_a_long_text_is_judged_alike_however_it_is_cut():
+    rng = np.random.default_rng(5)
+    slots = rng.integers(0, 4, (1 << 12, 1)).astype(np.uint64)
+    filters = LanguageFilters(["a", "b"], slots, np.array([0.1, 0.1]), 4)
+    text = " ".join("".join(rng.choice(list("abcdeé -"), 9)) for _ in range(400)).encode()
+    assert len({filters.decide(text, step) for step in (7, 64, 1000, 1 << 20)}) == 1
+
+
+def test_an_empty_table_gives_an_empty_result(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert document_languages(spark, str(tmp_path)).collect() == []
