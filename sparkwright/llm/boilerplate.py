@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkwright.llm.text import column, unused_name
 from sparkwright.session import materialize
 from sparkwright.sources.tables import load
 
@@ -69,6 +70,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
     texts stay null, and a null site counts towards no spread. Repeated rows are
     treated alike. An empty table gives an empty result.
     """
+    key, cut = unused_name(docs, "_doc"), unused_name(docs, "_cut")
     place = F.struct("doc_id", _key("doc_id", "text").alias("doc"), "pos").alias("at")
     lines = (docs.select("doc_id", "text", F.col(site).alias("site"), F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
                  .select("site", place, F.trim(F.regexp_replace("line", r"[\t\r\x0B\f]", " ")).alias("line"))
@@ -77,16 +79,16 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
     lines = materialize(lines, "lines")
     spread = spread_lines(lines, min_sites)
     cuts = (lines.join(spread, "line").where("at.pos <> first.pos OR at.doc <> first.doc")
-                 .groupBy(F.col("at.doc").alias("_doc")).agg(F.collect_set("at.pos").alias("_cut")))
-    marked = docs.withColumn("_doc", _key("doc_id", "text")).join(cuts, "_doc", "left")
+                 .groupBy(F.col("at.doc").alias(key)).agg(F.collect_set("at.pos").alias(cut)))
+    marked = docs.withColumn(key, _key("doc_id", "text")).join(cuts, key, "left")
     # Only texts that lose a line pass through the function.
-    text = F.coalesce(_without(F.when(F.col("_cut").isNotNull(), F.col("text")), "_cut"), F.col("text"))
+    text = F.coalesce(_without(F.when(F.col(cut).isNotNull(), F.col("text")), cut), F.col("text"))
     clean = marked.withColumn("text", text)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        clean = clean.withColumn("n_chars", F.when(F.col("_cut").isNull(), F.col("n_chars"))
+        clean = clean.withColumn("n_chars", F.when(F.col(cut).isNull(), F.col("n_chars"))
                                              .otherwise(F.length("text").cast(kind)))
-    return clean.select(*docs.columns)
+    return clean.select(*map(column, docs.columns))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm.text import utf8, words
+from sparkwright.llm.text import column, unused_name, utf8, words
 from sparkwright.session import materialize
 from sparkwright.sources.tables import load
 
@@ -142,8 +142,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs`` in which no benchmark window occurs, with their columns."""
-    marked = mark_contamination(docs, benchmark, window, out="_marks")
-    return marked.where("_marks.n_hit = 0").select(*docs.columns)
+    marks = unused_name(docs, "_marks")
+    marked = mark_contamination(docs, benchmark, window, out=marks)
+    return marked.where(F.col(marks)["n_hit"] == 0).select(*map(column, docs.columns))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,18 +142,20 @@ def number_sequences(pieces: DataFrame, blocks: int = 4096) -> DataFrame:
                    .drop("_block", "_before", "_local"))
 
 
-def packed_pieces(docs: DataFrame, tokenizer_path: str, context: int = 4096) -> DataFrame:
-    """Where each piece of each document lies: the plan of a packed corpus, without the ids.
+def packed_pieces(docs: DataFrame, tokenizer_path: str, context: int = 4096, with_ids: bool = False) -> DataFrame:
+    """Where each piece of each document lies, and with ``with_ids`` its token ids too.
 
     ``ids_crc32`` is the checksum of the piece's ids, ``sequence_id`` its sequence
-    and ``offset`` its place there, always 0, since a sequence is one piece.
+    and ``offset`` its place there, always 0, since a sequence is one piece. ``ids``
+    are little-endian 32-bit integers; without them this is the plan of a packed corpus.
     """
+    ids = ["ids"] if with_ids else []
     pieces = cut_documents(docs, tokenizer_path, context).select(
         "doc_id", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens", F.monotonically_increasing_id().alias("_row"))
+        "doc_tokens", F.monotonically_increasing_id().alias("_row"), *ids)
     return (number_sequences(materialize(pieces, "pieces"))
             .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                    F.lit(0).cast("long").alias("offset")))
+                    F.lit(0).cast("long").alias("offset"), *ids))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

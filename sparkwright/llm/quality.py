@@ -89,8 +89,9 @@ def fit(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> QualityMo
 
     ``shrinkage`` is the weight of the diagonal in each covariance, which keeps
     it invertible when a statistic is constant or follows from others. Both
-    classes weigh the same, however rare one is. A class without labels makes
-    the fit fail, since no boundary can be drawn.
+    classes weigh the same, however rare one is. With labels of one class only the fit
+    fails, since no boundary can be drawn; with none at all, as for an empty table,
+    every text scores 0.5.
     """
     vectors = docs.select("doc_id", _statistics("text").alias("v")).where(~held_out())
     known = vectors.join(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "doc_id")
@@ -99,6 +100,8 @@ def fit(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> QualityMo
         F.count(F.lit(1)), *[F.sum(F.col("v")[i]) for i in at],
         *[F.sum(F.col("v")[i] * F.col("v")[j]) for i in at for j in at if i <= j])
     rows = {r[0]: np.array(r[1:], float) for r in sums.collect()}
+    if not rows:
+        return QualityModel(np.zeros((2, N_STATISTICS)), np.zeros((2, N_STATISTICS, N_STATISTICS)), np.zeros(2))
     if set(rows) != {0, 1}:
         raise ValueError("quality labels of both kinds are needed outside the held-out rows")
     means, factors, offsets = [], [], []

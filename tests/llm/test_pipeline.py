@@ -49,3 +49,27 @@ def test_one_row_of_each_group_stays_when_ids_repeat(spark):
     docs = spark.createDataFrame([(1, a), (1, a), (2, a), (2, b), (3, b), (4, c)], "doc_id long, text string")
     kept = pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(map(tuple, kept)) == [(1, a), (2, b), (4, c)]
+
+
+def test_extra_columns_come_back_unchanged_and_empty_tables_empty(spark, tmp_path):
+    # Columns called like those the stages use, and one with a dot.
+    names = ["_doc", "_cut", "_marks", "_row", "_score", "_place", "row", "a.b"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names)
+    text = " ".join(f"Word{i}" for i in range(60))
+    rows = [(i, f"shared line\n{text} {i}" if i % 3 else None, "en", f"s{i}", None, *names) for i in range(12)]
+    for table, kind in (("labels", "doc_id long, quality int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], kind).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for docs in (spark.createDataFrame(rows, schema), spark.createDataFrame([], schema)):
+        n = docs.count()
+        for name, stage in pipeline.STAGES[:-1]:
+            docs = materialize(stage(spark, docs, str(tmp_path)), "stage")
+            assert docs.schema.names == spark.createDataFrame([], schema).columns, name
+            assert all(tuple(r)[5:] == tuple(names) for r in docs.collect()), name
+        assert docs.count() > 0 or n == 0
+        assert pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() >= docs.count()
+
+
+def test_sequences_hold_their_token_ids(spark):
+    docs = spark.createDataFrame([(1, "some words " * 40), (2, None)], "doc_id long, text string")
+    rows = pipeline.pack(spark, docs, "").collect()
+    assert all(len(r.ids) == 4 * r.length for r in rows) and {r.doc_id for r in rows} == {1, 2}
