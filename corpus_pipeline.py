@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm import boilerplate, decontamination, packing, quality, simhash
+from sparkwright.llm.text import column, unused_name
 from sparkwright.session import materialize
 from sparkwright.sources.tables import load
 
@@ -19,7 +20,8 @@ from sparkwright.sources.tables import load
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.fit(docs, load(spark, sf_dir, "labels"))
-    return quality.score(docs, model, out="_score").where("_score >= 0.5").select(*docs.columns)
+    score = unused_name(docs, "_score")
+    return quality.score(docs, model, out=score).where(F.col(score) >= 0.5).select(*map(column, docs.columns))
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,10 +36,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
     # Stored, so that every later read sees the same numbers.
-    rows = materialize(docs.withColumn("_place", place), "numbered-documents")
-    groups = simhash.near_duplicates(rows.select(F.col("_place").alias("doc_id"), "text"))
-    first = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
-    return rows.join(first, F.col("_place.row") == F.col("_row"), "left_semi").select(*docs.columns)
+    own = unused_name(docs, "_place")
+    rows = materialize(docs.withColumn(own, place), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col(own).alias("doc_id"), "text"))
+    first = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("row"))
+    return rows.join(first, rows[own]["row"] == first["row"], "left_semi").select(*map(column, docs.columns))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +49,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the remaining documents out in training sequences."""
-    return packing.packed_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    """Lay the remaining documents out in training sequences, with their token ids."""
+    return packing.packed_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER), with_ids=True)
 
 
 STAGES = [
