@@ -1,11 +1,11 @@
 """Licence notices in documents, found through a positional index of rare words.
 
-Every known notice is a template: a short standard text, the words that must
-stand in it, and a label. Its words are indexed by place, and how telling a word
-is follows from how many documents of the corpus hold it (IDF). In a document,
-the template words it has are looked up from the rarest on, as many as it takes
-for a notice not to be missed; each place they could take in a template proposes
-where the template would start, and proposals that agree are intersected. A template counts as found where most of its words
+Every known notice is a template: a standard text, the key phrases that must stand
+in it, and a label. The index leads from a word to the templates and places that
+hold it, and keeps only each template's rarest words, by the number of documents
+that hold them (the highest IDF): so many that a notice can't be missed. Each
+posting of a document's word proposes where the template would start; proposals
+that agree are intersected. A template counts as found where most of its words
 stand in line and all of its key phrases are there.
 
 Plain mentions of a licence by name are found separately, at every place.
@@ -14,13 +14,14 @@ Plain mentions of a licence by name are found separately, at every place.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from math import ceil, log
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.decontamination import document_frequencies
+from sparkwright.llm.notices import TEMPLATES
 from sparkwright.llm.text import utf8, words
 from sparkwright.sources.tables import load
 
@@ -32,80 +33,62 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Standard notices: label, text, key phrases that must all stand in it.
-TEMPLATES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0", ["apache license version 2 0"]),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3",
-     ["gnu general public license", "version 3"]),
-    ("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-     "GNU General Public License as published by the Free Software Foundation",
-     ["free software", "gnu general public license"]),
-    ("lgpl-notice", "This library is free software; you can redistribute it and/or modify it under the terms of the "
-     "GNU Lesser General Public License as published by the Free Software Foundation",
-     ["gnu lesser general public license"]),
-    ("mit-notice", "Released under the MIT License", ["under the mit license"]),
-    ("mit-grant", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-     "associated documentation files (the \"Software\"), to deal in the Software without restriction",
-     ["permission is hereby granted free of charge", "without restriction"]),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-     "that the following conditions are met", ["redistribution and use", "source and binary forms"]),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-     ["mozilla public license", "2 0"]),
-    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License",
-     ["creative commons attribution 4 0"]),
-    ("cc-by-4.0", "Licensed under CC BY 4.0", ["cc by 4 0"]),
-    ("cc-by-nc-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-     ["attribution noncommercial 4 0"]),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", ["cc by nc 4 0"]),
-]
+MAX_TEMPLATE_CHARS = 64_000_000  # every task holds the templates
 
 RESULT = ("struct<n_words: long, n_base: long, first_word: long, last_word: long, base_labels: array<string>, "
           "labels: array<string>, score: double>")
 
 
 class LicenceIndex:
-    """The templates' words by place, and the telling value of each word."""
+    """Where the templates' rarest words stand in them, and the names to look for.
 
-    def __init__(self, frequency: Counter, n_docs: int, templates=TEMPLATES, phrases=PHRASES):
-        self.templates = [(label, words(text.encode()), [words(p.encode()) for p in keys])
-                          for label, text, keys in templates]
+    A template is found where a ``share`` of its words stand within ``slack`` words
+    of their places. At most the rest are out of line, so of its rarest words, that
+    many and ``least`` more, ``least`` or more are in line. Only those are indexed.
+    """
+
+    def __init__(self, frequency: Counter, templates=TEMPLATES, phrases=PHRASES, slack: int = 2, share: float = 0.75):
+        self.slack = slack
         self.phrases = [(words(p.encode()), label) for p, label in phrases.items()]
-        self.idf = {w: log((n_docs + 1) / (frequency[w] + 1)) for _, tokens, _ in self.templates for w in tokens}
+        self.templates = []
+        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        for label, text, keys in templates:
+            if not (own := words(text.encode())):
+                continue
+            need = ceil(share * len(own))
+            # Long templates ask for more agreement, or chance would propose many starts.
+            least = max(min(2, need), need // 5)
+            rarest = sorted(range(len(own)), key=lambda at: (frequency[own[at]], at))
+            for place in rarest[:len(own) - need + least]:
+                self.postings[own[place]].append((len(self.templates), place))
+            self.templates.append((label, own, [words(k.encode()) for k in keys], need, least))
 
     @staticmethod
     def vocabulary(templates=TEMPLATES) -> set[bytes]:
         return {w for _, text, _ in templates for w in words(text.encode())}
 
-    def find(self, tokens: list[bytes], agree: int = 2, slack: int = 2, share: float = 0.75) -> dict[str, float]:
-        """Labels of the templates in ``tokens`` with the share of words in line.
-
-        Of the template's words that the text holds, those with the highest IDF are
-        looked up at all their places in it: so many that ``agree`` of them are in
-        line wherever a ``share`` of the template is. Where that many agree on a
-        start within ``slack`` words, the whole template is compared.
-        """
-        places = defaultdict(list)
+    def find(self, tokens: list[bytes]) -> dict[str, float]:
+        """Labels of the templates in ``tokens`` with the best share of words in line."""
+        starts: dict[int, Counter] = defaultdict(Counter)
         for at, token in enumerate(tokens):
-            if token in self.idf:
-                places[token].append(at)
+            if token in self.postings:
+                for k, place in self.postings[token]:
+                    starts[k].update(range(at - place - self.slack, at - place + self.slack + 1))
         found: dict[str, float] = {}
-        for k, (label, own, keys) in enumerate(self.templates):
-            held = sorted((at for at, w in enumerate(own) if w in places), key=lambda at: (-self.idf[own[at]], at))
-            need = ceil(share * len(own))
-            if len(held) < need:
-                continue
-            # All but ``need`` of the words held may be out of line.
-            least = min(agree, need)
-            starts: Counter = Counter()
-            for place in held[:len(held) - need + least]:
-                starts.update({at - place + d for at in places[own[place]] for d in range(-slack, slack + 1)})
-            for start in sorted(s for s, agreed in starts.items() if agreed >= least):
-                near = lambda a, b: tokens[max(0, start + a - slack):max(0, start + b + slack)]
-                inside, part = sum(w in near(at, at + 1) for at, w in enumerate(own)), near(0, len(own))
-                if inside >= share * len(own) and all(_count(part, key) for key in keys):
+        for k, proposed in starts.items():
+            label, own, _, _, least = self.templates[k]
+            for start in (s for s, agreed in proposed.items() if agreed >= least):
+                if inside := self.in_line(tokens, k, start):
                     found[label] = max(found.get(label, 0.0), inside / len(own))
         return found
 
+    def in_line(self, tokens: list[bytes], k: int, start: int) -> int:
+        """How many words of template ``k`` are in line if it begins at ``start``; 0 if it isn't there."""
+        _, own, keys, need, _ = self.templates[k]
+        near = lambda a, b: tokens[max(0, start + a - self.slack):max(0, start + b + self.slack)]
+        inside = sum(w in near(at, at + 1) for at, w in enumerate(own))
+        return inside if inside >= need and all(_count(near(0, len(own)), key) for key in keys) else 0
+
     def mentions(self, tokens: list[bytes]) -> list[tuple[int, str]]:
         """Every place where the words of a phrase stand one after another."""
         return sorted((at, label) for phrase, label in self.phrases for at in _count(tokens, phrase))
@@ -123,7 +106,15 @@ def _count(tokens: list[bytes], phrase: list[bytes]) -> list[int]:
             found.append(at)
 
 
-def scan_licences(docs: DataFrame, out: str = "licence") -> DataFrame:
+def read_templates(table: DataFrame) -> list[tuple[str, str, list[str]]]:
+    """Templates from ``table(label, text, keys)``; rows without a label or text are left out."""
+    table = table.where("label is not null and text is not null")
+    if (table.agg(F.sum(F.length("text"))).first()[0] or 0) > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARS} characters")
+    return [(r.label, r.text, [k for k in r["keys"] or [] if k]) for r in table.select("label", "text", "keys").collect()]
+
+
+def scan_licences(docs: DataFrame, out: str = "licence", templates: DataFrame | None = None) -> DataFrame:
     """``docs`` with a struct column ``out`` on the licences that each text names or carries.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell where licences
@@ -131,9 +122,12 @@ def scan_licences(docs: DataFrame, out: str = "licence") -> DataFrame:
     adds the notices found. ``score`` is the best share of a notice's words in
     line, at least 0.5 if a name is mentioned, 0 without either. A null text
     counts as empty. All rows stay, and a column already named ``out`` is replaced.
+    ``templates(label, text, keys)`` may name other notices than the built-in ones,
+    whole licence texts among them; ``keys`` are the phrases that must stand there.
     """
-    frequency = document_frequencies(docs, LicenceIndex.vocabulary())
-    index = docs.sparkSession.sparkContext.broadcast(LicenceIndex(frequency, docs.count()))
+    notices = TEMPLATES if templates is None else read_templates(templates)
+    frequency = document_frequencies(docs, LicenceIndex.vocabulary(notices))
+    index = docs.sparkSession.sparkContext.broadcast(LicenceIndex(frequency, notices))
 
     @F.arrow_udf(RESULT)
     def scan(text: pa.Array) -> pa.Array:
@@ -141,11 +135,11 @@ def scan_licences(docs: DataFrame, out: str = "licence") -> DataFrame:
         for data in utf8(text):
             tokens = words(data or b"")
             named = index.value.mentions(tokens)
-            notices = index.value.find(tokens)
+            carried = index.value.find(tokens)
             base = sorted({label for _, label in named})
             rows.append({"n_words": len(tokens), "n_base": len(named), "first_word": named[0][0] if named else None,
                          "last_word": named[-1][0] if named else None, "base_labels": base,
-                         "labels": sorted({*base, *notices}), "score": max([0.5 if named else 0.0, *notices.values()])})
+                         "labels": sorted({*base, *carried}), "score": max([0.5 if named else 0.0, *carried.values()])})
         kinds = [pa.int64()] * 4 + [pa.list_(pa.string())] * 2 + [pa.float64()]
         names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
         return pa.array(rows, pa.struct(list(zip(names, kinds))))

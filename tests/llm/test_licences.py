@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
-from sparkwright.llm.licences import PHRASES, TEMPLATES, LicenceIndex, document_licences, scan_licences
+import pytest
+
+from sparkwright.llm.licences import PHRASES, LicenceIndex, document_licences, scan_licences
+from sparkwright.llm.notices import TEMPLATES
+from sparkwright.llm.text import words
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, labels string, score int"
@@ -59,5 +64,40 @@ def test_a_notice_with_its_rarest_words_changed_is_found():
     common = Counter({w: 1000 for w in LicenceIndex.vocabulary() if w.decode() not in changes})
     for old, new in changes.items():
         text = text.replace(old, new)
-    found = LicenceIndex(common, 1000).find(text.lower().replace(":", "").replace("/", " ").encode().split())
+    found = LicenceIndex(common).find(text.lower().replace(":", "").replace("/", " ").encode().split())
     assert 0.75 <= found["gpl-notice"] < 1
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_the_index_finds_what_every_alignment_finds(seed):
+    rng = random.Random(seed)
+    say = lambda k: " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(k))
+    templates = [(f"t{k}", say(n), []) for k, n in enumerate([1, 2, 3, 5, 8, 13, 40, 120])]
+    templates += [("key", say(20) + " must stand", ["must stand"]), ("none", " - ", [])]
+    index = LicenceIndex(Counter({w: rng.randrange(100) for w in LicenceIndex.vocabulary(templates)}), templates)
+    hits = 0
+    for _ in range(60):
+        tokens = words(" ".join([say(rng.randrange(20)), rng.choice(templates)[1], say(rng.randrange(20))]).encode())
+        for _ in range(rng.randrange(len(tokens) // 3 + 1)):
+            at = rng.randrange(len(tokens))
+            tokens[at:at + 1] = rng.choice([[b"other"], [b"other"], [], [tokens[at], b"more"]])
+        plain: dict[str, float] = {}
+        for k, (label, own, *_) in enumerate(index.templates):
+            best = max(index.in_line(tokens, k, s) for s in range(-len(own) - 3, len(tokens) + 4))
+            if best:
+                plain[label] = best / len(own)
+        assert index.find(tokens) == plain
+        hits += any(int(label[1:]) > 4 for label in plain if label[1:].isdigit())
+    assert hits > 5
+
+
+def test_templates_may_come_from_a_table(spark):
+    whole = next(text for label, text, _ in TEMPLATES if label == "isc")
+    table = spark.createDataFrame([("isc", whole, ["with or without fee"]), ("none", None, None), (None, "text", None),
+                                   ("house", "for internal use only", None)], "label string, text string, keys array<string>")
+    rows = [(1, "/* " + whole.replace("AUTHOR", "OWNER").replace("\n", "\n * ") + " */", "isc", 1),
+            (2, "For internal use only.", "house", 1), (3, "Released under the MIT License", "mit", 1), (4, None, "", 1)]
+    got = scan_licences(spark.createDataFrame(rows, SCHEMA), templates=table).collect()
+    assert all(",".join(r.licence["labels"]) == r["labels"] for r in got) and len(got) == 4
+    none = scan_licences(spark.createDataFrame(rows, SCHEMA), templates=table.limit(0)).collect()
+    assert [r.licence["labels"] for r in none] == [[], [], ["mit"], []]
