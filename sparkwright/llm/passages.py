@@ -8,13 +8,16 @@ neighbours. Where two documents agree from a place on for ``min_words``, the
 passage is found; where they agree for less, the match is extended to the left
 and right by comparing every window of ``min_words`` around the place.
 
-The result is exact: the words covered by any run of ``min_words`` words that
-another document has too. Words are compared by 64-bit hashes, of single words
-and of whole runs.
+The result is every word covered by any run of ``min_words`` words that another
+document has too. Words are compared by 64-bit hashes, of single words and of
+whole runs.
+
+Of each run, the copy in the first document stays; the others can be cut.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwright.llm.decontamination import merge_spans
-from sparkwright.llm.text import utf8
+from sparkwright.llm.text import column, unused_name, utf8
 from sparkwright.session import materialize
 from sparkwright.sources.tables import load
 
@@ -118,19 +121,19 @@ def compare_neighbours(suffixes: DataFrame) -> DataFrame:
             found = several([head, whole], doc)[0] & batch["whole"].is_valid().to_numpy(False)
             keep = np.flatnonzero(shared | (group == 0) | (group == group[-1]))
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c].take(pa.array(keep)) for c in ("doc", "pos", "gap", "head")), pa.array(found[keep])],
-                ["doc", "pos", "gap", "head", "found"])
+                [*(batch[c].take(pa.array(keep)) for c in ("doc", "pos", "gap", "head", "whole")), pa.array(found[keep])],
+                ["doc", "pos", "gap", "head", "whole", "found"])
 
     return (suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-                    .mapInArrow(run, "doc struct<doc_id: long, hash: long>, pos int, gap int, head long, found boolean"))
+                    .mapInArrow(run, "doc struct<doc_id: long, hash: long>, pos int, gap int, head long, whole long, found boolean"))
 
 
 def extend_matches(docs: DataFrame, shared: DataFrame, min_words: int, reach: int) -> DataFrame:
-    """Starts ``(doc, pos)`` of the windows at the ends of matches that other documents have.
+    """The windows ``(doc, pos, whole)`` at the ends of matches, which other documents may have.
 
     A place needs no extension if the places found before it reach ``reach`` words
     back without a hole. Of the others, all documents with an equal suffix take
-    part, and windows are equal if their hashes are.
+    part.
     """
     along = Window.partitionBy("doc").orderBy("pos")
     hole = ~F.col("found") | ~F.coalesce(F.lag("found").over(along), F.lit(False)) | (F.lag("pos").over(along) != F.col("pos") - F.col("gap"))
@@ -152,35 +155,114 @@ def extend_matches(docs: DataFrame, shared: DataFrame, min_words: int, reach: in
                      pa.array(hashes.runs(starts, min_words).view(np.int64))], ["doc", "pos", "whole"])
 
     texts = docs.select(*_document()).join(places, "doc").select("doc", "text", "places")
-    windows = materialize(texts.mapInArrow(run, "doc struct<doc_id: long, hash: long>, pos int, whole long"), "windows")
-    equal = materialize(windows.groupBy("whole").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
-                               .where("a.hash <> b.hash").select("whole"), "equal-windows")
-    return windows.join(equal, "whole", "left_semi").select("doc", "pos")
+    return texts.mapInArrow(run, "doc struct<doc_id: long, hash: long>, pos int, whole long")
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50, reach: int = 25) -> DataFrame:
-    """Passages of at least ``min_words`` words that another document has too.
+def repeated_windows(docs: DataFrame, min_words: int, reach: int) -> DataFrame:
+    """Windows of ``min_words`` words that several documents have: ``doc``, ``pos``, and ``kept`` in the first of them.
 
-    One row per passage: ``doc_id``, ``start`` and ``end`` (places of its words, split at
-    white space, from 0), and ``n_words``. Overlapping and touching matches are one
-    passage; documents without any have no row. Copies within one document don't
-    count, and neither do repeated rows, which are one document. Null and short
-    texts have no passages; an empty table gives an empty result. ``reach`` may be
-    up to ``min_words - 5``; a smaller one keeps more suffixes.
+    Together they cover all words that any such window covers.
     """
+    shared = materialize(compare_neighbours(materialize(sparse_suffixes(docs, min_words, reach), "suffixes")), "shared-suffixes")
+    windows = materialize(shared.where("found").select("doc", "pos", "whole")
+                                .unionByName(extend_matches(docs, shared, min_words, reach)), "windows")
+    # Stored, so that a window with very many documents can be split over tasks in the join.
+    equal = materialize(windows.groupBy("whole").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                               .where("first.hash <> last.hash").select("whole", "first"), "equal-windows")
+    return windows.join(equal, "whole").select("doc", "pos", (F.col("doc.hash") == F.col("first.hash")).alias("kept"))
+
+
+def without_spans(spans: list[tuple[int, int]], stay: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What is left of ``spans`` outside of ``stay``; both are in order and don't overlap."""
+    left, k = [], 0
+    for start, end in spans:
+        while k and stay[k - 1][1] > start:
+            k -= 1
+        while k < len(stay) and stay[k][0] < end:
+            if stay[k][0] > start:
+                left.append((start, stay[k][0]))
+            start = max(start, stay[k][1])
+            k += 1
+        if start < end:
+            left.append((start, end))
+    return left
+
+
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
+def _passages(docs: DataFrame, min_words: int, reach: int) -> DataFrame:
+    """One row per document with repeated passages: ``doc``, and ``spans(start, end, cuts)``."""
     if not 0 < reach <= min_words - GRAM:
         raise ValueError(f"reach must lie between 1 and {min_words - GRAM}")
-    @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])))
-    def spans(starts: pa.Array) -> pa.Array:
-        merged = [merge_spans([(s, s + min_words) for s in own]) for own in starts.to_pylist()]
-        return pa.array([[{"start": a, "end": b} for a, b in m] for m in merged],
-                        pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
 
-    shared = materialize(compare_neighbours(materialize(sparse_suffixes(docs, min_words, reach), "suffixes")), "shared-suffixes")
-    starts = shared.where("found").select("doc", "pos").unionByName(extend_matches(docs, shared, min_words, reach))
-    return (starts.groupBy("doc").agg(F.collect_set("pos").alias("starts"))
-                  .select(F.col("doc.doc_id").alias("doc_id"), F.explode(spans("starts")).alias("span"))
-                  .select("doc_id", "span.start", "span.end", (F.col("span.end") - F.col("span.start")).alias("n_words")))
+    @F.arrow_udf("array<struct<start: long, end: long, cuts: array<struct<start: long, end: long>>>>")
+    def spans(kept: pa.Array, other: pa.Array) -> pa.Array:
+        rows = []
+        for stay, go in zip(kept.to_pylist(), other.to_pylist()):
+            stay, go = (merge_spans([(s, s + min_words) for s in starts]) for starts in (stay, go))
+            cuts = without_spans(go, stay)
+            rows.append([])
+            for a, b in merge_spans(stay + go):
+                own = []
+                while cuts and cuts[0][0] < b:
+                    own.append(dict(zip(("start", "end"), cuts.pop(0))))
+                rows[-1].append({"start": a, "end": b, "cuts": own})
+        return pa.array(rows, pa.list_(pa.struct([*_SPANS.value_type, ("cuts", _SPANS)])))
+
+    starts = lambda kept: F.collect_set(F.when(F.col("kept") == kept, F.col("pos")))
+    return (repeated_windows(docs, min_words, reach).groupBy("doc").agg(starts(True).alias("stay"), starts(False).alias("go"))
+            .select("doc", spans("stay", "go").alias("spans")))
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50, reach: int = 25) -> DataFrame:
+    """Passages of at least ``min_words`` words that another document has too.
+
+    One row per passage: ``doc_id``, ``start`` and ``end`` (places of its words, split at
+    white space, from 0), ``n_words``, and ``cuts``: the parts whose first copy stands in
+    another document, so none where the passage is to stay. Overlapping and touching
+    matches are one passage; documents without any have no row. Copies within one
+    document don't count, and neither do repeated rows, which are one document. Null
+    and short texts have no passages; an empty table gives an empty result. ``reach``
+    may be up to ``min_words - 5``; a smaller one keeps more suffixes.
+    """
+    return (_passages(docs, min_words, reach).select(F.col("doc.doc_id").alias("doc_id"), F.explode("spans").alias("span"))
+            .select("doc_id", "span.start", "span.end", (F.col("span.end") - F.col("span.start")).alias("n_words"), "span.cuts"))
+
+
+@F.arrow_udf(T.StringType())
+def _cut(text: pa.Array, cuts: pa.Array) -> pa.Array:
+    """Texts without the words in ``cuts`` and the white space after them."""
+    rows = []
+    for data, spans in zip(utf8(text), cuts.to_pylist()):
+        if data is not None and spans:
+            begins = [m.start() for m in re.finditer(rb"\S+", data)] + [len(data)]
+            ends = [0, *(begins[s["end"]] for s in spans)]
+            data = b"".join(data[a:b] for a, b in zip(ends, [*(begins[s["start"]] for s in spans), len(data)]))
+        rows.append(data)
+    return pa.array(rows, pa.binary()).cast(pa.string())
+
+
+def cut_repeated_passages(docs: DataFrame, min_words: int = 50, reach: int = 25) -> DataFrame:
+    """``docs`` with every passage of ``min_words`` words or more left in one document only.
+
+    The copy in the document with the smallest ``doc_id`` (nulls first) stays, and
+    nothing is cut that doesn't stand whole in another document. Words of a passage
+    that stays are never cut, also where a passage that goes overlaps it. All
+    rows stay, some perhaps with an empty text, and ``n_chars`` follows the text where
+    the table has it. Repeated rows are one document and are treated alike.
+    """
+    key, cuts = unused_name(docs, "_doc"), unused_name(docs, "_cuts")
+    found = _passages(docs, min_words, reach).select(
+        F.col("doc").alias(key), F.flatten(F.transform("spans", lambda s: s["cuts"])).alias(cuts)).where(F.size(cuts) > 0)
+    marked = docs.withColumn(key, _document()[0]).join(found, key, "left")
+    # Only texts that lose words pass through the function.
+    gone = F.col(cuts).isNotNull()
+    clean = marked.withColumn("text", F.coalesce(_cut(F.when(gone, F.col("text")), cuts), F.col("text")))
+    if "n_chars" in docs.columns:
+        kind = docs.schema["n_chars"].dataType
+        clean = clean.withColumn("n_chars", F.when(gone, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
+    return clean.select(*map(column, docs.columns))
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
