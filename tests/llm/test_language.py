@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -75,3 +76,25 @@ def test_a_long_text_is_judged_alike_however_it_is_cut():
 def test_an_empty_table_gives_an_empty_result(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
     assert document_languages(spark, str(tmp_path)).collect() == []
+
+
+def test_decisions_match_counts_over_plain_sets(spark):
+    # Made-up languages that share half of their words.
+    rng = np.random.default_rng(8)
+    word = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(2, 9)))
+    common = [word() for _ in range(40)]
+    say = {lang: common + [word() for _ in range(40)] for lang in ("aa", "bb", "cc")}
+    text = lambda lang: " ".join(rng.choice(say[lang], rng.integers(1, 50)))
+    rows = [(i, text(lang), lang, 0) for i, lang in enumerate(list(say) * 100)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    counts = {lang: Counter() for lang in say}
+    for i, t, lang, _ in rows:
+        if zlib.crc32(str(i).encode()) % 3 != 1:
+            counts[lang].update(ngrams(t.encode(), 4).tolist())
+    own = {lang: {g for g, n in c.items() if n >= 1e-3 * c.total()} for lang, c in counts.items()}
+    for r in identify(docs, fit(docs, min_share=1e-3)).collect():
+        held = {lang: sum(g in grams for g in ngrams(r.text.encode(), 4).tolist()) for lang, grams in own.items()}
+        best = max(held.values())
+        # A filter may hold a few n-grams too many, which can only turn a near tie.
+        assert held[r.language.lang] >= best - 2, r.text
+        assert abs(r.language.score - held[r.language.lang] / max(sum(held.values()), 1)) < 0.05 or best < 20

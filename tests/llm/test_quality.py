@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from sparkwright.llm.quality import N_STATISTICS, QualityModel, fit, quality_scores, score
+from sparkwright.llm.quality import N_STATISTICS, QualityModel, fit, quality_scores, score, statistics
 from tests.conftest import data_dir
 
 DOCS = "doc_id long, text string, quality int, score string"
@@ -53,3 +53,20 @@ def test_odd_rows_get_scores_and_missing_labels_are_refused(spark):
     assert score(docs.limit(0), model).collect() == []
     with pytest.raises(ValueError):
         fit(docs, labels.where("quality = 1"))
+
+
+def test_the_fit_equals_plain_means_and_shrunk_covariances(spark):
+    rng = np.random.default_rng(3)
+    pieces = ["word", "Word", "12", "!", "$ $", "a a", "\n", "é,", "longerword", "."]
+    rows = [(i, " ".join(rng.choice(pieces, rng.integers(1, 60))), None, None) for i in range(120)] + [(120, None, None, None)]
+    quality = {i: int(i % 3 == 0) for i in range(121)}
+    labels = spark.createDataFrame(list(quality.items()) + [(500, 1)], "doc_id long, quality int")
+    model = fit(spark.createDataFrame(rows, DOCS).repartition(5), labels, shrinkage=0.2)
+    for label in (0, 1):
+        own = np.array([statistics((t or "").encode()) for i, t, *_ in rows
+                        if quality[i] == label and zlib.crc32(str(i).encode()) % 3 != 1])
+        covariance = np.cov(own.T, bias=True)
+        shrunk = 0.8 * covariance + 0.2 * np.diag(np.diag(covariance) + 1e-4)
+        assert np.allclose(model.means[label], own.mean(axis=0))
+        assert np.allclose(model.factors[label].T @ model.factors[label], np.linalg.inv(shrunk))
+        assert np.isclose(model.offsets[label], -0.5 * np.linalg.slogdet(shrunk)[1])
