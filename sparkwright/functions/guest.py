@@ -106,7 +106,7 @@ def zodiac_sign(birthday: Column | str) -> Column:
 
 def zodiac_sql_body(arg: str = "birthday") -> str:
     """The zodiac rule as a SQL CASE expression over the string ``arg``."""
-    mmdd = (f"CASE WHEN length({arg}) = 8 AND substring({arg}, 5, 4) RLIKE '{_INT_TEXT}' "
+    mmdd = (f"CASE WHEN length({arg}) = 8 AND substring({arg}, 5, 4) RLIKE r'{_INT_TEXT}' "
             f"THEN CAST(substring({arg}, 5, 4) AS INT) END")
     branches = " ".join(f"WHEN ({mmdd}) BETWEEN {lo} AND {hi} THEN '{label}'"
                         for lo, hi, label in ZODIAC_RANGES)
