@@ -8,15 +8,17 @@ Where a document has such a word, its place and the word's place in the shingle
 fix where the window would start; windows that don't fit between the text's
 first and last word are passed over, and the others are compared word by word.
 
-The benchmark is handled in blocks of bounded size, each sent whole to the
-tasks that scan the documents, so the documents themselves are never shuffled.
+Tasks cut the items into shingles and find their prefixes. The finished index is
+sent to the tasks that scan the documents in blocks of bounded size, so the
+documents themselves are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,65 +29,89 @@ from sparkwright.sources.tables import load
 
 MARKS = "struct<n_words: long, n_hit: long, spans: array<struct<start: long, end: long>>, items: array<string>>"
 
-# Rarest word of a window -> its place there, the window's words, the items that hold it.
-Index = dict[bytes, list[tuple[int, list[bytes], list[str]]]]
+# Words are counted in this many slots, so that counts take the same room for any vocabulary.
+SLOTS = 1 << 18
 
+# Rarest word of a shingle -> (its place there, words in the shingle) -> shingle -> items that hold it.
+Index = dict[bytes, dict[tuple[int, int], dict[bytes, list[str]]]]
 
-def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> Counter:
-    """In how many texts of ``docs`` each word of ``vocabulary`` stands; all texts are read.
 
-    The result is as small as the vocabulary, which goes to every task.
-    """
-    wanted = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _slots(tokens: Collection[bytes]) -> np.ndarray:
+    return np.fromiter(map(crc32, tokens), np.uint32, len(tokens)) % SLOTS
+
+
+def document_frequencies(docs: DataFrame) -> np.ndarray:
+    """In how many texts of ``docs`` a word of each slot stands; all texts are read.
 
+    Words that share a slot look more frequent than they are. That can only make
+    a prefix less selective; it never loses a match.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
+        seen = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for text in utf8(batch.column(0)):
-                seen.update(wanted.value.intersection(words(text or b"")))
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()),
-                                          pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n"))
-    return Counter({bytes(word): n for word, n in counted.collect()})
-
-
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
-    """Items as (id, words), in lists of about ``block_chars`` characters."""
-    block, size = [], 0
-    for item, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        if tokens := words((text or "").encode()):
-            block.append((item, tokens))
-            size += len(text)
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def prefix_index(items: list[tuple[str | None, list[bytes]]], window: int, frequency: Counter) -> Index:
-    """Windows of the items under their rarest word; an item shorter than a window is one."""
-    holders = defaultdict(set)
-    for item, tokens in items:
-        for at in range(max(1, len(tokens) - window + 1)):
-            holders[tuple(tokens[at:at + window])].add(item)
-    index = defaultdict(list)
-    for shingle, ids in holders.items():
-        rarest = min(range(len(shingle)), key=lambda i: (frequency[shingle[i]], shingle[i]))
-        index[shingle[rarest]].append((rarest, list(shingle), [i for i in ids if i is not None]))
-    return dict(index)
+                seen[_slots(set(words(text or b"")))] += 1
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["slot", "n"])
+
+    counted = (docs.select("text").mapInArrow(count, "slot long, n long")
+                   .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
+    frequency = np.zeros(SLOTS, np.int64)
+    frequency[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    return frequency
+
+
+def prefixed_shingles(benchmark: DataFrame, window: int, frequency: np.ndarray) -> DataFrame:
+    """``word, place, n_words, shingle, item``: every shingle of every item once, with its rarest word.
+
+    An item with fewer words than a window is one shingle.
+    """
+    known = benchmark.sparkSession.sparkContext.broadcast(frequency)
+    names = ["word", "place", "n_words", "shingle", "item"]
+    types = [pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.string()]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
+                tokens = words(text or b"")
+                order = list(zip(known.value[_slots(tokens)].tolist(), tokens))
+                found = []
+                for start in range(max(1, len(tokens) - window + 1) if tokens else 0):
+                    shingle = tokens[start:start + window]
+                    place = min(range(len(shingle)), key=lambda i: order[start + i])
+                    found.append((shingle[place], place, len(shingle), b" ".join(shingle), item))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
+
+    return (benchmark.select(F.col("item_id").cast("string"), "text")
+                     .mapInArrow(cut, "word binary, place int, n_words int, shingle binary, item string").distinct())
+
+
+def index_blocks(shingles: DataFrame, block_chars: int) -> Iterator[Index]:
+    """The index in blocks of about ``block_chars`` characters; a shingle of many items may be in several."""
+    size = shingles.agg(F.sum(F.length("shingle") + F.coalesce(F.length("item"), F.lit(0)))).first()[0] or 0
+    blocks = -(-size // block_chars)
+    for block in range(blocks):
+        index: Index = {}
+        own = shingles.where(F.pmod(F.xxhash64("shingle", "item"), F.lit(blocks)) == block)
+        for word, place, n_words, shingle, item in own.collect():
+            same = index.setdefault(bytes(word), {}).setdefault((place, n_words), {})
+            same.setdefault(bytes(shingle), []).extend([] if item is None else [item])
+        yield index
 
 
 def find_windows(tokens: list[bytes], index: Index) -> tuple[list[tuple[int, int]], set[str]]:
-    """Merged word spans of all windows that occur in ``tokens``, and their items."""
+    """Merged word spans of all shingles that occur in ``tokens``, and their items."""
     hits, items = [], set()
-    for place, token in enumerate(tokens):
-        for offset, shingle, ids in index.get(token, ()):
-            start, end = place - offset, place - offset + len(shingle)
-            if start >= 0 and end <= len(tokens) and tokens[start:end] == shingle:
-                hits.append((start, end))
-                items.update(ids)
+    for at, token in enumerate(tokens):
+        if token in index:
+            for (place, n_words), shingles in index[token].items():
+                start, end = at - place, at - place + n_words
+                if start >= 0 and end <= len(tokens):
+                    ids = shingles.get(b" ".join(tokens[start:end]))
+                    if ids is not None:
+                        hits.append((start, end))
+                        items.update(ids)
     return merge_spans(hits), items
 
 
@@ -101,7 +127,7 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
-                       block_chars: int = 16_000_000, out: str = "marks") -> DataFrame:
+                       block_chars: int = 32_000_000, out: str = "marks") -> DataFrame:
     """``docs`` with a struct column ``out`` on the ``benchmark(item_id, text)`` windows found.
 
     Its fields are ``n_words``, ``n_hit`` (words inside a window), ``spans`` (their
@@ -113,11 +139,12 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     spark = docs.sparkSession
     marked = docs.withColumn(out, F.lit(None).cast(MARKS))
-    blocks = _blocks(benchmark, block_chars)
-    block = next(blocks, [])
+    # Stored, since every block reads them again.
+    shingles = materialize(prefixed_shingles(benchmark, window, document_frequencies(docs)), "benchmark-shingles")
+    blocks = index_blocks(shingles, block_chars)
+    block = next(blocks, {})
     while True:
-        frequency = document_frequencies(docs, {w for _, tokens in block for w in tokens}) if block else Counter()
-        index = spark.sparkContext.broadcast(prefix_index(block, window, frequency))
+        index = spark.sparkContext.broadcast(block)
 
         @F.arrow_udf(MARKS)
         def find(text: pa.Array, before: pa.Array) -> pa.Array:
