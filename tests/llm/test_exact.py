@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from sparkwright.llm.exact import mark_duplicates
+from sparkwright.llm.exact import ENTRY, mark_duplicates, merge_runs
 
 SCHEMA = "doc_id long, text string, n int, first string, run string"
 
@@ -38,3 +38,17 @@ def test_one_row_stays_of_repeated_rows_and_missing_ids(spark):
     assert sorted((str(r.keep_id), r.group_size) for r in got) == [("3", 4)] * 4 + [("None", 2)] * 2
     assert sorted(str(r.doc_id) for r in got if r.kept) == ["3", "None"]
     assert mark_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_runs_merge_in_bounded_pieces_over_several_rounds(spark):
+    rng = random.Random(8)
+    digests = [hashlib.sha256(bytes([i])).digest() for i in range(200)]
+    rows = [(i % 11, rng.choice(digests), 1, 2, False, rng.randrange(50), i, 1) for i in range(3_000)]
+    runs = spark.createDataFrame(rows, "run long, sha256 binary, length int, check long, no_id boolean, doc_id long, row long, n long")
+    got = merge_runs(runs, fan_in=2, piece=40).collect()
+    groups = defaultdict(list)
+    for _, digest, _, _, _, doc_id, row, _ in rows:
+        groups[digest].append((doc_id, row))
+    assert got[0].asDict().keys() == set(ENTRY)
+    assert {bytes(r.sha256): (r.doc_id, r.row, r.n) for r in got} == {d: (*min(g), len(g)) for d, g in groups.items()}
+    assert len(got) == len(groups)
