@@ -40,18 +40,22 @@ def _slots(tokens: Collection[bytes]) -> np.ndarray:
     return np.fromiter(map(crc32, tokens), np.uint32, len(tokens)) % SLOTS
 
 
-def document_frequencies(docs: DataFrame) -> np.ndarray:
+def document_frequencies(docs: DataFrame, wanted: np.ndarray | None = None) -> np.ndarray:
     """In how many texts of ``docs`` a word of each slot stands; all texts are read.
 
+    With ``wanted``, a truth value for each slot, the others are left at zero.
+
     Words that share a slot look more frequent than they are. That can only make
     a prefix less selective; it never loses a match.
     """
+    mask = docs.sparkSession.sparkContext.broadcast(np.ones(SLOTS, bool) if wanted is None else wanted)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for text in utf8(batch.column(0)):
                 seen[_slots(set(words(text or b"")))] += 1
-        used = np.flatnonzero(seen)
+        used = np.flatnonzero(seen * mask.value)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["slot", "n"])
 
     counted = (docs.select("text").mapInArrow(count, "slot long, n long")
@@ -139,8 +143,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     spark = docs.sparkSession
     marked = docs.withColumn(out, F.lit(None).cast(MARKS))
+    frequency = document_frequencies(docs, wanted=document_frequencies(benchmark) > 0)
     # Stored, since every block reads them again.
-    shingles = materialize(prefixed_shingles(benchmark, window, document_frequencies(docs)), "benchmark-shingles")
+    shingles = materialize(prefixed_shingles(benchmark, window, frequency), "benchmark-shingles")
     blocks = index_blocks(shingles, block_chars)
     block = next(blocks, {})
     while True:
