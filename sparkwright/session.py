@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,7 @@ DEFAULT_CONF = {
 # State store for streams whose state (distinct message ids, word totals)
 # outgrows executor memory: RocksDB keeps it on local disk, checkpointed.
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def build_session(master: str | None = None, app_name: str = "sparkwright",
@@ -42,13 +45,30 @@ def build_session(master: str | None = None, app_name: str = "sparkwright",
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if large_state:
-        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
+        conf[STATE_STORE] = ROCKSDB_STATE_STORE
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside use the RocksDB state store, whatever the session is set to.
+
+    State with initial values needs it; Spark's default store refuses such streams.
+    """
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

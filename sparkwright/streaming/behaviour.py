@@ -22,7 +22,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from pyspark.sql.utils import AnalysisException
 
 from sparkwright.operators.ordered import next_in_order, running_count
-from sparkwright.session import fresh_path
+from sparkwright.session import fresh_path, rocksdb_state
 from sparkwright.sources import topic
 from sparkwright.sources.tables import load, table_path
 from sparkwright.streaming import runner
@@ -284,7 +284,9 @@ def popularity_backfill(spark: SparkSession, data_dir: str, out: str | None = No
         with_initial(page_scores(valid_messages(history)), INITIAL_SCORES).write.parquet(f"{out}/start")
         start = spark.read.schema(SCORE_SCHEMA).parquet(f"{out}/start")
     scores = continued_scores(valid_messages(_stream(spark, data_dir).where(recent)), start)
-    runner.run_to_end(runner.run_changelog(scores, f"{out}/changes", f"{out}/ck", ["page", "part"], trigger), trigger)
+    with rocksdb_state(spark):
+        query = runner.run_changelog(scores, f"{out}/changes", f"{out}/ck", ["page", "part"], trigger)
+    runner.run_to_end(query, trigger)
     live = runner.latest_state(spark, f"{out}/changes", PART_SCHEMA, ["page", "part"])
     added = live.groupBy("page").agg(F.sum(F.col("score") - F.col("start_score")).alias("added"))
     start_score = F.coalesce(start["score"], F.lit(0.0))

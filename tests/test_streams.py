@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwright.plans import text as tx
+from sparkwright.session import STATE_STORE
 from sparkwright.sources import topic
 from sparkwright.streaming import behaviour as bh
 from sparkwright.streaming import runner
@@ -163,6 +164,22 @@ def test_backfilled_popularity_counts_the_start_once(spark, tmp_path):
     assert {p: round(r.score - r.start_score, 6) for p, r in final.items()} == {p: round(a, 6) for p, a in added.items()}
 
 
+def test_backfill_runs_in_a_session_with_the_default_state_store(spark, tmp_path):
+    # Made-up messages, one before the cutoff and two after it.
+    rows = [(1, "2016-06-30 12:00:00", 0, "page2|1|0|0"), (2, "2016-07-01 00:00:00", 0, "page2|0|0|1"), (3, "2016-07-02 00:00:00", 0, "page3|0|0|2")]
+    (spark.createDataFrame(rows, "msg_id long, ts string, partition int, value string").withColumn("ts", F.col("ts").cast("timestamp"))
+          .write.parquet(str(tmp_path / "behaviour_msgs.parquet")))
+    before = spark.conf.get(STATE_STORE)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(STATE_STORE, default)
+    try:
+        got = {r.page: (r.start_score, r.score) for r in bh.popularity_backfill(spark, str(tmp_path)).collect()}
+        assert spark.conf.get(STATE_STORE) == default
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    assert got == {"page1": (0.0, 0.0), "page2": (0.8, 1.8), "page3": (0.0, 2.0)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_relay_delivers_every_message_once(spark, folder):
     path = data_dir(folder)
