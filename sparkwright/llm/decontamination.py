@@ -15,6 +15,7 @@ documents themselves are never shuffled.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Iterator
 from zlib import crc32
 
@@ -65,6 +66,14 @@ def document_frequencies(docs: DataFrame, wanted: np.ndarray | None = None) -> n
     return frequency
 
 
+def word_frequencies(docs: DataFrame, vocabulary: Collection[bytes]) -> Counter:
+    """``document_frequencies`` of the words of ``vocabulary``, by word."""
+    at = _slots(vocabulary)
+    wanted = np.zeros(SLOTS, bool)
+    wanted[at] = True
+    return Counter(dict(zip(vocabulary, document_frequencies(docs, wanted)[at].tolist())))
+
+
 def prefixed_shingles(benchmark: DataFrame, window: int, frequency: np.ndarray) -> DataFrame:
     """``word, place, n_words, shingle, item``: every shingle of every item once, with its rarest word.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm.decontamination import document_frequencies
+from sparkwright.llm.decontamination import word_frequencies
 from sparkwright.llm.notices import TEMPLATES
 from sparkwright.llm.text import utf8, words
 from sparkwright.sources.tables import load
@@ -126,7 +126,7 @@ def scan_licences(docs: DataFrame, out: str = "licence", templates: DataFrame |
     whole licence texts among them; ``keys`` are the phrases that must stand there.
     """
     notices = TEMPLATES if templates is None else read_templates(templates)
-    frequency = document_frequencies(docs, LicenceIndex.vocabulary(notices))
+    frequency = word_frequencies(docs, LicenceIndex.vocabulary(notices))
     index = docs.sparkSession.sparkContext.broadcast(LicenceIndex(frequency, notices))
 
     @F.arrow_udf(RESULT)

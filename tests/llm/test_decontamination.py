@@ -8,7 +8,8 @@ import re
 
 import pytest
 
-from sparkwright.llm.decontamination import contamination_report, mark_contamination, remove_contaminated
+from sparkwright.llm.decontamination import (contamination_report, mark_contamination, remove_contaminated,
+                                             word_frequencies)
 from tests.conftest import data_dir
 
 DOCS = "doc_id long, text string, marks int, item_id string"
@@ -70,3 +71,9 @@ def test_report_digests_follow_the_item_lists(spark):
     for r in rows:
         assert r.items_sha256 == hashlib.sha256(",".join(r["items"]).encode()).hexdigest()
         assert r.n_items == len(r["items"]) and r.contaminated == (r.n_hit > 0)
+
+
+def test_documents_are_counted_for_each_word_asked_for(spark):
+    docs = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(["Free free software", "software", None, "other"])], DOCS)
+    assert word_frequencies(docs, {b"free", b"software", b"absent"}) == {b"free": 1, b"software": 2, b"absent": 0}
+    assert word_frequencies(docs, set()) == {}
