@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from sparkwright.operators.overlap import top_overlaps
 from sparkwright.operators.relational import (count_by, lookup, semi_join, top_k,
                                               top_k_per_group)
 from sparkwright.session import fresh_path, materialize
@@ -86,18 +87,9 @@ def audience_by_day(spark: SparkSession, store: str) -> DataFrame:
 def similar_movies(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """For every rated movie, the ``k`` others whose audiences overlap most with its own (Jaccard similarity).
 
-    Only movies that share a user meet, each pair once; the pairs are counted before
-    they are shuffled. Repeated ratings count once.
+    Only movies that share a user meet. Repeated ratings count once.
     """
-    seen = materialize(ratings.select("user_id", "movie_id").distinct(), "audiences")
-    sizes = materialize(count_by(seen, "movie_id", name="size"), "audience-sizes")
-    pairs = (seen.join(seen.select("user_id", F.col("movie_id").alias("other")), "user_id")
-                 .where("movie_id < other").groupBy("movie_id", "other").agg(F.count(F.lit(1)).alias("n_common")))
-    rated = (lookup(lookup(pairs, sizes, "movie_id", "inner"), sizes.select(F.col("movie_id").alias("other"), F.col("size").alias("other_size")), "other", "inner")
-             .withColumn("similarity", F.col("n_common") / (F.col("size") + F.col("other_size") - F.col("n_common"))))
-    side = lambda a, b: F.struct(F.col(a).alias("movie_id"), F.col(b).alias("similar_id"))
-    both = rated.select("n_common", "similarity", F.inline(F.array(side("movie_id", "other"), side("other", "movie_id"))))
-    best = top_k_per_group(both, ["movie_id"], [F.desc("similarity"), F.asc("similar_id")], k, spread_by=["similar_id"])
+    best = top_overlaps(ratings.select("user_id", "movie_id").distinct(), "movie_id", "user_id", k)
     titles = movies.select(F.col("movie_id").alias("similar_id"), "title")
     return lookup(best, titles, "similar_id", "left").select(
         "movie_id", F.col("rank").cast("int").alias("rank"), "similar_id", "title", "n_common", "similarity")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from sparkwright.operators import overlap
 from sparkwright.plans import movies as mv
 from sparkwright.plans import shop as sh
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -100,3 +101,23 @@ def test_buyers_join_and_group_without_a_shuffle(spark):
         assert_same_rows(sales, duck(path).execute(sh.SEGMENT_SALES_SQL).df())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_overlaps_match_in_any_number_of_blocks(spark, monkeypatch):
+    # User 0 rated every movie, others few; movies 90 and up have a user of their own only, besides a missing one.
+    rows = [(0, m) for m in range(90)] + [(u, (u * u * step) % 90) for u in range(1, 60) for step in (1, 2, 5, 7)]
+    rows += [(1000 + m, m) for m in range(90, 95)] + [(None, 90), (None, 3)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long").distinct()
+    holders = {}
+    for r in ratings.collect():
+        holders.setdefault(r.movie_id, set()).add(r.user_id)
+    expected = set()
+    for m, own in holders.items():
+        common = {o: len((own & other) - {None}) for o, other in holders.items() if o != m}
+        scored = sorted((-n / (len(own) + len(holders[o]) - n), o, n) for o, n in common.items() if n)
+        expected |= {(m, rank, o, n, -s) for rank, (s, o, n) in enumerate(scored[:5], 1)}
+    for cells, members in [(4_000_000, 8_000_000), (64, 50)]:
+        monkeypatch.setattr(overlap, "CELLS", cells)
+        monkeypatch.setattr(overlap, "BLOCK_MEMBERS", members)
+        got = overlap.top_overlaps(ratings, "movie_id", "user_id", 5).collect()
+        assert {(r.movie_id, r["rank"], r.similar_id, r.n_common, r.similarity) for r in got} == expected and len(got) == len(expected)
