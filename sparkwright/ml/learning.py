@@ -9,6 +9,8 @@ rather than recomputing the lineage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sparkwright.operators.ordered import dense_index
 from sparkwright.operators.relational import one_row
-from sparkwright.session import fresh_path, shared_dir
+from sparkwright.session import fresh_path, materialize, shared_dir
 
 
 # ----------------------------------------------------------------------------
@@ -253,6 +255,20 @@ def rekey(ratings: DataFrame, movies: DataFrame | None = None):
     return keyed, users, items
 
 
+def ids_fit(df: DataFrame, *ids: str) -> bool:
+    """Whether every value of the columns ``ids`` is in the 32-bit range that ALS takes."""
+    outside = [~F.col(c).between(-INT_MAX - 1, INT_MAX) for c in ids]
+    return df.where(reduce(or_, outside)).isEmpty()
+
+
+def with_als_ids(ratings: DataFrame) -> DataFrame:
+    """The ratings as they are if ALS can take their ids, else re-keyed and written once."""
+    if ids_fit(ratings, "user_id", "movie_id"):
+        return ratings
+    keyed, _, _ = rekey(ratings)
+    return materialize(keyed, "rekeyed-ratings")
+
+
 def als_search(train: DataFrame, validation: DataFrame, ranks=GRID_RANKS, regs=GRID_REGS,
                iters=GRID_ITERS, seed: int = 0):
     """Fit every grid point on ``train``; return (grid table, best model, best params)."""

@@ -71,8 +71,11 @@ def rating_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search(spark: SparkSession, data_dir: str):
-    """The ratings by split, and the stored search over them: grid, chosen model and its parameters."""
-    split = rating_split(spark, data_dir)
+    """The ratings by split, and the stored search over them: grid, chosen model and its parameters.
+
+    The ratings have the ids that the model knows.
+    """
+    split = ml.with_als_ids(rating_split(spark, data_dir))
     return split, ml.saved_search(split, shared_dir(spark), seed=ALS_SEED)
 
 

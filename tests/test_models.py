@@ -171,6 +171,23 @@ def test_a_model_search_is_stored_and_loaded(spark, tmp_path, monkeypatch):
         ml.saved_search(split.limit(100), str(tmp_path))
 
 
+def wide_ids(spark, folder):
+    """Made-up ratings and movies, stored in ``folder``; odd ids are moved beyond 32 bits."""
+    wide = lambda i: i + (i % 2) * 5_000_000_000
+    rows = [(wide(u), wide(m), (u + m) % 5 + 1, u * 7 + m) for u in range(1, 31) for m in range(20) if (u + m) % 3]
+    spark.createDataFrame(rows, "user_id long, movie_id long, rating int, ts long").write.parquet(f"{folder}/ratings.parquet")
+    movies = [(wide(m), f"m{m}") for m in range(25)]
+    spark.createDataFrame(movies, "movie_id long, title string").write.parquet(f"{folder}/movies.parquet")
+    return rows
+
+
+def test_model_search_takes_ids_beyond_32_bits(spark, tmp_path):
+    rows = wide_ids(spark, tmp_path)
+    grid = md.recommender_model_search(spark, str(tmp_path)).collect()
+    assert len(grid) == 8 and sum(r.chosen for r in grid) == 1
+    assert {r.n_scored for r in grid} == {sum(r[3] % 10 in (6, 7) for r in rows)}
+
+
 def test_least_squares_scores_unlabelled_rows(spark):
     # Planted weights (1, -2); one row has no label.
     rows = [(i, [float(i % 7), float(i % 5)], float(i % 7) - 2 * float(i % 5)) for i in range(60)]
