@@ -188,6 +188,15 @@ def test_model_search_takes_ids_beyond_32_bits(spark, tmp_path):
     assert {r.n_scored for r in grid} == {sum(r[3] % 10 in (6, 7) for r in rows)}
 
 
+def test_recommender_evaluation_takes_ids_beyond_32_bits(spark, tmp_path):
+    rows = wide_ids(spark, tmp_path)
+    got = md.recommender_evaluation(spark, str(tmp_path)).first()
+    known = [r[2] for r in rows if r[3] % 10 <= 7]
+    test = [r[2] for r in rows if r[3] % 10 > 7]
+    base = float(np.sqrt(np.mean((np.array(test) - np.mean(known)) ** 2)))
+    assert got.n_scored == got.n_total == len(test) and abs(got.baseline_rmse - base) < 1e-9
+
+
 def test_least_squares_scores_unlabelled_rows(spark):
     # Planted weights (1, -2); one row has no label.
     rows = [(i, [float(i % 7), float(i % 5)], float(i % 7) - 2 * float(i % 5)) for i in range(60)]
