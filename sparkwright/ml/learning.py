@@ -330,11 +330,22 @@ def baseline_gain(train_val: DataFrame, test: DataFrame, model_rmse: float) -> D
                            / F.col("baseline_rmse") * 100)
 
 
-def recommend(model, ratings: DataFrame, movies: DataFrame, user_id: int, k: int = 50) -> DataFrame:
-    """The ``k`` best-scoring movies the user has not rated, with titles and ranks."""
+def recommend(model, ratings: DataFrame, movies: DataFrame, user_id: int, k: int = 50,
+              maps: Sequence[DataFrame] | None = None) -> DataFrame:
+    """The ``k`` best-scoring movies the user has not rated, with titles and ranks.
+
+    ``maps`` are the user and movie maps of ``rekey`` if the model was trained on
+    re-keyed ratings; ``ratings`` and ``movies`` have the original ids in any case.
+    """
     rated = ratings.where(F.col("user_id") == user_id).select("movie_id").distinct()
-    candidates = movies.select("movie_id", "title").join(rated, "movie_id", "left_anti") \
-        .withColumn("user", F.lit(user_id).cast("int")).withColumn("item", F.col("movie_id").cast("int"))
+    candidates = movies.select("movie_id", "title").join(rated, "movie_id", "left_anti")
+    user, item = F.lit(user_id), F.col("movie_id")
+    if maps:
+        users, items = maps
+        candidates = (candidates.join(items, "movie_id")
+                      .crossJoin(F.broadcast(users.where(F.col("user_id") == user_id).select("new_user"))))
+        user, item = F.col("new_user"), F.col("new_movie")
+    candidates = candidates.withColumn("user", user.cast("int")).withColumn("item", item.cast("int"))
     scored = model.transform(candidates).where(~F.isnan("prediction"))
     best = scored.orderBy(F.desc("prediction"), F.asc("movie_id")).limit(k)
     return best.select(F.row_number().over(Window.orderBy(F.desc("prediction"), F.asc("movie_id")))
@@ -350,6 +361,9 @@ def recommend_to_new_user(ratings: DataFrame, personal: DataFrame, movies: DataF
     training split with these ratings added, since a factor model can score nobody
     it wasn't trained with.
     """
-    split = split_ratings(ratings, personal)
-    train = _materialise(als_input(split.where("split = 'train'")).select("user", "item", "rating"))
-    return recommend(_als(*params, seed).fit(train), split, movies, user_id, k)
+    split = keyed = split_ratings(ratings, personal)
+    maps = None
+    if not (ids_fit(split, "user_id", "movie_id") and ids_fit(movies, "movie_id")):
+        keyed, *maps = rekey(split, movies)
+    train = _materialise(als_input(keyed.where("split = 'train'")).select("user", "item", "rating"))
+    return recommend(_als(*params, seed).fit(train), split, movies, user_id, k, maps)

@@ -160,6 +160,22 @@ def test_a_new_user_gets_movies_of_the_taste_shown(spark):
     assert [r.score for r in got] == sorted((r.score for r in got), reverse=True)
 
 
+def test_a_new_user_gets_movies_with_ids_beyond_32_bits(spark):
+    # Made-up ratings: even users love even movies, odd users odd ones.
+    far = 5_000_000_000
+    rng = np.random.default_rng(6)
+    rows = [(u + far, m + far, 5 if u % 2 == m % 2 else 1, int(rng.integers(0, 6)))
+            for u in range(1, 41) for m in range(40) if rng.random() < 0.6]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, ts long")
+    movies = spark.createDataFrame([(m + far, f"m{m}") for m in range(45)], "movie_id long, title string")
+    personal = spark.createDataFrame([(0, m + far, 5, 0) for m in (1, 7, 13)], ratings.schema)
+    got = ml.recommend_to_new_user(ratings, personal, movies, (4, 0.1, 10), k=12).collect()
+    liked = [r.movie_id - far for r in got]
+    assert [r.rank for r in got] == list(range(1, 13)) and len(set(liked)) == 12
+    assert all(m % 2 == 1 and m not in (1, 7, 13) and m < 40 for m in liked)
+    assert [r.title for r in got] == [f"m{m}" for m in liked]
+
+
 def test_a_model_search_is_stored_and_loaded(spark, tmp_path, monkeypatch):
     split = md.rating_split(spark, data_dir("sf0.001"))
     first, _, params = ml.saved_search(split, str(tmp_path))
