@@ -229,23 +229,29 @@ def hot_pages(spark: SparkSession, data_dir: str, out: str | None = None, k: int
     return runner.last_batch(spark, out + "/tops", schema)
 
 
-class ContinuedScore(StatefulProcessor):
-    """The score of one part of a page's messages, continued from a starting score."""
+def score_processor() -> StatefulProcessor:
+    """Keeps the score of one part of a page's messages, continued from a starting score.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.scores = handle.getValueState("scores", "start_score double, score double")
+    The class is local, so it is sent whole: the process in which Spark first sets up a
+    stream's state doesn't get the Python files of a job and could not import it.
+    """
+    class ContinuedScore(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.scores = handle.getValueState("scores", "start_score double, score double")
+
+        def handleInitialState(self, key, initialState, timerValues) -> None:
+            self.scores.update((initialState["score"], initialState["score"]))
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.scores.update((initialState["score"], initialState["score"]))
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+            start, score = self.scores.get() if self.scores.exists() else (0.0, 0.0)
+            score = sum((row["added"] for row in rows), score)
+            self.scores.update((start, score))
+            yield Row(page=key[0], part=key[1], start_score=start, score=score)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        start, score = self.scores.get() if self.scores.exists() else (0.0, 0.0)
-        score = sum((row["added"] for row in rows), score)
-        self.scores.update((start, score))
-        yield Row(page=key[0], part=key[1], start_score=start, score=score)
+        def close(self) -> None:
+            pass
 
-    def close(self) -> None:
-        pass
+    return ContinuedScore()
 
 
 PART_SCHEMA = T.StructType([T.StructField("page", T.StringType()), T.StructField("part", T.IntegerType()),
@@ -263,7 +269,7 @@ def continued_scores(valid: DataFrame, start: DataFrame, parts: int = 16) -> Dat
     added = contribution(F.col("clicks"), F.col("stay"), F.col("like")).alias("added")
     initial = start.select("page", F.lit(0).alias("part"), "score").groupBy("page", "part")
     return valid.select("page", part, added).groupBy("page", "part").transformWithState(
-        ContinuedScore(), PART_SCHEMA, "Update", "None", initial)
+        score_processor(), PART_SCHEMA, "Update", "None", initial)
 
 
 def popularity_backfill(spark: SparkSession, data_dir: str, out: str | None = None, trigger: str | None = None,

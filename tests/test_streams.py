@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,6 +183,14 @@ def test_backfill_runs_in_a_session_with_the_default_state_store(spark, tmp_path
     assert got == {"page1": (0.0, 0.0), "page2": (0.8, 1.8), "page3": (0.0, 2.0)}
 
 
+def test_the_score_processor_loads_where_the_library_is_not_installed(tmp_path):
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    load = "import pickle, sys; from pyspark import cloudpickle; print(type(pickle.load(sys.stdin.buffer)).__name__, 'sparkwright' in sys.modules)"
+    run = subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(bh.score_processor()), cwd=tmp_path, env=env,
+                         capture_output=True)
+    assert run.stdout.split() == [b"ContinuedScore", b"False"], run.stderr.decode()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_relay_delivers_every_message_once(spark, folder):
     path = data_dir(folder)
