log_exception_matches: search long words for exception names in linear time

Symptom: log_exception_matches spent nearly all its time matching the exception pattern, most of it on the few lines that hold very long words.
Evidence: The pattern was tried from every letter of a word and read on to the word's end each time. The 1.4 % of lines over 500 characters took 64 of 67 s when the pattern was timed alone.
Fix: A match now begins only at the first letter it can, or where the last match ended, and does not give back letters. It finds the same names.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1936 -> 270 s, shuffle 0.11 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 91 -> 8 s, peak JVM execution memory of a task 143 -> 151 MB; at 6 GB of input CPU 11476 -> 500 s, shuffle 0.68 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 512 -> 16 s, peak JVM execution memory of a task 403 -> 269 MB; with hot keys, at 1 GB of input CPU 2279 -> 223 s, shuffle 0.11 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 100 -> 7 s, peak JVM execution memory of a task 143 -> 151 MB.

@@ -24,7 +24,9 @@ SECOND_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MILLI_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 # Exception or error class names mentioned in a record, e.g. java.io.IOException.
-EXCEPTION_PATTERN = r"([a-z][a-z0-9_]*\.)+[A-Z][A-Za-z0-9_]*(Exception|Error)"
+# A match can only begin where the last one ended (\G) or at a letter that follows no other
+# small letter. Trying each letter of a long word would take time by the square of its length.
+EXCEPTION_PATTERN = r"(?:\G|(?<![a-z]))([a-z][a-z0-9_]*+\.)++[A-Z][A-Za-z0-9_]*(Exception|Error)"
 
 # A line of a stack trace inside a record; group 1 is the code it names.
 STACK_PATTERN = r"\n\tat ([^(\n]*)"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from sparkwright.functions import logs as L
 from sparkwright.operators.ordered import running_count
 from sparkwright.plans import app_logs as al
 from tests.conftest import assert_same_rows, data_dir, duck, embedded_database
@@ -106,6 +107,18 @@ def test_files_without_headers_are_one_unmatched_record(spark):
     assert [f[3] for f in found if f[0] == "b"] == ["x.Y1Error", "x.Y2Error", "x.Y3Error", "x.Y4Error"]
 
 
+def test_exception_names_begin_at_the_first_letter_they_can(spark):
+    # Made-up lines around the places where a name may begin.
+    plain = r"([a-z][a-z0-9_]*\.)+[A-Z][A-Za-z0-9_]*(Exception|Error)"
+    texts = ["java.io.IOException: x", "a.BErrorcd.EError", "a.BError1cd.EError", "1ab.CError _ab.CError Xab.CError", "..a.b..c.DError",
+             "A.BError", "a.b.c a.b.C a.Bc1Error2 a.BErrorException", "x" * 300 + " y.ZError" + "x" * 300, "a1" * 99 + ".BError", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    names = lambda pattern: F.regexp_extract_all("line", F.lit(pattern), 0)
+    rows = df.select(names(plain).alias("plain"), names(L.EXCEPTION_PATTERN).alias("names")).collect()
+    assert [r.names for r in rows] == [r.plain for r in rows]
+    assert rows[1].names == ["a.BError", "cd.EError"] and rows[5].names == []
+
+
 def test_a_replaced_table_leaves_no_old_files(spark):
     import glob
     for _ in range(2):
