@@ -43,6 +43,13 @@ def test_scans_are_pruned_and_filtered(spark):
     assert "GreaterThanOrEqual(age,13)" in teen
 
 
+def test_exception_names_are_taken_before_lines_are_shuffled(spark):
+    plan = _plan(app_logs.log_exception_matches(spark, data_dir("sf0.001")))
+    shuffled = re.findall(r"Exchange hashpartitioning[^\n]*\n[^\n]*Project (\[[^\n]*)", plan)
+    assert any("regexp_extract_all" in columns for columns in shuffled), plan
+    assert not any(re.search(r"[\[ ]line#", columns) for columns in shuffled), plan
+
+
 def test_lookup_is_broadcast_and_facts_not_shuffled_for_join(spark):
     plan = _plan(movies.rated_movie_titles(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
