windowed_page_counts: parse messages before dropping redeliveries

Symptom: windowed_page_counts shuffled the whole text of every message only to find messages that were delivered twice.
Evidence: That shuffle wrote 14 MB for 380,000 messages, and the counts need nothing but page and time of them.
Fix: Messages are parsed first, so only the typed columns a query needs are shuffled. The first delivery still counts, malformed or not.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1430 -> 1340 s, shuffle 0.85 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 59 -> 59 s, peak JVM execution memory of a task 143 -> 152 MB; at 6 GB of input CPU 3454 -> 2925 s, shuffle 5.27 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 111 -> 122 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 1338 -> 1372 s, shuffle 0.93 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 54 -> 58 s, peak JVM execution memory of a task 143 -> 152 MB.

@@ -76,7 +76,12 @@ def malformed_rows(parsed: DataFrame) -> DataFrame:
 
 
 def valid_messages(msgs: DataFrame) -> DataFrame:
-    return typed_rows(parse_behaviour(distinct_messages(msgs)))
+    """Typed rows of the valid messages, each ``msg_id`` once.
+
+    Messages are parsed before redeliveries are dropped, so typed columns are shuffled
+    for that and not the text. A malformed first delivery still counts as the first.
+    """
+    return typed_rows(distinct_messages(parse_behaviour(msgs)))
 
 
 def contribution(clicks: Column, stay: Column, like: Column) -> Column:

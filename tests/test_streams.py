@@ -101,6 +101,17 @@ def test_parse_rejects(spark):
         [False, False, False, False, False, False, True, False, False, False]
 
 
+def test_redeliveries_are_dropped_without_shuffling_the_text(spark):
+    # Made-up messages: one malformed at every delivery, one valid at every delivery.
+    msgs = spark.createDataFrame([(1, "page5|x|1|1"), (1, "page5|x|1|1"), (2, "page5|1|1|1"), (2, "page5|1|1|1"), (3, None)],
+                                 "msg_id long, value string").withColumn("ts", F.current_timestamp())
+    valid = bh.valid_messages(msgs)
+    assert [(r.msg_id, r.page) for r in valid.collect()] == [(2, "page5")]
+    plan = bh.valid_messages(msgs)._jdf.queryExecution().optimizedPlan().toString()
+    dropped = plan[plan.index("Aggregate"):].splitlines()[0]
+    assert "page" in dropped and "value#" not in dropped, plan
+
+
 def test_windows_from_panes_match_direct_windows(spark):
     rows = [(i, f"page{i % 3 + 1}|1|1|0") for i in range(50)]
     df = spark.createDataFrame(rows, "msg_id long, value string").withColumn(
