@@ -119,6 +119,17 @@ def test_exception_names_begin_at_the_first_letter_they_can(spark):
     assert rows[1].names == ["a.BError", "cd.EError"] and rows[5].names == []
 
 
+def test_error_groups_search_plainly_before_matching(spark):
+    # Made-up records: an exception, the words alone, a stack line without a name, and neither.
+    texts = ["x.YError: a\n\tat p.Q.r(Q.java:1)\n\tat p.Q.s(Q.java:2)", "Error or Exception", "stop\n\tat ", "fine"]
+    rows = [("a", 10 * i + k, line) for i, text in enumerate(texts)
+            for k, line in enumerate(f"2016-01-01 00:00:0{i} [p.A.f(1)]-[{'INFO' if i in (0, 3) else 'ERROR'}] {text}".split("\n"))]
+    groups = al.error_groups(_lines(spark, rows))
+    assert {(r.exception, r.place, r.n) for r in groups.collect()} == {("x.YError", "p.Q.r", 1), (None, None, 1), (None, "", 1)}
+    plan = groups._jdf.queryExecution().optimizedPlan().toString()
+    assert "Contains(" in plan and "RLIKE(text" not in plan, plan
+
+
 def test_a_replaced_table_leaves_no_old_files(spark):
     import glob
     for _ in range(2):
