windowed_page_counts: sum window changes without grouping them first

Symptom: windowed_page_counts shuffled every change of a window's count several times before summing it up.
Evidence: Changes were grouped by page and time first, and each later step repeated that grouping: three extra shuffles of 8 to 9 MB each for 377,000 panes.
Fix: Changes at the same time now have a fixed order, so they can be summed one by one and need no grouping. Blocks hold no more rows than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1430 -> 1340 s, shuffle 0.85 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 59 -> 59 s, peak JVM execution memory of a task 143 -> 152 MB; at 6 GB of input CPU 3454 -> 2925 s, shuffle 5.27 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 111 -> 122 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 1338 -> 1372 s, shuffle 0.93 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 54 -> 58 s, peak JVM execution memory of a task 143 -> 152 MB.

@@ -131,17 +131,19 @@ def windows_from_panes(panes: DataFrame, size_seconds: int = 600, slide_seconds:
     in bounded blocks of time, which keeps a busy key from filling one task.
     """
     slide_us = slide_seconds * 1_000_000
-    step = F.floor(F.unix_micros("batch_start") / slide_us)
-    change = lambda at, n: F.struct(at.alias("step"), n.alias("change"))
+    step = lambda at: F.floor(F.unix_micros(at) / slide_us)
+    # Of two changes at one start, the one that adds comes a microsecond later; only the sum after both lasts.
+    change = lambda start, later, n: F.struct((start * slide_us + later).alias("us"), n.alias("change"))
+    pane = step("batch_start")
     changes = (panes.select(key, F.explode(F.array(
-        change(step - (size_seconds // slide_seconds - 1), F.col("n")), change(step + 1, -F.col("n")))).alias("c"))
-        .groupBy(key, "c.step").agg(F.sum("c.change").alias("change"))
-        .withColumn("at", F.timestamp_micros(F.col("step") * slide_us)))
-    counts = running_count(changes, [key], "step", F.col("change"), out="n")
-    spans = next_in_order(counts, [key], "at", "until", bucket_seconds=86_400).where("n > 0")
-    last = F.floor(F.unix_micros("until") / slide_us) - 1
+        change(pane - (size_seconds // slide_seconds - 1), 1, F.col("n")), change(pane + 1, 0, -F.col("n")))).alias("c"))
+        .select(key, "c.us", "c.change"))
+    counts = running_count(changes, [key], "us", F.col("change"), out="n", block_size=slide_us << 15)
+    spans = (next_in_order(counts.select(key, F.timestamp_micros("us").alias("at"), "n"), [key], "at", "until", bucket_seconds=43_200)
+             .select(key, "n", step("at").alias("first"), (step("until") - 1).alias("last"))
+             .where("n > 0 AND first <= last"))
     start = F.col("start") * slide_us
-    return (spans.select(key, "n", F.explode(F.sequence("step", last)).alias("start"))
+    return (spans.select(key, "n", F.explode(F.sequence("first", "last")).alias("start"))
                  .select(F.timestamp_micros(start).alias("window_start"),
                          F.timestamp_micros(start + size_seconds * 1_000_000).alias("window_end"), key, "n"))
 

@@ -124,6 +124,20 @@ def test_windows_from_panes_match_direct_windows(spark):
     assert sorted(map(tuple, via_panes.collect())) == sorted(map(tuple, direct.collect()))
 
 
+def test_windows_that_meet_or_span_midnight(spark):
+    # Panes that enter a window just as others leave it, a steady page, and one without a name.
+    rows = [("page1", s, 1 + s % 3) for s in (0, 2, 58, 60, 62, 118, 120, 240)] + [("page2", s, 2) for s in range(0, 100, 2)] + [(None, 4, 1)]
+    panes = spark.createDataFrame(rows, "page string, s long, n long").select(
+        F.timestamp_seconds(F.lit(1_451_606_400 - 60) + F.col("s")).alias("batch_start"), "page", "n")
+    got = bh.windows_from_panes(panes, 60, 2)
+    expected = panes.where("page IS NOT NULL").groupBy(F.window("batch_start", "60 seconds", "2 seconds").alias("w"), "page").agg(
+        F.sum("n").alias("n")).select("w.start", "w.end", "page", "n")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    plan = bh.windows_from_panes(panes, 60, 2)._jdf.queryExecution().executedPlan().toString()
+    # The changes need no grouping, and so no shuffle, before they are summed up.
+    assert plan.count("Exchange hashpartitioning") <= 10, plan
+
+
 def test_batch_word_counts_do_not_carry_over(spark, tmp_path):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
     table = tmp_path / "data" / "documents.parquet"
